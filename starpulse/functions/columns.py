@@ -31,13 +31,17 @@ def slot_start(slot: Column) -> Column:
 
 
 def crawl_date(event_time: Column) -> Column:
-    """The crawl date: first ten characters of the crawl time read as a date, NULL if invalid."""
-    return F.substring(event_time, 1, 10).try_cast("date")
+    """The crawl date: first ten characters of the crawl time read as 'yyyy-MM-dd', NULL if invalid."""
+    return F.try_to_timestamp(F.substring(event_time, 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+
+
+# ISO-8601 with an optional fraction and a required offset ('Z' or +HH:MM).
+ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """ISO-8601 text with offset to a timestamp; NULL when it does not parse."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text with an offset to a timestamp; NULL when it does not parse."""
+    return F.try_to_timestamp(text, F.lit(ISO_OFFSET_PATTERN))
 
 
 def iso_utc_text(ts: Column) -> Column:

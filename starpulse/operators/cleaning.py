@@ -39,6 +39,19 @@ def read_clean(raw: DataFrame) -> DataFrame:
     )
 
 
+# Columns that settle the remaining ties between rows, so a pick is the same on every run.
+ROW_TIEBREAK = [
+    "record_id", "repo_id", "repo_name", "description", "url", "language", "stars", "forks",
+    "daily_stars", "stars_1d", "stars_7d", "topics", "owner", "license", "is_fork", "created_at",
+    "open_issues", "crawl_batch", "event_time",
+]
+
+
+def tiebreak(cols: list[str]) -> list:
+    """Ascending, NULLs first, over ``cols``: a fixed order for otherwise equal rows."""
+    return [F.col(c).asc_nulls_first() for c in cols]
+
+
 def dedupe_records(obs: DataFrame) -> DataFrame:
     """One row per ``record_id``: the earliest delivery, ties to more stars.
 
@@ -49,7 +62,9 @@ def dedupe_records(obs: DataFrame) -> DataFrame:
     keyed = obs.filter(
         F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
     )
-    w = Window.partitionBy("record_id").orderBy(F.col("_insert_time").asc(), F.col("stars").desc_nulls_last())
+    w = Window.partitionBy("record_id").orderBy(
+        F.col("_insert_time").asc(), F.col("stars").desc_nulls_last(), *tiebreak(ROW_TIEBREAK[1:])
+    )
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -58,7 +73,9 @@ def dedupe_details(details: DataFrame) -> DataFrame:
     keyed = details.filter(
         F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
     )
-    w = Window.partitionBy("record_id").orderBy(F.col("_insert_time").asc(), F.col("crawl_batch").asc())
+    w = Window.partitionBy("record_id").orderBy(
+        F.col("_insert_time").asc(), *tiebreak(["crawl_batch", "repo_id", "data_type", "event_time", "payload"])
+    )
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

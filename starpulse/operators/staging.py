@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starpulse.operators.cleaning import tiebreak
 from starpulse.operators.keyed import distributed_row_number
 
 STAGED_MAX_COLUMNS = [
@@ -47,7 +48,8 @@ def best_row_per_day(staged: DataFrame) -> DataFrame:
     """
     keyed = staged.filter(F.col("repo_id").isNotNull() & F.col("snapshot_date").isNotNull())
     w = Window.partitionBy("repo_id", "snapshot_date").orderBy(
-        F.col("stars").desc_nulls_last(), F.col("_insert_time").asc(), F.col("record_id").asc_nulls_first()
+        F.col("stars").desc_nulls_last(), F.col("_insert_time").asc(), F.col("record_id").asc_nulls_first(),
+        *tiebreak(["forks"]),
     )
     return (
         keyed.withColumn("_rn", F.row_number().over(w))

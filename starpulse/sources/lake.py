@@ -152,3 +152,13 @@ def compact(
         .partitionBy(*partition_by)
         .parquet(dest)
     )
+
+
+def write_monthly(df: DataFrame, path: str, month_col: str = "slot_month", spread_col: str = "repo_id") -> None:
+    """One folder per month; rows of a month spread across files by hash of ``spread_col``."""
+    (
+        df.repartition(month_col, spread_col)
+        .write.mode("errorifexists")
+        .partitionBy(month_col)
+        .parquet(path)
+    )
