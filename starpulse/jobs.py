@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from starpulse.plans import nightly, raw, rollups
+from starpulse.plans import landing, nightly, raw, rollups, streams
 
 JOBS = {
     # nightly models and checks (crawl-time dates)
@@ -67,6 +67,23 @@ JOBS = {
     "dedupe_detail_records": rollups.dedupe_detail_records,
     "detail_metrics_daily": rollups.detail_metrics_daily,
     "latest_detail_items": rollups.latest_detail_items,
+    # landing, refresh and rebuild
+    "normalize_search_pages": landing.normalize_search_pages,
+    "shape_detail_records": landing.shape_detail_records,
+    "ingest_search_and_details": landing.ingest_search_and_details,
+    "leaderboard_refresh": landing.leaderboard_refresh,
+    "rebuild_from_raw_log": landing.rebuild_from_raw_log,
+    # streams
+    "ingest_trending_messages": streams.ingest_trending_messages,
+    "ingest_detail_messages": streams.ingest_detail_messages,
+    "snapshot_daily_upsert": streams.snapshot_daily_upsert,
+    "daily_agg_upsert": streams.daily_agg_upsert,
+    "hourly_serving_upsert": streams.hourly_serving_upsert,
+    "stream_lake_and_serving": streams.stream_lake_and_serving,
+    "stream_hourly_growth": streams.stream_hourly_growth,
+    "stream_stars_changelog": streams.stream_stars_changelog,
+    "stream_dedupe_records": streams.stream_dedupe_records,
+    "five_minute_movers": streams.five_minute_movers,
 }
 
 

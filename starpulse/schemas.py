@@ -40,6 +40,14 @@ RAW_COLUMNS = OBSERVATION_FIELDS + ["_insert_time"]
 
 # Cleaned raw-log rows as written to the ODS layer.
 ODS_COLUMNS = OBSERVATION_FIELDS + ["raw_json", "_insert_time", "ingest_date"]
+ODS_RAW = T.StructType(
+    OBSERVATION_BODY.fields
+    + [
+        T.StructField("raw_json", T.StringType()),
+        T.StructField("_insert_time", T.TimestampType()),
+        T.StructField("ingest_date", T.StringType()),
+    ]
+)
 
 DETAIL_BODY = T.StructType([
     T.StructField("record_id", T.StringType()),

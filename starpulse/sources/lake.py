@@ -73,7 +73,7 @@ def upsert_latest(
 ) -> list:
     """Whole-row upsert: per key the row first under ``order`` wins, NULLs included.
 
-    ``partition_col`` must be part of ``keys``, so a key lives in one
+    ``partition_col`` must be determined by ``keys``, so a key lives in one
     partition.  Returns the partition values that were rewritten.
     """
     updates = updates.select(*schema.fieldNames())
@@ -86,12 +86,12 @@ def upsert_latest(
         merged = existing.filter(F.col(partition_col).isin(touched)).unionByName(updates)
     winners = latest_per_key(merged, keys, order)
     # The merged rows are materialised before the overwrite removes the old files.
-    staged = _stage(spark, winners, path)
+    staged = stage_copy(spark, winners, path)
     replace_partitions(staged, path, [partition_col])
     return touched
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def stage_copy(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write rows to a side folder next to the table and read them back.
 
     Overwriting partitions that the same plan reads is unsafe if a task is

@@ -7,6 +7,8 @@ particular data folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,13 +31,17 @@ def read_table_stream(
 ) -> DataFrame:
     """Streaming scan of an append-only table with a fixed schema.
 
-    A file stream lists a folder; ``basePath`` lets it also follow a table
-    that is a single file.
+    A file stream follows a folder.  A table that is one local file is
+    followed through its folder with a file-name filter.
     """
-    reader = spark.readStream.schema(schema).option("basePath", root.rstrip("/"))
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
 
 
 def read_folder_stream(
