@@ -93,7 +93,7 @@ def daily_agg_upsert(
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "daily_agg")
-    return spark.read.schema(upserts.daily_agg_schema()).parquet(agg)
+    return spark.read.schema(upserts.daily_agg_schema()).parquet(agg).select(*upserts.daily_agg_schema().fieldNames())
 
 
 def hourly_serving_upsert(

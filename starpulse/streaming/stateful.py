@@ -30,38 +30,28 @@ CHANGELOG_STATE = T.StructType([
     T.StructField("last_micros", T.LongType()),
     T.StructField("last_record_id", T.StringType()),
     T.StructField("last_stars", T.LongType()),
-    T.StructField("seen_ids", T.ArrayType(T.StringType())),
-    T.StructField("seen_micros", T.ArrayType(T.LongType())),
 ])
 
 
-def changelog_step(seen_horizon_micros: int, columns: list[str]):
+def changelog_step(columns: list[str]):
     """The per-repository update of the streaming changelog.
 
-    New rows are deduplicated by record id (earliest delivery, also against
-    ids seen within ``seen_horizon_micros`` before the last processed row),
-    reduced to the greatest record id per instant, and those not newer than
-    the state's (time, record id) are skipped.  A row whose stars differ from
-    the previous row's emits a change; the state then moves to the last row.
-
-    The returned function refers to nothing but pandas, so executors need
-    no copy of this package to run it.
+    Rows without stars are dropped and the rest reduced to the greatest
+    record id per instant; rows not newer than the state's (time, record id)
+    are skipped.  A row whose stars differ from the previous row's emits a
+    change, and the state moves to the last row.  The function refers to
+    nothing but pandas, so executors need no copy of this package.
     """
 
     def step(key, batches, state):
         import pandas as pd
 
         df = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            last_t, last_rid, last_stars, seen_ids, seen_t = state.get
-            seen_ids, seen_t = list(seen_ids or []), list(seen_t or [])
-        else:
-            last_t, last_rid, last_stars, seen_ids, seen_t = None, None, None, [], []
+        last_t, last_rid, last_stars = state.get if state.exists else (None, None, None)
+        df = df[df["stars"].notna()].copy()
+        if df.empty:
+            return
         df["_t"] = df["_insert_time"].astype("datetime64[us]").astype("int64")
-        df = df.sort_values(["_t", "stars"], ascending=[True, False], kind="mergesort")
-        df = df.drop_duplicates("record_id", keep="first")
-        if seen_ids:
-            df = df[~df["record_id"].isin(set(seen_ids))]
         df = df.sort_values(["_t", "record_id"], kind="mergesort").drop_duplicates("_t", keep="last")
         if last_t is not None:
             newer = (df["_t"] > last_t) | ((df["_t"] == last_t) & (df["record_id"] > last_rid))
@@ -74,12 +64,7 @@ def changelog_step(seen_horizon_micros: int, columns: list[str]):
         changed = df[prev.notna() & (df["stars"] != prev)]
         before = prev[changed.index]
         tail = df.iloc[-1]
-        new_t = int(tail["_t"])
-        ids = seen_ids + df["record_id"].tolist()
-        times = seen_t + df["_t"].astype("int64").tolist()
-        keep = [i for i, t in enumerate(times) if t >= new_t - seen_horizon_micros]
-        state.update((new_t, str(tail["record_id"]), int(tail["stars"]),
-                      [ids[i] for i in keep], [times[i] for i in keep]))
+        state.update((int(tail["_t"]), str(tail["record_id"]), int(tail["stars"])))
         if changed.empty:
             return
         out = pd.DataFrame({
@@ -97,15 +82,25 @@ def changelog_step(seen_horizon_micros: int, columns: list[str]):
     return step
 
 
-def stars_changelog_stream(raw_stream: DataFrame, seen_horizon: str = "7 days") -> DataFrame:
-    """The star changelog computed incrementally from a stream of raw observations."""
-    days = _interval_micros(seen_horizon)
+def stars_changelog_stream(raw_stream: DataFrame, id_horizon: str | None = None) -> DataFrame:
+    """The star changelog computed incrementally from a stream of raw observations.
+
+    A record id already seen is skipped (``dropDuplicates`` keeps the first
+    arrival, the earliest delivery when rows arrive in ingest order).  With
+    ``id_horizon`` the id state expires that long after the watermark instead
+    of being kept for good.  Per-repository state then holds the last
+    (time, record id, stars) across micro-batches and restarts.
+    """
     rows = read_clean(raw_stream).filter(
-        F.col("record_id").isNotNull() & F.col("repo_id").isNotNull()
-        & F.col("_insert_time").isNotNull() & F.col("stars").isNotNull()
+        F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
     ).select("record_id", "repo_id", "repo_name", "language", "stars", "_insert_time")
+    if id_horizon:
+        rows = rows.withWatermark("_insert_time", id_horizon).dropDuplicatesWithinWatermark(["record_id"])
+    else:
+        rows = rows.dropDuplicates(["record_id"])
     return rows.groupBy("repo_id").applyInPandasWithState(
-        changelog_step(days, list(CHANGELOG_COLUMNS)), CHANGELOG_SCHEMA, CHANGELOG_STATE, "append", GroupStateTimeout.NoTimeout
+        changelog_step(list(CHANGELOG_COLUMNS)), CHANGELOG_SCHEMA, CHANGELOG_STATE, "append",
+        GroupStateTimeout.NoTimeout,
     )
 
 
