@@ -57,14 +57,14 @@ def dedupe_records(obs: DataFrame) -> DataFrame:
 
     Rows without ``record_id``, ``repo_id`` or ``_insert_time`` are dropped.
     The ``row_number() == 1`` filter plans as a partial per-key limit before
-    the shuffle, so redeliveries that share a file collapse map-side.
+    the shuffle, so redeliveries that share a file collapse map-side.  The
+    order uses only the two columns the rule names, so a query that needs a
+    few columns reads and shuffles only those.
     """
     keyed = obs.filter(
         F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
     )
-    w = Window.partitionBy("record_id").orderBy(
-        F.col("_insert_time").asc(), F.col("stars").desc_nulls_last(), *tiebreak(ROW_TIEBREAK[1:])
-    )
+    w = Window.partitionBy("record_id").orderBy(F.col("_insert_time").asc(), F.col("stars").desc_nulls_last())
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

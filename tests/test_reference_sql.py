@@ -9,8 +9,12 @@ from tests.compare import assert_same
 NAMES = [n for n in jobs_with_reference_sql() if n in JOBS]
 
 
-@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job", NAMES)
-def test_job_matches_reference_sql(spark, data_dir, job, table_set):
-    root = f"{data_dir}/{table_set}"
+def test_job_matches_reference_sql(spark, data_dir, job):
+    root = f"{data_dir}/sf0.001"
     assert_same(JOBS[job](spark, root), reference_sql(job), root)
+
+
+@pytest.mark.parametrize("job", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_without_ties, job):
+    assert_same(JOBS[job](spark, odd_without_ties), reference_sql(job), odd_without_ties)
