@@ -127,61 +127,64 @@ def trailing_growth(dedup: DataFrame, horizons: dict[str, int] | None = None) ->
     ``stars_1d`` / ``stars_7d`` = stars minus the stars of the repository's
     latest row at or before t - 24 h / t - 7 d (0 without such a row).
 
-    The as-of lookup is a union of the data rows with one probe row per row and
-    horizon at its target time.  A window over (repo_id, hour bucket) finds the
-    last data row at or before each probe inside the probe's bucket; probes
-    that find none take the last value of the repository's earlier buckets,
-    from a window over one summary row per (repo_id, bucket).
+    The as-of lookup needs no per-repository window over raw rows.  Every
+    row is unioned with one probe per horizon at its target time, and the
+    union is windowed per (repo_id, UTC day): the last data row at or before a
+    probe inside its day answers it, and the day's first row gives
+    ``daily_stars``.  A probe with no earlier row in its day takes the last
+    value of the repository's earlier days, from a window over one summary row
+    per (repo_id, day).  A final aggregate per record id puts each row's
+    answers back together.
     """
     horizons = horizons or {"stars_1d": 24 * 3600, "stars_7d": 7 * 24 * 3600}
     rows = dedup.filter(F.col("stars").isNotNull()).select(
-        "record_id", "repo_id", "_insert_time", "stars",
-        F.unix_micros("_insert_time").alias("_t"),
+        "record_id", "repo_id", "_insert_time", "stars", F.unix_micros("_insert_time").alias("_t")
     )
-    hour = F.lit(3_600_000_000)
+    day = F.lit(86_400_000_000)
     data = rows.select(
-        "repo_id", "_t", F.lit(0).alias("_kind"), "record_id", "stars",
-        F.lit(None).cast("string").alias("_probe_for"), F.lit(None).cast("string").alias("_horizon"),
+        "repo_id", "_t", F.lit(0).alias("_kind"), "record_id", "stars", F.col("record_id").alias("_for"),
+        F.lit("").alias("_horizon"),
     )
-    probes = None
+    parts = [data]
     for name, seconds in horizons.items():
-        p = rows.select(
+        parts.append(rows.select(
             "repo_id", (F.col("_t") - F.lit(seconds * 1_000_000)).alias("_t"), F.lit(1).alias("_kind"),
             F.lit(None).cast("string").alias("record_id"), F.lit(None).cast("bigint").alias("stars"),
-            F.col("record_id").alias("_probe_for"), F.lit(name).alias("_horizon"),
-        )
-        probes = p if probes is None else probes.unionByName(p)
-    both = data.unionByName(probes).withColumn("_bucket", F.floor(F.col("_t") / hour))
-    wb = Window.partitionBy("repo_id", "_bucket").orderBy("_t", "_kind", "record_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+            F.col("record_id").alias("_for"), F.lit(name).alias("_horizon"),
+        ))
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
+    both = both.withColumn("_day", F.floor(F.col("_t") / day))
+    ordered = Window.partitionBy("repo_id", "_day").orderBy("_t", "_kind", "record_id")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    both = both.select(
+        "*",
+        F.last("stars", ignorenulls=True).over(running).alias("_in_day"),
+        F.first("stars", ignorenulls=True).over(whole).alias("_day_first"),
+        F.last("stars", ignorenulls=True).over(whole).alias("_day_last"),
     )
-    both = both.withColumn("_in_bucket", F.last("stars", ignorenulls=True).over(wb))
-    wlast = Window.partitionBy("repo_id", "_bucket").orderBy("_t", "_kind", "record_id")
-    summary = (
-        both.withColumn("_is_last", F.lead(F.lit(1)).over(wlast).isNull())
-        .filter(F.col("_is_last"))
-        .select("repo_id", "_bucket", F.col("_in_bucket").alias("_bucket_last"))
+    summary = both.groupBy("repo_id", "_day").agg(F.max("_day_last").alias("_day_last"))
+    before = Window.partitionBy("repo_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        "repo_id", "_day", F.last("_day_last", ignorenulls=True).over(before).alias("_before_day")
     )
-    wr = Window.partitionBy("repo_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_before_bucket", F.last("_bucket_last", ignorenulls=True).over(wr)).select(
-        "repo_id", "_bucket", "_before_bucket"
+    answered = both.join(summary, ["repo_id", "_day"], "left").select(
+        "_for", "_kind", "_horizon", "repo_id", "_t", "stars",
+        F.when(F.col("_kind") == 0, F.col("stars") - F.col("_day_first")).alias("_daily"),
+        F.coalesce(F.col("_in_day"), F.col("_before_day")).alias("_then"),
     )
-    answers = (
-        both.filter(F.col("_kind") == 1)
-        .join(summary, ["repo_id", "_bucket"], "left")
-        .select(
-            F.col("_probe_for").alias("record_id"), "_horizon",
-            F.coalesce(F.col("_in_bucket"), F.col("_before_bucket")).alias("_then"),
-        )
-        .groupBy("record_id")
-        .pivot("_horizon", list(horizons))
-        .agg(F.max("_then"))
+    is_data = F.col("_kind") == 0
+    per_row = answered.groupBy(F.col("_for").alias("record_id")).agg(
+        F.max(F.when(is_data, F.col("repo_id"))).alias("repo_id"),
+        F.max(F.when(is_data, F.col("_t"))).alias("_t"),
+        F.max(F.when(is_data, F.col("stars"))).alias("stars"),
+        F.max(F.when(is_data, F.col("_daily"))).alias("daily_stars"),
+        *[F.max(F.when(F.col("_horizon") == name, F.col("_then"))).alias("_then_" + name) for name in horizons],
     )
-    wd = Window.partitionBy("repo_id", "_day").orderBy("_insert_time", "record_id")
-    daily = rows.withColumn("_day", utc_date_text(F.col("_insert_time"))).withColumn(
-        "daily_stars", F.col("stars") - F.first("stars").over(wd)
+    return per_row.select(
+        "record_id", "repo_id", F.timestamp_micros("_t").alias("_insert_time"), "stars",
+        F.col("daily_stars").cast("bigint").alias("daily_stars"),
+        *[F.coalesce(F.col("stars") - F.col("_then_" + name), F.lit(0)).cast("bigint").alias(name) for name in horizons],
     )
-    out = daily.join(answers, "record_id", "left")
-    for name in horizons:
-        out = out.withColumn(name, F.coalesce(F.col("stars") - F.col(name), F.lit(0)).cast("bigint"))
-    return out.select("record_id", "repo_id", "_insert_time", "stars", "daily_stars", *horizons)
