@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starpulse.functions.columns import hour_slot, utc_date_text
-from starpulse.operators.keyed import with_previous
+from starpulse.operators.keyed import distributed_row_number, with_previous
+from starpulse.session import materialize
 from starpulse.schemas import CHANGELOG_COLUMNS, HOURLY_COLUMNS
 
 
@@ -72,20 +73,39 @@ def hourly_slots(dedup: DataFrame) -> DataFrame:
     )
 
 
-def rank_in_slots(slots: DataFrame) -> DataFrame:
+def _rank_by_window(slots: DataFrame, order: list) -> DataFrame:
+    by_slot = Window.partitionBy("hour_slot").orderBy(*order)
+    by_lang = Window.partitionBy("hour_slot", "language").orderBy(*order)
+    return slots.select(
+        "*",
+        F.row_number().over(by_slot).cast("bigint").alias("rank_by_stars"),
+        F.row_number().over(by_lang).cast("bigint").alias("rank_by_language"),
+    )
+
+
+def rank_in_slots(slots: DataFrame, max_slot_rows: int = 2_000_000) -> DataFrame:
     """Star ranks within each hour slot, overall and per language; ties by repo_id.
 
-    A slot holds at most one row per repository, so a slot's window is bounded
-    by the number of repositories seen in that hour.
+    A slot holds one row per repository seen in that hour, but a backfill can
+    land every repository in one ingest hour.  The slot rows are written once
+    to the shared lake folder and counted per slot: slots up to ``max_slot_rows`` are ranked with
+    ordinary windows, larger ones with ``distributed_row_number``, which splits
+    a slot across tasks.  The list of large slots has at most
+    total rows / ``max_slot_rows`` entries.
     """
+    pinned = materialize(slots, "hour_slots")
+    big = [
+        r[0]
+        for r in pinned.groupBy("hour_slot").count().filter(F.col("count") > max_slot_rows).select("hour_slot").collect()
+    ]
     order = [F.col("current_stars").desc_nulls_last(), F.col("repo_id").asc()]
-    by_slot = Window.partitionBy("hour_slot").orderBy(*order)
-    by_lang = Window.partitionBy("hour_slot", "language").orderBy(*order)
-    return (
-        slots.withColumn("rank_by_stars", F.row_number().over(by_slot).cast("bigint"))
-        .withColumn("rank_by_language", F.row_number().over(by_lang).cast("bigint"))
-        .select(*HOURLY_COLUMNS)
-    )
+    if not big:
+        return _rank_by_window(pinned, order).select(*HOURLY_COLUMNS)
+    small = _rank_by_window(pinned.filter(~F.col("hour_slot").isin(big)), order)
+    large = pinned.filter(F.col("hour_slot").isin(big))
+    large = distributed_row_number(large, order, ("hour_slot",), "rank_by_stars")
+    large = distributed_row_number(large, order, ("hour_slot", "language"), "rank_by_language")
+    return small.select(*HOURLY_COLUMNS).unionByName(large.select(*HOURLY_COLUMNS))
 
 
 def hourly_growth(dedup: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starpulse.session import ensure_checkpoint_dir
+from starpulse.session import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -79,10 +79,9 @@ def distributed_row_number(
     its task comes from ``monotonically_increasing_id`` on the sorted data;
     the rows of a group in earlier tasks give its offset.  The offsets table
     has at most one row per (task, group) that occurs, so it is small.
-    The sorted rows are checkpointed to the shared checkpoint folder so both
-    passes see the same partitioning.
+    The numbered rows are written once to the shared lake folder, so both
+    passes see the same positions even if an executor is lost.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order)
     ranged = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     mask = (1 << 33) - 1
@@ -91,8 +90,8 @@ def distributed_row_number(
         .withColumn("_task", F.shiftright(F.col("_mid"), 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(mask)))
         .drop("_mid")
-        .checkpoint(eager=True)
     )
+    positioned = materialize(positioned, "row_numbers")
     runs = positioned.groupBy("_task", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")
     )

@@ -71,3 +71,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, so reruns never overwrite each other."""
     return f"{lake_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "intermediate"):
+    """Write ``df`` once to a fresh folder under the shared lake root and read it back.
+
+    This cuts lineage like a checkpoint, but computes the plan only once, and
+    the copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"_materialized/{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

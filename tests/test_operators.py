@@ -228,3 +228,10 @@ def test_monthly_layout_and_compaction(spark, data_dir, tmp_path):
             assert keys == sorted(keys)
     finally:
         spark.conf.unset("spark.starpulse.lake")
+
+
+def test_large_slots_rank_the_same_as_small_ones(spark, dedup):
+    from starpulse.operators.growth import rank_in_slots
+
+    slots = hourly_slots(dedup)
+    assert_same_rows(rank_in_slots(slots, max_slot_rows=3), rank_in_slots(slots))
