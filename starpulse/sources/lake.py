@@ -162,3 +162,18 @@ def write_monthly(df: DataFrame, path: str, month_col: str = "slot_month", sprea
         .partitionBy(month_col)
         .parquet(path)
     )
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 1000) -> None:
+    """Append rows to a serving database in JDBC batches of ``batch_size`` rows.
+
+    Spark's JDBC writer only inserts, so a keyed serving table is loaded into
+    a staging table here and merged on the database side.  Needs the
+    database's JDBC driver on the classpath.
+    """
+    (
+        df.write.mode("append")
+        .option("batchsize", str(batch_size))
+        .option("isolationLevel", "READ_COMMITTED")
+        .jdbc(url, table, properties=properties)
+    )

@@ -71,3 +71,36 @@ def encode_observations(obs: DataFrame) -> DataFrame:
             {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_TEXT},
         ).alias("value")
     )
+
+
+def read_kafka_messages(spark, bootstrap_servers: str, topics: list[str], starting_offsets: str = "latest"):
+    """Subscribe to the crawler topics and expose them in the landed message layout.
+
+    Needs the Spark Kafka connector on the classpath.  ``shard`` is the Kafka
+    partition, ``offset_no`` the offset and ``msg_time`` the record timestamp.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("topic"),
+        F.col("partition").alias("shard"),
+        F.col("offset").alias("offset_no"),
+        F.col("timestamp").alias("msg_time"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def write_kafka_messages(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish encoded messages (a ``value`` column) to a topic; needs the Kafka connector."""
+    (
+        messages.select("value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )

@@ -16,6 +16,11 @@ from starpulse.sources.messages import DETAIL_TOPIC, TRENDING_TOPIC, decode_deta
 from starpulse.streaming.runner import start
 
 
+def with_processing_time(stream: DataFrame) -> DataFrame:
+    """Add ``proc_time``, the wall-clock time of the micro-batch that processed each row."""
+    return stream.withColumn("proc_time", F.current_timestamp())
+
+
 def ingest_topic(
     messages: DataFrame,
     topic: str,
