@@ -83,7 +83,7 @@ def _rank_by_window(slots: DataFrame, order: list) -> DataFrame:
     )
 
 
-def rank_in_slots(slots: DataFrame, max_slot_rows: int = 2_000_000) -> DataFrame:
+def rank_in_slots(slots: DataFrame, max_slot_rows: int = 2_000_000, scratch: str | None = None) -> DataFrame:
     """Star ranks within each hour slot, overall and per language; ties by repo_id.
 
     A slot holds one row per repository seen in that hour, but a backfill can
@@ -91,9 +91,10 @@ def rank_in_slots(slots: DataFrame, max_slot_rows: int = 2_000_000) -> DataFrame
     to the shared lake folder and counted per slot: slots up to ``max_slot_rows`` are ranked with
     ordinary windows, larger ones with ``distributed_row_number``, which splits
     a slot across tasks.  The list of large slots has at most
-    total rows / ``max_slot_rows`` entries.
+    total rows / ``max_slot_rows`` entries.  Intermediate copies go under
+    ``scratch`` when given.
     """
-    pinned = materialize(slots, "hour_slots")
+    pinned = materialize(slots, "hour_slots", scratch)
     big = [
         r[0]
         for r in pinned.groupBy("hour_slot").count().filter(F.col("count") > max_slot_rows).select("hour_slot").collect()
@@ -103,8 +104,8 @@ def rank_in_slots(slots: DataFrame, max_slot_rows: int = 2_000_000) -> DataFrame
         return _rank_by_window(pinned, order).select(*HOURLY_COLUMNS)
     small = _rank_by_window(pinned.filter(~F.col("hour_slot").isin(big)), order)
     large = pinned.filter(F.col("hour_slot").isin(big))
-    large = distributed_row_number(large, order, ("hour_slot",), "rank_by_stars")
-    large = distributed_row_number(large, order, ("hour_slot", "language"), "rank_by_language")
+    large = distributed_row_number(large, order, ("hour_slot",), "rank_by_stars", scratch)
+    large = distributed_row_number(large, order, ("hour_slot", "language"), "rank_by_language", scratch)
     return small.select(*HOURLY_COLUMNS).unionByName(large.select(*HOURLY_COLUMNS))
 
 

@@ -71,6 +71,7 @@ def distributed_row_number(
     order: Sequence[Column],
     partition_by: Sequence[str] = (),
     name: str = "row_no",
+    scratch: str | None = None,
 ) -> DataFrame:
     """Number rows 1..n by ``order`` (a total order), globally or within ``partition_by``.
 
@@ -91,7 +92,7 @@ def distributed_row_number(
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(mask)))
         .drop("_mid")
     )
-    positioned = materialize(positioned, "row_numbers")
+    positioned = materialize(positioned, "row_numbers", scratch)
     runs = positioned.groupBy("_task", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")
     )

@@ -9,6 +9,8 @@ functions run with ``processing_time`` set and never stop.
 
 from __future__ import annotations
 
+import uuid
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from starpulse.operators.growth import stars_changelog as batch_changelog
 from starpulse.operators.cleaning import dedupe_records, read_clean
 from starpulse.plans.common import RAW_LOG
 from starpulse.schemas import HOURLY_COLUMNS, MESSAGES, ODS_COLUMNS, ODS_RAW, RAW_OBSERVATIONS, SNAPSHOT_COLUMNS
-from starpulse.session import new_run_dir, use_utc
+from starpulse.session import new_run_dir, remove_scratch, use_utc
 from starpulse.sources import lake
 from starpulse.sources.tables import read_folder_stream, read_table_stream
 from starpulse.streaming import growth as sgrowth
@@ -156,8 +158,10 @@ def stream_hourly_growth(
         batch.persist()
         changed = sgrowth.merge_into_store(spark, batch, store)
         if changed is not None:
+            scratch = f"{out}/_scratch/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
             stored = lake.read_lake(spark, store)
-            lake.replace_partitions(sgrowth.hourly_since(stored, changed.date()), hourly, ["slot_date"])
+            lake.replace_partitions(sgrowth.hourly_since(stored, changed.date(), scratch), hourly, ["slot_date"])
+            remove_scratch(spark, scratch)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "hourly_growth")

@@ -73,13 +73,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{lake_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str = "intermediate"):
-    """Write ``df`` once to a fresh folder under the shared lake root and read it back.
+def materialize(df, label: str = "intermediate", scratch: str | None = None):
+    """Write ``df`` once to a fresh folder and read it back.
 
     This cuts lineage like a checkpoint, but computes the plan only once, and
-    the copy survives the loss of any executor.
+    the copy survives the loss of any executor.  The folder is under
+    ``scratch`` when given (a folder the caller removes when done), otherwise
+    under the shared lake root.
     """
     spark = df.sparkSession
-    path = new_run_dir(spark, f"_materialized/{label}")
+    name = f"{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch.rstrip('/')}/{name}" if scratch else new_run_dir(spark, f"_materialized/{label}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder this run created, through the Hadoop file system of its path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

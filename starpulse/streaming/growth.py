@@ -67,7 +67,7 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str) ->
     return changed
 
 
-def hourly_since(store: DataFrame, day: dt.date) -> DataFrame:
+def hourly_since(store: DataFrame, day: dt.date, scratch: str | None = None) -> DataFrame:
     """Hourly growth of every slot on or after ``day``, from the store rows it depends on."""
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     bound = F.lit(start).cast("timestamp")
@@ -79,7 +79,7 @@ def hourly_since(store: DataFrame, day: dt.date) -> DataFrame:
     ).select("_s.*")
     slots = hourly_slots(later.select(*cols).unionByName(seeds))
     fresh = slots.filter(F.col("hour_slot") >= F.lit(f"{day.isoformat()}/00"))
-    return rank_in_slots(fresh).withColumn("slot_date", F.substring("hour_slot", 1, 10))
+    return rank_in_slots(fresh, scratch=scratch).withColumn("slot_date", F.substring("hour_slot", 1, 10))
 
 
 def five_minute_windows(changes: DataFrame) -> DataFrame:
