@@ -5,7 +5,8 @@ rows touch, merges them with the new rows and overwrites exactly those
 partitions (dynamic partition overwrite).  Other partitions' files are never
 rewritten.  The greatest order value wins, so replaying a batch is harmless.
 Writers only ever add files under the paths they are given, except that a
-dynamic overwrite replaces the partitions it rewrites.
+dynamic overwrite replaces the partitions it rewrites and an upsert removes
+the staged copy it made once its overwrite has committed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starpulse.operators.keyed import latest_per_key
+from starpulse.session import remove_scratch
 
 
 def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -86,20 +88,22 @@ def upsert_latest(
         merged = existing.filter(F.col(partition_col).isin(touched)).unionByName(updates)
     winners = latest_per_key(merged, keys, order)
     # The merged rows are materialised before the overwrite removes the old files.
-    staged = stage_copy(spark, winners, path)
+    staged, staged_path = stage_copy(spark, winners, path)
     replace_partitions(staged, path, [partition_col])
+    remove_scratch(spark, staged_path)
     return touched
 
 
-def stage_copy(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write rows to a side folder next to the table and read them back.
+def stage_copy(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """Write rows to a side folder next to the table; returns them read back, and the folder.
 
     Overwriting partitions that the same plan reads is unsafe if a task is
     retried after the old files are gone; a written copy cuts that lineage.
+    The caller removes the folder once the overwrite has committed.
     """
     side = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     df.write.parquet(side)
-    return spark.read.schema(df.schema).parquet(side)
+    return spark.read.schema(df.schema).parquet(side), side
 
 
 def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:

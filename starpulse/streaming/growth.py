@@ -19,6 +19,7 @@ from starpulse.functions.columns import utc_date_text
 from starpulse.operators.cleaning import ROW_TIEBREAK, read_clean, tiebreak
 from starpulse.operators.growth import hourly_slots, rank_in_slots
 from starpulse.schemas import RAW_COLUMNS
+from starpulse.session import remove_scratch
 from starpulse.sources import lake
 
 
@@ -60,8 +61,9 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str) ->
         kept = existing.filter(F.col("ingest_date").isin(dates)).join(
             displaced.select("record_id", "_insert_time"), ["record_id", "_insert_time"], "left_anti"
         )
-        staged = lake.stage_copy(spark, kept.unionByName(winners_new), store_path)
+        staged, staged_path = lake.stage_copy(spark, kept.unionByName(winners_new), store_path)
         lake.replace_partitions(staged, store_path, ["ingest_date"])
+        remove_scratch(spark, staged_path)
     winners_new.unpersist()
     displaced.unpersist()
     return changed
