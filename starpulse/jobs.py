@@ -67,6 +67,7 @@ JOBS = {
     "dedupe_detail_records": rollups.dedupe_detail_records,
     "detail_metrics_daily": rollups.detail_metrics_daily,
     "latest_detail_items": rollups.latest_detail_items,
+    "repo_growth_streaks": rollups.repo_growth_streaks,
     # landing, refresh and rebuild
     "normalize_search_pages": landing.normalize_search_pages,
     "shape_detail_records": landing.shape_detail_records,

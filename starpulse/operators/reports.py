@@ -223,3 +223,35 @@ def approx_distinct_repos(dedup: DataFrame, rsd: float = 0.01, exact_below: int
     return sketch.join(exact, ["stat_date", "language"], "left").select(
         "stat_date", "language", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("repos")
     )
+
+
+def growth_streaks(changelog: DataFrame) -> DataFrame:
+    """Per repository, the longest run of consecutive UTC days with a positive net star change.
+
+    The changelog is first summed to one row per repository and day; runs are
+    found on those rows (gaps and islands: a day minus its position among the
+    repository's positive days is constant along a run).  Ties between runs of
+    equal length go to the earlier one.
+    """
+    days = changelog.groupBy("repo_id", F.to_date("event_time").alias("day")).agg(
+        F.sum("stars_delta").alias("net")
+    )
+    positive = days.filter(F.col("net") > 0)
+    w = Window.partitionBy("repo_id").orderBy("day")
+    islands = positive.withColumn("_run", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    runs = islands.groupBy("repo_id", "_run").agg(
+        F.count(F.lit(1)).alias("length"), F.min("day").alias("start"), F.max("day").alias("end"),
+        F.sum("net").cast("bigint").alias("gained"),
+    )
+    best = runs.groupBy("repo_id").agg(
+        F.min_by(F.struct("length", "start", "end", "gained"), F.struct(-F.col("length"), F.col("start"))).alias("b"),
+        F.sum("length").alias("positive_days"),
+    )
+    return best.select(
+        "repo_id",
+        F.col("b.length").cast("bigint").alias("longest_streak_days"),
+        F.col("b.start").alias("streak_start"),
+        F.col("b.end").alias("streak_end"),
+        F.col("b.gained").alias("streak_stars_gained"),
+        F.col("positive_days").cast("bigint").alias("positive_days"),
+    )

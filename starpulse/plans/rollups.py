@@ -226,3 +226,8 @@ def latest_detail_items(spark: SparkSession, root: str) -> DataFrame:
     path = f"{out}/dwd_detail_items"
     lake.replace_partitions(items, path, ["data_type"])
     return spark.read.schema(items.schema).parquet(path).select(*items.columns)
+
+
+def repo_growth_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive days with a net star gain, per repository."""
+    return reports.growth_streaks(growth.stars_changelog(deduped(spark, root)))
