@@ -225,7 +225,8 @@ def five_minute_movers(
     if emitted is not None:
         closing = closing.join(emitted.select("window_start").distinct(), "window_start", "left_anti")
     lake.append(sgrowth.rank_windows(closing, n), movers)
-    return spark.read.parquet(movers).select("window_start", "window_end", "repo_id", "stars_gain", "rank_no")
+    # foreachBatch is at-least-once: a replayed batch appends the same rows again, which distinct() collapses.
+    return spark.read.parquet(movers).select("window_start", "window_end", "repo_id", "stars_gain", "rank_no").distinct()
 
 
 __all__ = [
