@@ -53,24 +53,27 @@ def staging_unique_checks(staging: DataFrame) -> DataFrame:
 def staging_quality_report(staging: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One PASS/FAIL row per staging test with its violation count as JSON.
 
-    The row checks are one aggregate over staging; each uniqueness check is a
-    grouped count whose repeated keys are counted.
+    All five counts come from one chain of aggregates: rows per
+    (repo_id, snapshot_date), then per repo_id, then one final row, so the
+    table is read once and each step combines on the map side.
     """
-    row_checks = staging.agg(
-        F.count_if(F.col("repo_id").isNull()).alias("not_null_repo_id"),
-        F.count_if(F.col("snapshot_date").isNull()).alias("not_null_snapshot_date"),
-        F.count_if(F.col("stars") < 0).alias("range_stars_min_0"),
+    pairs = staging.groupBy("repo_id", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("stars") < 0).alias("neg")
     )
-    dup_repo = check_unique(staging, ["repo_id"]).agg(F.count(F.lit(1)).alias("unique_repo_id"))
-    dup_key = check_unique(staging, ["repo_id", "snapshot_date"]).agg(
-        F.count(F.lit(1)).alias("unique_repo_id_snapshot_date")
+    repos = pairs.groupBy("repo_id").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("snapshot_date").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_dates"),
+        F.count_if(F.col("snapshot_date").isNotNull() & (F.col("n") > 1)).alias("dup_pairs"),
+        F.sum("neg").alias("neg"),
     )
-    # Each side is a single-row aggregate; joining them on a constant key lines the counts up.
-    counts = (
-        row_checks.withColumn("_k", F.lit(1))
-        .join(dup_repo.withColumn("_k", F.lit(1)), "_k")
-        .join(dup_key.withColumn("_k", F.lit(1)), "_k")
-        .drop("_k")
+    counts = repos.agg(
+        F.coalesce(F.sum(F.when(F.col("repo_id").isNull(), F.col("rows"))), F.lit(0)).alias("not_null_repo_id"),
+        F.coalesce(F.sum("null_dates"), F.lit(0)).alias("not_null_snapshot_date"),
+        F.count_if(F.col("repo_id").isNotNull() & (F.col("rows") > 1)).alias("unique_repo_id"),
+        F.coalesce(F.sum(F.when(F.col("repo_id").isNotNull(), F.col("dup_pairs"))), F.lit(0)).alias(
+            "unique_repo_id_snapshot_date"
+        ),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("range_stars_min_0"),
     )
     names = [
         "not_null_repo_id", "not_null_snapshot_date", "unique_repo_id",
@@ -78,7 +81,7 @@ def staging_quality_report(staging: DataFrame, as_of: dt.datetime) -> DataFrame:
     ]
     stacked = counts.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in names])
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in names])
         ).alias("c")
     ).select("c.check_name", "c.violations")
     return stacked.select(
