@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starpulse.operators.cleaning import tiebreak
 from starpulse.operators.keyed import distributed_row_number
+from starpulse.schemas import STAGING_COLUMNS
 
 STAGED_MAX_COLUMNS = [
     "repo_name", "language", "stars", "forks", "topics", "description", "url",
@@ -34,10 +35,7 @@ def stage_repo_daily(staged: DataFrame) -> DataFrame:
     return staged.groupBy("repo_id", "snapshot_date").agg(
         *[F.max(c).alias(c) for c in STAGED_MAX_COLUMNS],
         F.max("source_batch").alias("source_batch"),
-    ).select(
-        "repo_id", "repo_name", "language", "stars", "forks", "topics", "description", "url",
-        "owner", "license", "is_fork", "source_batch", "snapshot_date",
-    )
+    ).select(*STAGING_COLUMNS)
 
 
 def best_row_per_day(staged: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starpulse.operators.growth import stars_changelog as batch_changelog
 from starpulse.operators.cleaning import dedupe_records, read_clean
 from starpulse.plans.common import RAW_LOG
-from starpulse.schemas import HOURLY_COLUMNS, MESSAGES, ODS_COLUMNS, ODS_RAW, RAW_OBSERVATIONS, SNAPSHOT_COLUMNS
+from starpulse.schemas import DETAIL_LOG_SCHEMA, HOURLY_COLUMNS, MESSAGES, ODS_COLUMNS, ODS_RAW, RAW_OBSERVATIONS, SNAPSHOT_COLUMNS
 from starpulse.session import new_run_dir, remove_scratch, use_utc
 from starpulse.sources import lake
 from starpulse.sources.tables import read_folder_stream, read_table_stream
@@ -52,9 +52,7 @@ def ingest_detail_messages(
     out = out or new_run_dir(spark, "ingest_detail_messages")
     messages = read_table_stream(spark, root, "crawler_messages", MESSAGES, max_files_per_trigger)
     run_to_end(*ingest.ingest_details(messages, f"{out}/ods_github_api_raw", f"{out}/quarantine", f"{out}/_checkpoints"))
-    schema = "record_id string, repo_id bigint, data_type string, payload string, crawl_batch string, " \
-             "event_time string, _insert_time timestamp, ingest_date string"
-    return spark.read.schema(schema).parquet(f"{out}/ods_github_api_raw")
+    return spark.read.schema(DETAIL_LOG_SCHEMA).parquet(f"{out}/ods_github_api_raw")
 
 
 def _foreach(spark, root, out, max_files, handler, name: str):

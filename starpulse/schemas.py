@@ -67,6 +67,8 @@ RAW_DETAILS = T.StructType([
     T.StructField("event_time", T.StringType()),
     T.StructField("_insert_time", T.TimestampType()),
 ])
+# The detail raw log as landed, partitioned by ingest date.
+DETAIL_LOG_SCHEMA = T.StructType(RAW_DETAILS.fields + [T.StructField("ingest_date", T.StringType())])
 
 MESSAGES = T.StructType([
     T.StructField("topic", T.StringType()),

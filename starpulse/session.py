@@ -62,12 +62,6 @@ def lake_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/starpulse"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """``DataFrame.checkpoint`` needs a reliable folder; reuse the shared one."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    spark.sparkContext.setCheckpointDir(lake_root(spark) + "/_rdd_checkpoints")
-
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, so reruns never overwrite each other."""

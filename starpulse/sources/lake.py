@@ -34,11 +34,6 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None
         return None
 
 
-def lake_schema(df: DataFrame) -> T.StructType:
-    """The schema to read a table back with, so partition values keep their types."""
-    return df.schema
-
-
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
     """Append rows; with ``partition_by`` one folder per partition value."""
     w = df.write.mode("append")

@@ -235,3 +235,21 @@ def test_large_slots_rank_the_same_as_small_ones(spark, dedup):
 
     slots = hourly_slots(dedup)
     assert_same_rows(rank_in_slots(slots, max_slot_rows=3), rank_in_slots(slots))
+
+
+def test_language_dim_merge_keeps_the_earlier_first_date(spark):
+    from starpulse.operators.dims import merge_language_dim
+
+    cols = "language_id long, language_name string, category string, is_mainstream boolean, first_seen_date string, etl_time timestamp"
+    t = dt.datetime(2026, 3, 4)
+    old = spark.createDataFrame([(1, "Go", "Systems", True, "2026-02-02", t), (2, "Zig", "Other", False, "2026-02-05", t)], cols)
+    new = spark.createDataFrame([(1, "Go", "Systems", True, "2026-02-10", t), (3, "Lua", "Other", False, "2026-02-11", t)], cols)
+    got = {r.language_name: r.first_seen_date for r in merge_language_dim(old, new).collect()}
+    assert got == {"Go": "2026-02-02", "Zig": "2026-02-05", "Lua": "2026-02-11"}
+
+
+def test_processing_time_column_is_added(spark):
+    from starpulse.streaming.ingest import with_processing_time
+
+    df = with_processing_time(spark.range(3))
+    assert df.columns == ["id", "proc_time"] and df.filter("proc_time is null").count() == 0
