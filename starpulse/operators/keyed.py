@@ -122,7 +122,7 @@ def upsert_columns(
     """
     latest = latest_per_key(updates, keys, [F.col(order).desc_nulls_last()])
     upd = latest.select(*keys, *[F.col(c).alias("_new_" + c) for c in cols], F.lit(True).alias("_has_update"))
-    merged = target.withColumn("_in_target", F.lit(True)).join(upd, list(keys), "full_outer")
+    merged = target.join(upd, list(keys), "full_outer")
     out = []
     for c in target.columns:
         if c in keys:

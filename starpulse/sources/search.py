@@ -36,6 +36,23 @@ SEARCH_ITEM = T.StructType([
 ])
 
 
+def stamp_envelope(df: DataFrame, id_cols: list[str], polled_at: str, started_at: dt.datetime) -> DataFrame:
+    """Add the envelope every crawled record carries.
+
+    ``event_time`` is the poll time as ISO-8601 text, ``record_id`` the MD5 of
+    the ``id_cols`` and ``event_time`` joined by ':', ``crawl_batch`` the
+    process start plus the poll's epoch milliseconds, and ``_insert_time``
+    the poll time itself.
+    """
+    event_time = iso_utc_text(F.col(polled_at))
+    return (
+        df.withColumn("event_time", event_time)
+        .withColumn("record_id", md5_id(*[F.col(c) for c in id_cols], F.col("event_time")))
+        .withColumn("crawl_batch", crawl_batch_stamp(started_at, F.col(polled_at)))
+        .withColumn("_insert_time", F.col(polled_at))
+    )
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """Items of successful search pages, each kept as JSON text with its key set.
 
@@ -71,12 +88,14 @@ def normalize_search_pages(pages: DataFrame, started_at: dt.datetime) -> tuple[D
     reason = F.coalesce(not_object, *missing, owner_null)
     items = items.withColumn("reason", reason)
     rejects = items.filter(F.col("reason").isNotNull()).select("page_id", "item_no", "item_text", "reason")
-    good = items.filter(F.col("reason").isNull())
+    good = stamp_envelope(
+        items.filter(F.col("reason").isNull()).withColumn("_repo_id", F.col("item.id")),
+        ["_repo_id"], "fetched_at", started_at,
+    )
     i = F.col("item")
-    event_time = iso_utc_text(F.col("fetched_at"))
     records = good.select(
         "page_id",
-        md5_id(i["id"], event_time).alias("record_id"),
+        "record_id",
         i["id"].alias("repo_id"),
         i["full_name"].alias("repo_name"),
         F.when(_has("description"), i["description"]).otherwise(F.lit("")).alias("description"),
@@ -93,9 +112,7 @@ def normalize_search_pages(pages: DataFrame, started_at: dt.datetime) -> tuple[D
         F.when(_has("fork"), i["fork"]).otherwise(F.lit(False)).alias("is_fork"),
         F.when(_has("created_at"), i["created_at"]).otherwise(F.lit("")).alias("created_at"),
         F.when(_has("open_issues_count"), i["open_issues_count"]).otherwise(F.lit(0).cast("bigint")).alias("open_issues"),
-        crawl_batch_stamp(started_at, F.col("fetched_at")).alias("crawl_batch"),
-        event_time.alias("event_time"),
-        F.col("fetched_at").alias("_insert_time"),
+        "crawl_batch", "event_time", "_insert_time",
     )
     return records, rejects
 
@@ -103,13 +120,8 @@ def normalize_search_pages(pages: DataFrame, started_at: dt.datetime) -> tuple[D
 def build_detail_records(responses: DataFrame, started_at: dt.datetime) -> DataFrame:
     """Successful issue and pull responses as detail records with deterministic ids."""
     ok = responses.filter((F.col("http_status") == 200) & F.col("data_type").isin("issues", "pulls"))
-    event_time = iso_utc_text(F.col("fetched_at"))
-    return ok.select(
-        "response_id",
-        md5_id(F.col("repo_id"), F.col("data_type"), event_time).alias("record_id"),
-        "repo_id", "data_type",
-        F.col("body").alias("payload"),
-        crawl_batch_stamp(started_at, F.col("fetched_at")).alias("crawl_batch"),
-        event_time.alias("event_time"),
-        F.col("fetched_at").alias("_insert_time"),
+    stamped = stamp_envelope(ok, ["repo_id", "data_type"], "fetched_at", started_at)
+    return stamped.select(
+        "response_id", "record_id", "repo_id", "data_type", F.col("body").alias("payload"),
+        "crawl_batch", "event_time", "_insert_time",
     )

@@ -16,6 +16,11 @@ from starpulse.sources.messages import DETAIL_TOPIC, TRENDING_TOPIC, decode_deta
 from starpulse.streaming.runner import start
 
 
+def with_ingest_watermark(stream: DataFrame, delay: str = "10 seconds", column: str = "msg_time") -> DataFrame:
+    """Declare the ingest-time watermark; a stateless query drops nothing because of it."""
+    return stream.withWatermark(column, delay)
+
+
 def with_processing_time(stream: DataFrame) -> DataFrame:
     """Add ``proc_time``, the wall-clock time of the micro-batch that processed each row."""
     return stream.withColumn("proc_time", F.current_timestamp())
@@ -34,7 +39,7 @@ def ingest_topic(
     The 10-second watermark on the transport time is declared for downstream
     stateful consumers; this query is stateless, so it drops nothing.
     """
-    src = messages.withWatermark("msg_time", "10 seconds")
+    src = with_ingest_watermark(messages)
     decoded = decode_observations(src, topic) if topic == TRENDING_TOPIC else decode_details(src, topic)
     landed = start(
         decoded.writeStream.format("parquet").option("path", log_path).partitionBy("ingest_date"),
