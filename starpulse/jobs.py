@@ -68,6 +68,7 @@ JOBS = {
     "detail_metrics_daily": rollups.detail_metrics_daily,
     "latest_detail_items": rollups.latest_detail_items,
     "repo_growth_streaks": rollups.repo_growth_streaks,
+    "language_share_shift": rollups.language_share_shift,
     # landing, refresh and rebuild
     "normalize_search_pages": landing.normalize_search_pages,
     "shape_detail_records": landing.shape_detail_records,

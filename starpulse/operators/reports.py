@@ -255,3 +255,32 @@ def growth_streaks(changelog: DataFrame) -> DataFrame:
         F.col("b.gained").alias("streak_stars_gained"),
         F.col("positive_days").cast("bigint").alias("positive_days"),
     )
+
+
+def language_share_shift(trend: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per language, its share of summed daily peak stars on ``start`` and on ``end``, and the change.
+
+    Shares are of the day's total over languages (0.0 when that total is 0);
+    a language absent on one of the days has share 0.0 there.  Both days come
+    from one aggregate over the two dates; the day totals are one row per day.
+    """
+    two = trend.filter(F.col("stat_date").isin(F.lit(start), F.lit(end))).groupBy("stat_date", "language").agg(
+        F.sum("total_stars").alias("stars")
+    )
+    totals = two.groupBy("stat_date").agg(F.sum("stars").alias("day_total"))
+    shares = two.join(totals, "stat_date").select(
+        "stat_date", "language",
+        F.when(F.col("day_total") == 0, F.lit(0.0)).otherwise(F.col("stars") / F.col("day_total")).alias("share"),
+    )
+    per_lang = shares.groupBy("language").agg(
+        F.coalesce(F.max(F.when(F.col("stat_date") == F.lit(start), F.col("share"))), F.lit(0.0)).alias("share_start"),
+        F.coalesce(F.max(F.when(F.col("stat_date") == F.lit(end), F.col("share"))), F.lit(0.0)).alias("share_end"),
+    )
+    return per_lang.select(
+        "language",
+        F.lit(start).cast("date").alias("start_date"),
+        F.lit(end).cast("date").alias("end_date"),
+        F.col("share_start").cast("double").alias("share_start"),
+        F.col("share_end").cast("double").alias("share_end"),
+        (F.col("share_end") - F.col("share_start")).cast("double").alias("share_change"),
+    )

@@ -231,3 +231,15 @@ def latest_detail_items(spark: SparkSession, root: str) -> DataFrame:
 def repo_growth_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive days with a net star gain, per repository."""
     return reports.growth_streaks(growth.stars_changelog(deduped(spark, root)))
+
+
+SHARE_START = dt.date(2026, 2, 3)
+SHARE_END = dt.date(2026, 3, 3)
+
+
+def language_share_shift(
+    spark: SparkSession, root: str, start: dt.date = SHARE_START, end: dt.date = SHARE_END
+) -> DataFrame:
+    """How each language's share of daily peak stars moved between two dates."""
+    trend = reports.language_trend(_daily_range_for_trend(spark, root), NIGHTLY_AS_OF)
+    return reports.language_share_shift(trend, start, end)
