@@ -69,6 +69,7 @@ JOBS = {
     "latest_detail_items": rollups.latest_detail_items,
     "repo_growth_streaks": rollups.repo_growth_streaks,
     "language_share_shift": rollups.language_share_shift,
+    "repo_churn_daily": rollups.repo_churn_daily,
     # landing, refresh and rebuild
     "normalize_search_pages": landing.normalize_search_pages,
     "shape_detail_records": landing.shape_detail_records,

@@ -284,3 +284,24 @@ def language_share_shift(trend: DataFrame, start: dt.date, end: dt.date) -> Data
         F.col("share_end").cast("double").alias("share_end"),
         (F.col("share_end") - F.col("share_start")).cast("double").alias("share_change"),
     )
+
+
+def repo_churn(dedup: DataFrame) -> DataFrame:
+    """Per ingest day: repositories that entered, left or stayed on the trending list since the day before.
+
+    Presence is one row per repository and UTC ingest day.  A full outer join
+    with the presence of the previous day (shifted by one) classifies each
+    repository; only days that have observations are reported.  The first day
+    counts every repository as entered.
+    """
+    seen = dedup.select("repo_id", F.to_date("_insert_time").alias("day")).distinct()
+    days = seen.select("day").distinct()
+    shifted = seen.select("repo_id", F.date_add("day", 1).alias("day"), F.lit(True).alias("_was"))
+    both = seen.withColumn("_is", F.lit(True)).join(shifted, ["repo_id", "day"], "full_outer").join(
+        days, "day", "left_semi"
+    )
+    return both.groupBy("day").agg(
+        F.count_if(F.col("_is").isNotNull() & F.col("_was").isNull()).cast("bigint").alias("entered"),
+        F.count_if(F.col("_is").isNull() & F.col("_was").isNotNull()).cast("bigint").alias("left"),
+        F.count_if(F.col("_is").isNotNull() & F.col("_was").isNotNull()).cast("bigint").alias("stayed"),
+    ).withColumnRenamed("day", "stat_date")

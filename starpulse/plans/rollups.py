@@ -243,3 +243,8 @@ def language_share_shift(
     """How each language's share of daily peak stars moved between two dates."""
     trend = reports.language_trend(_daily_range_for_trend(spark, root), NIGHTLY_AS_OF)
     return reports.language_share_shift(trend, start, end)
+
+
+def repo_churn_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories entering, leaving and staying on the trending list, day over day."""
+    return reports.repo_churn(deduped(spark, root))
