@@ -78,9 +78,11 @@ def upsert_latest(
     if not touched:
         return []
     existing = read_lake(spark, path, schema)
-    merged = updates
-    if existing is not None:
-        merged = existing.filter(F.col(partition_col).isin(touched)).unionByName(updates)
+    if existing is None:
+        # Nothing is read from the target, so the winners can be written directly.
+        replace_partitions(latest_per_key(updates, keys, order), path, [partition_col])
+        return touched
+    merged = existing.filter(F.col(partition_col).isin(touched)).unionByName(updates)
     winners = latest_per_key(merged, keys, order)
     # The merged rows are materialised before the overwrite removes the old files.
     staged, staged_path = stage_copy(spark, winners, path)
