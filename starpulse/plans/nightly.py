@@ -45,36 +45,44 @@ def staging_repo_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_row_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each repository's highest-star observation per crawl date (ties: earliest delivery)."""
     return models.best_row_per_day(staged(spark, root))
 
 
 def dim_repo_versions(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """The nightly repository dimension as written: one row per attribute combination, doubled-owner full name."""
     return models.repo_dim_versions(staging(spark, root), as_of)
 
 
 def fact_repo_hourly_model(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """The nightly 'hourly' fact as written: one '<date>/00' slot per repository-day, ranks across all dates."""
     return models.fact_repo_hourly(staging(spark, root), as_of)
 
 
 def rank_stars_overall(spark: SparkSession, root: str) -> DataFrame:
+    """Every staging repository-day numbered by stars, without collapsing to one partition."""
     return models.rank_overall(staging(spark, root))
 
 
 def rank_stars_within_language(spark: SparkSession, root: str) -> DataFrame:
+    """Staging repository-days numbered by stars within each language, robust to a dominant language."""
     return models.rank_within_language(staging(spark, root))
 
 
 def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows whose repo_id or snapshot_date is NULL, one row per failing column."""
     return quality.check_not_null(
         staging(spark, root), ["repo_id", "snapshot_date"], ["repo_id", "snapshot_date", "source_batch"]
     )
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated keys of staging: repo_id alone (as declared) and (repo_id, snapshot_date)."""
     return quality.staging_unique_checks(staging(spark, root))
 
 
 def check_star_range(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows whose stars are below zero."""
     return quality.check_range(staging(spark, root), "stars", min_value=0).select(
         "repo_id", "snapshot_date", "stars"
     )

@@ -36,11 +36,13 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clock_day_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that the crawl clock and the ingest clock put on different UTC days."""
     use_utc(spark)
     return cleaning.clock_day_mismatch(read_table(spark, root, RAW_LOG))
 
 
 def ingest_lag_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl batch, the largest ingest lag graded against the 30-second and 5-minute alert levels."""
     use_utc(spark)
     return cleaning.ingest_lag(read_table(spark, root, RAW_LOG))
 
@@ -58,10 +60,12 @@ def encode_observation_messages(spark: SparkSession, root: str) -> DataFrame:
 def trending_candidates(
     spark: SparkSession, root: str, created_after: str = CREATED_AFTER, n: int = 150
 ) -> DataFrame:
+    """Per crawl batch, repositories created after ``created_after`` ranked by stars, first ``n``."""
     return reports.trending_candidates(deduped(spark, root), created_after, n)
 
 
 def detail_targets(spark: SparkSession, root: str, created_after: str = CREATED_AFTER, n: int = 10) -> DataFrame:
+    """Per crawl batch, the first ``n`` trending repositories, each with both detail types to fetch."""
     return reports.detail_targets(reports.trending_candidates(deduped(spark, root), created_after, 150), n)
 
 
@@ -75,15 +79,18 @@ def repo_detail_as_of(
 
 
 def approx_trending_repos_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct repositories per ingest day and language, from a sketch (exact for small groups)."""
     return reports.approx_distinct_repos(deduped(spark, root))
 
 
 def enrich_observations_with_dims(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated observations with first trending date, language category and mainstream flag."""
     cats = read_table(spark, root, "language_categories")
     return dims.enrich_with_dims(deduped(spark, root), cats)
 
 
 def language_dim(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """One row per language seen: hashed id, caller category and mainstream flag, first ingest date."""
     cats = read_table(spark, root, "language_categories")
     return dims.language_dim(deduped(spark, root), cats, as_of)
 
@@ -118,6 +125,7 @@ def repo_dim_incremental_merge(
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of both topics whose text is not a JSON object, with a reason."""
     from starpulse.sources.messages import quarantine
 
     use_utc(spark)

@@ -38,22 +38,27 @@ def _slot_end(as_of: dt.datetime) -> dt.datetime:
 
 
 def daily_range_agg(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-repository aggregate over every deduplicated observation: real intraday ranges."""
     return snapshot.daily_range(deduped(spark, root))
 
 
 def hourly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly per-repository growth: latest stars, summed poll-to-poll deltas, ranks within each slot."""
     return growth.hourly_growth(deduped(spark, root))
 
 
 def global_metrics_daily(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+    """Daily headline metrics from hourly growth: repositories, stars and forks added, leaders."""
     return reports.global_metrics(growth.hourly_slots(deduped(spark, root)), as_of)
 
 
 def total_stars_added(spark: SparkSession, root: str) -> DataFrame:
+    """All stars added over the whole history (the dashboard's headline number)."""
     return reports.total_stars_added(global_metrics_daily(spark, root))
 
 
 def avg_daily_stars_gauge(spark: SparkSession, root: str) -> DataFrame:
+    """Mean over dates of the daily stars added per repository (the dashboard gauge)."""
     return reports.avg_daily_stars(global_metrics_daily(spark, root))
 
 
@@ -68,6 +73,7 @@ def stars_trend_7d(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOAR
 
 
 def repo_ranking_board(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    """The dashboard table: repositories by current stars with stars added, first ``n`` rows."""
     return reports.repo_ranking(growth.hourly_slots(deduped(spark, root)), n)
 
 
@@ -124,7 +130,8 @@ def stars_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _changelog_until(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
-    return growth.stars_changelog(dedupe_records(_before(observations(spark, root), as_of + dt.timedelta(microseconds=1))))
+    upto = as_of + dt.timedelta(microseconds=1)
+    return growth.stars_changelog(dedupe_records(_before(observations(spark, root), upto)))
 
 
 def top_repos_today(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100) -> DataFrame:
@@ -147,6 +154,7 @@ def top_repos_by_language_today(
 
 
 def trailing_star_growth(spark: SparkSession, root: str) -> DataFrame:
+    """The crawler's placeholder growth fields filled in: since the day's first poll, 24 hours, 7 days."""
     return growth.trailing_growth(deduped(spark, root))
 
 
@@ -164,6 +172,7 @@ def language_trend_daily(spark: SparkSession, root: str, as_of: dt.datetime = NI
 
 
 def language_distribution(spark: SparkSession, root: str, date: dt.date | None = None) -> DataFrame:
+    """Summed daily peak stars by language with shares, for one date or all dates."""
     trend = reports.language_trend(_daily_range_for_trend(spark, root), NIGHTLY_AS_OF)
     return reports.language_distribution(trend, date)
 
@@ -201,11 +210,13 @@ def replace_daily_partitions(spark: SparkSession, root: str, cutoff: dt.datetime
 
 
 def dedupe_detail_records(spark: SparkSession, root: str) -> DataFrame:
+    """Detail records without redeliveries or key-less rows, one per record id."""
     use_utc(spark)
     return dedupe_details(read_table(spark, root, DETAIL_LOG))
 
 
 def detail_metrics_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository and ingest day: closed issues, distinct authors, mean hours to close."""
     use_utc(spark)
     return detail_metrics(payload_items(read_table(spark, root, DETAIL_LOG)))
 

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from starpulse.operators.growth import stars_changelog as batch_changelog
 from starpulse.operators.cleaning import dedupe_records, read_clean
 from starpulse.plans.common import RAW_LOG
-from starpulse.schemas import DETAIL_LOG_SCHEMA, HOURLY_COLUMNS, MESSAGES, ODS_COLUMNS, ODS_RAW, RAW_OBSERVATIONS, SNAPSHOT_COLUMNS
+from starpulse.schemas import (
+    DETAIL_LOG_SCHEMA,
+    HOURLY_COLUMNS,
+    MESSAGES,
+    ODS_COLUMNS,
+    ODS_RAW,
+    RAW_OBSERVATIONS,
+    SNAPSHOT_COLUMNS,
+)
 from starpulse.session import new_run_dir, remove_scratch, use_utc
 from starpulse.sources import lake
 from starpulse.sources.tables import read_folder_stream, read_table_stream
@@ -40,7 +48,9 @@ def ingest_trending_messages(
     use_utc(spark)
     out = out or new_run_dir(spark, "ingest_trending_messages")
     messages = read_table_stream(spark, root, "crawler_messages", MESSAGES, max_files_per_trigger)
-    run_to_end(*ingest.ingest_trending(messages, f"{out}/ods_trending_raw", f"{out}/quarantine", f"{out}/_checkpoints"))
+    run_to_end(
+        *ingest.ingest_trending(messages, f"{out}/ods_trending_raw", f"{out}/quarantine", f"{out}/_checkpoints")
+    )
     return spark.read.schema(ODS_RAW).parquet(f"{out}/ods_trending_raw").select(*ODS_COLUMNS)
 
 
@@ -51,7 +61,9 @@ def ingest_detail_messages(
     use_utc(spark)
     out = out or new_run_dir(spark, "ingest_detail_messages")
     messages = read_table_stream(spark, root, "crawler_messages", MESSAGES, max_files_per_trigger)
-    run_to_end(*ingest.ingest_details(messages, f"{out}/ods_github_api_raw", f"{out}/quarantine", f"{out}/_checkpoints"))
+    run_to_end(
+        *ingest.ingest_details(messages, f"{out}/ods_github_api_raw", f"{out}/quarantine", f"{out}/_checkpoints")
+    )
     return spark.read.schema(DETAIL_LOG_SCHEMA).parquet(f"{out}/ods_github_api_raw")
 
 
@@ -224,7 +236,8 @@ def five_minute_movers(
         closing = closing.join(emitted.select("window_start").distinct(), "window_start", "left_anti")
     lake.append(sgrowth.rank_windows(closing, n), movers)
     # foreachBatch is at-least-once: a replayed batch appends the same rows again, which distinct() collapses.
-    return spark.read.parquet(movers).select("window_start", "window_end", "repo_id", "stars_gain", "rank_no").distinct()
+    cols = ["window_start", "window_end", "repo_id", "stars_gain", "rank_no"]
+    return spark.read.parquet(movers).select(*cols).distinct()
 
 
 __all__ = [
