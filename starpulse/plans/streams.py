@@ -3,8 +3,9 @@
 Each job reads its input table as a stream, runs until the available input
 is processed, and returns the table it keeps, read back.  ``out`` names the
 folder that holds the job's tables and checkpoints: calling a job again with
-the same ``out`` resumes from its checkpoint.  In production the same
-functions run with ``processing_time`` set and never stop.
+the same ``out`` resumes from its checkpoint.  With ``processing_time`` set
+(for example '10 seconds', the serving tables' flush interval) a job runs
+continuously on that trigger instead of stopping when the input is drained.
 """
 
 from __future__ import annotations
@@ -42,39 +43,55 @@ def _raw_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
 
 
 def ingest_trending_messages(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Streams observation messages into the raw log; rejects go to the quarantine table."""
     use_utc(spark)
     out = out or new_run_dir(spark, "ingest_trending_messages")
     messages = read_table_stream(spark, root, "crawler_messages", MESSAGES, max_files_per_trigger)
     run_to_end(
-        *ingest.ingest_trending(messages, f"{out}/ods_trending_raw", f"{out}/quarantine", f"{out}/_checkpoints")
+        *ingest.ingest_trending(
+            messages, f"{out}/ods_trending_raw", f"{out}/quarantine", f"{out}/_checkpoints", processing_time
+        )
     )
     return spark.read.schema(ODS_RAW).parquet(f"{out}/ods_trending_raw").select(*ODS_COLUMNS)
 
 
 def ingest_detail_messages(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Streams detail messages into the detail raw log with payloads kept as JSON text."""
     use_utc(spark)
     out = out or new_run_dir(spark, "ingest_detail_messages")
     messages = read_table_stream(spark, root, "crawler_messages", MESSAGES, max_files_per_trigger)
     run_to_end(
-        *ingest.ingest_details(messages, f"{out}/ods_github_api_raw", f"{out}/quarantine", f"{out}/_checkpoints")
+        *ingest.ingest_details(
+            messages, f"{out}/ods_github_api_raw", f"{out}/quarantine", f"{out}/_checkpoints", processing_time
+        )
     )
     return spark.read.schema(DETAIL_LOG_SCHEMA).parquet(f"{out}/ods_github_api_raw")
 
 
-def _foreach(spark, root, out, max_files, handler, name: str):
+def _foreach(spark, root, out, max_files, handler, name: str, processing_time: str | None = None):
     stream = _raw_stream(spark, root, max_files)
-    q = start(stream.writeStream.foreachBatch(handler), f"{out}/_checkpoints/{name}")
+    q = start(stream.writeStream.foreachBatch(handler), f"{out}/_checkpoints/{name}", processing_time)
     run_to_end(q)
 
 
 def snapshot_daily_upsert(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Keeps the daily snapshot current from the raw log stream."""
     out = out or new_run_dir(spark, "snapshot_daily_upsert")
@@ -86,12 +103,16 @@ def snapshot_daily_upsert(
         upserts.upsert_snapshot(spark, batch, path)
         batch.unpersist()
 
-    _foreach(spark, root, out, max_files_per_trigger, handle, "snapshot")
+    _foreach(spark, root, out, max_files_per_trigger, handle, "snapshot", processing_time)
     return spark.read.schema(upserts.snapshot_schema()).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
 def daily_agg_upsert(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Keeps the snapshot and its daily aggregate current; only touched dates are recomputed."""
     out = out or new_run_dir(spark, "daily_agg_upsert")
@@ -104,12 +125,16 @@ def daily_agg_upsert(
         upserts.refresh_daily_agg(spark, snap, agg, dates)
         batch.unpersist()
 
-    _foreach(spark, root, out, max_files_per_trigger, handle, "daily_agg")
+    _foreach(spark, root, out, max_files_per_trigger, handle, "daily_agg", processing_time)
     return spark.read.schema(upserts.daily_agg_schema()).parquet(agg).select(*upserts.daily_agg_schema().fieldNames())
 
 
 def hourly_serving_upsert(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Keeps the hourly serving table current as written (placeholder increments and ranks)."""
     out = out or new_run_dir(spark, "hourly_serving_upsert")
@@ -120,12 +145,16 @@ def hourly_serving_upsert(
         upserts.upsert_hourly_serving(spark, batch, path)
         batch.unpersist()
 
-    _foreach(spark, root, out, max_files_per_trigger, handle, "hourly")
+    _foreach(spark, root, out, max_files_per_trigger, handle, "hourly", processing_time)
     return spark.read.schema(upserts.hourly_schema()).parquet(path).select(*HOURLY_COLUMNS)
 
 
 def stream_lake_and_serving(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """One checkpointed stream feeding the daily snapshot, daily aggregate and hourly serving tables.
 
@@ -142,7 +171,7 @@ def stream_lake_and_serving(
         upserts.upsert_hourly_serving(spark, batch, hourly)
         batch.unpersist()
 
-    _foreach(spark, root, out, max_files_per_trigger, handle, "lake_and_serving")
+    _foreach(spark, root, out, max_files_per_trigger, handle, "lake_and_serving", processing_time)
     tables = [
         ("dwd_repo_snapshot_di", spark.read.schema(upserts.snapshot_schema()).parquet(snap), "snapshot_date"),
         ("dws_repo_daily_agg", spark.read.schema(upserts.daily_agg_schema()).parquet(agg), "stat_date"),
@@ -158,7 +187,11 @@ def stream_lake_and_serving(
 
 
 def stream_hourly_growth(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Hourly growth kept current from the raw log stream, repairing slots that late rows touch."""
     out = out or new_run_dir(spark, "stream_hourly_growth")
@@ -174,19 +207,23 @@ def stream_hourly_growth(
             remove_scratch(spark, scratch)
         batch.unpersist()
 
-    _foreach(spark, root, out, max_files_per_trigger, handle, "hourly_growth")
+    _foreach(spark, root, out, max_files_per_trigger, handle, "hourly_growth", processing_time)
     return spark.read.parquet(hourly).select(*HOURLY_COLUMNS)
 
 
 def stream_stars_changelog(
-    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Star changelog computed incrementally, with per-repository state across restarts."""
     out = out or new_run_dir(spark, "stream_stars_changelog")
     path = f"{out}/dwd_repo_stars_changelog_di"
     changes = stars_changelog_stream(_raw_stream(spark, root, max_files_per_trigger))
     q = start(changes.writeStream.format("parquet").option("path", path).partitionBy("snapshot_date"),
-              f"{out}/_checkpoints/changelog")
+              f"{out}/_checkpoints/changelog", processing_time)
     run_to_end(q)
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(path).select(*CHANGELOG_SCHEMA.fieldNames())
 
@@ -197,17 +234,24 @@ def stream_dedupe_records(
     out: str | None = None,
     max_files_per_trigger: int | None = None,
     horizon: str = "10 minutes",
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Drops redeliveries arriving within ``horizon`` of a kept delivery; state expires by watermark."""
     out = out or new_run_dir(spark, "stream_dedupe_records")
     path = f"{out}/ods_trending_dedup"
     kept = dedupe_stream(_raw_stream(spark, root, max_files_per_trigger), horizon)
-    run_to_end(start(kept.writeStream.format("parquet").option("path", path), f"{out}/_checkpoints/dedupe"))
+    run_to_end(start(kept.writeStream.format("parquet").option("path", path), f"{out}/_checkpoints/dedupe",
+                     processing_time))
     return spark.read.schema(RAW_OBSERVATIONS).parquet(path)
 
 
 def five_minute_movers(
-    spark: SparkSession, root: str, out: str | None = None, n: int = 100, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    n: int = 100,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Top star gainers per five-minute window, streamed from the changelog table.
 
@@ -229,7 +273,8 @@ def five_minute_movers(
     def handle(batch: DataFrame, batch_id: int) -> None:
         lake.append(sgrowth.rank_windows(batch, n), movers)
 
-    run_to_end(start(windows.writeStream.outputMode("append").foreachBatch(handle), f"{out}/_checkpoints/movers"))
+    run_to_end(start(windows.writeStream.outputMode("append").foreachBatch(handle), f"{out}/_checkpoints/movers",
+                     processing_time))
     emitted = lake.read_lake(spark, movers)
     closing = sgrowth.five_minute_windows(spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog_path))
     if emitted is not None:
