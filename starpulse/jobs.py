@@ -40,6 +40,7 @@ JOBS = {
     "approx_trending_repos_daily": raw.approx_trending_repos_daily,
     "enrich_observations_with_dims": raw.enrich_observations_with_dims,
     "language_dim": raw.language_dim,
+    "language_dim_incremental_merge": raw.language_dim_incremental_merge,
     "repo_dim_current": raw.repo_dim_current,
     "repo_dim_incremental_merge": raw.repo_dim_incremental_merge,
     "quarantine_bad_messages": raw.quarantine_bad_messages,

@@ -142,3 +142,25 @@ def upsert_config_columns(spark: SparkSession, root: str) -> DataFrame:
     merged = upsert_columns(target, updates, ["config_key"], ["config_value", "updated_at"], "updated_at")
     version = lake.write_version(merged, f"{out}/crawler_config")
     return spark.read.schema(merged.schema).parquet(version)
+
+
+def language_dim_incremental_merge(
+    spark: SparkSession, root: str, cutoff: dt.datetime = LOAD_CUTOFF, as_of: dt.datetime = NIGHTLY_AS_OF
+) -> DataFrame:
+    """Builds the language dimension from rows before ``cutoff``, merges the later batch, switches readers.
+
+    A language in both keeps the lesser first-seen date, so the result equals
+    the one-shot dimension.
+    """
+    out = new_run_dir(spark, "language_dim_incremental_merge")
+    base = f"{out}/dim_language"
+    rows = deduped(spark, root)
+    cats = read_table(spark, root, "language_categories")
+    bound = F.lit(cutoff).cast("timestamp")
+    first = dims.language_dim(rows.filter(F.col("_insert_time") < bound), cats, as_of)
+    v1 = lake.write_version(first, base)
+    existing = spark.read.schema(first.schema).parquet(v1)
+    batch = dims.language_dim(rows.filter(F.col("_insert_time") >= bound), cats, as_of)
+    merged = dims.merge_language_dim(existing, batch)
+    lake.write_version(merged, base)
+    return spark.read.schema(first.schema).parquet(lake.current_version(spark, base))
