@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpulse.llm import byte_bpe, impact_search, packing
+from starpulse.llm import byte_bpe, impact_search, ngram_join, packing
 from starpulse.sources.tables import read_table
 
 
@@ -41,3 +41,8 @@ def encode_and_decode_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best inner products of every twentieth vector with all others, over components in steps of 1/64."""
     return impact_search.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def ngram_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return ngram_join.ngram_groups(read_table(spark, root, "documents"), size=4, numerator=85)
