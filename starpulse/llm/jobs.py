@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpulse.llm import byte_bpe, impact_search, ngram_join, packing
+from starpulse.llm import byte_bpe, cotraining, impact_search, line_spread, ngram_join, packing, toxicity
 from starpulse.sources.tables import read_table
 
 
@@ -46,3 +46,18 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def ngram_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
     return ngram_join.ngram_groups(read_table(spark, root, "documents"), size=4, numerator=85)
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def remove_site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that ten sites or more share."""
+    return line_spread.remove_shared_lines(read_table(spark, root, "documents"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones by two views."""
+    return cotraining.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
