@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starpulse.session import materialize
+
 SLICE_CHARS = 2_000_000
 
 
@@ -33,3 +35,35 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
 def renamed(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named input columns, as ``new=old``; whatever else the table has cannot clash."""
     return df.select(*[F.col(f"`{old}`").alias(new) for new, old in columns.items()])
+
+
+FILTER_BITS = 1 << 23
+
+
+def sifted(df: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose ``key`` may be in ``ids`` and those whose key is certainly not.
+
+    Only the first part has to be shuffled for a join with ``ids``, which saves
+    moving the texts of a large table.  The hashed bitmap behind it has a fixed
+    size, at most 256 rows of 4 KB; the more ids there are, the more rows are
+    let through in vain.  A null key is certainly not in ``ids``.
+    """
+    def place(column: str):
+        return F.pmod(F.xxhash64(F.col(f"`{column}`").cast("string")), F.lit(FILTER_BITS))
+
+    held = ids.select(place(ids.columns[0]).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
+    at = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    possible = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)) & F.col(f"`{key}`").isNotNull()
+    marked = df.withColumn("_bucket", F.bitmap_bucket_number(place(key))).join(
+        F.broadcast(materialize(held, "key_filter")), "_bucket", "left").withColumn("_possible", possible)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return marked.filter("_possible").select(*columns), marked.filter("not _possible").select(*columns)
+
+
+def without_keys(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is not in the one column of ``ids``; rows with a null key stay."""
+    ids = materialize(ids.toDF(key).distinct(), "dropped_keys")
+    possible, others = sifted(df, key, ids)
+    return possible.join(ids, key, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns]).union(others)

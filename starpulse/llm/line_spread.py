@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starpulse.llm.batches import renamed
+from starpulse.llm.batches import renamed, sifted
 from starpulse.session import materialize
 
 SKETCH_BITS = 12
@@ -50,13 +50,17 @@ def remove_shared_lines(
         "key", F.col("site").cast("string").alias("site"), F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line")
     ).filter("line is not null and key is not null and site is not null")
     found = shared_lines(lines, min_sites)
-    dropped = lines.join(found, "line").filter("key != first_id").groupBy("key").agg(F.collect_set("line").alias("_dropped"))
-    joined = df.join(dropped.withColumnRenamed("key", "_key"), F.col(f"`{key}`") == F.col("_key"), "left")
+    dropped = materialize(
+        lines.join(found, "line").filter("key != first_id").groupBy("key").agg(F.collect_set("line").alias("_dropped")),
+        "dropped_lines")
+    columns = [c for c in df.columns if c != "removed_lines"]
+    touched, others = sifted(df.select(*[F.col(f"`{c}`") for c in columns]), key, dropped.select("key"))
+    joined = touched.join(dropped.withColumnRenamed("key", "_key"), F.col(f"`{key}`") == F.col("_key"), "left")
     parts = F.split(F.col(f"`{text}`"), "\n")
     goes = F.transform(line_keys(F.col(f"`{text}`")), lambda k: F.coalesce(F.array_contains("_dropped", k), F.lit(False)))
     kept = F.filter(F.arrays_zip(parts.alias("line"), goes.alias("goes")), lambda x: ~x["goes"])["line"]
     cleaned = F.when(F.col("_dropped").isNull(), F.col(f"`{text}`")).otherwise(F.array_join(kept, "\n"))
     count = F.when(F.col("_dropped").isNull(), 0).otherwise(F.size(F.filter(goes, lambda x: x)))
     return joined.select(
-        *[(cleaned if c == text else F.col(f"`{c}`")).alias(c) for c in df.columns if c != "removed_lines"],
-        count.alias("removed_lines"))
+        *[(cleaned if c == text else F.col(f"`{c}`")).alias(c) for c in columns], count.alias("removed_lines"),
+    ).union(others.withColumn("removed_lines", F.lit(0)))

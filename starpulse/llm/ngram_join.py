@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starpulse.llm.batches import renamed, text_slices
+from starpulse.llm.batches import renamed, sifted, text_slices
 from starpulse.llm.components import connected_components
 from starpulse.llm.hashing import mixed, shingle_sets
 from starpulse.session import materialize
@@ -208,7 +208,8 @@ def ngram_groups(
     placed = members.join(tiles, "family").select(
         "family", "set_id", "least_id", block.alias("block"), F.explode(others).alias("other"))
     tile = F.least("block", "other") * F.lit(1 << 20) + F.greatest("block", "other")
-    texts = docs.join(placed.withColumn("tile", tile.cast("long")), docs.key == placed.least_id)
+    needed, _ = sifted(docs, "key", members.select("least_id"))
+    texts = needed.join(placed.withColumn("tile", tile.cast("long")), needed.key == placed.least_id)
     sides = texts.select("family", "tile", "set_id", "text").repartition("family", "tile").sortWithinPartitions("family", "tile")
     linked = connected_components(sides.mapInArrow(_links(size, numerator, denominator), "a long, b long"))
 
