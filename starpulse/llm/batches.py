@@ -5,35 +5,39 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starpulse.session import materialize
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
+BATCH_ROWS = 1000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_CHARS, rows: int = 4096):
     """Yield ``(slice, texts)`` with at most ``limit`` characters and ``rows`` rows each, or one longer text alone.
 
-    Arrow batches hold thousands of rows whatever their length; working arrays
-    are several times as large as the text, so they are built per slice.  A
-    null text becomes an empty one.
+    Working arrays are several times as large as the text, so strings and
+    arrays are built per slice.  A null text becomes an empty one.
     """
     for batch in batches:
-        texts = [t or "" for t in batch.column(column).to_pylist()]
+        sizes = pc.fill_null(pc.utf8_length(batch.column(column)), 0).to_pylist()
         start, held = 0, 0
-        for i, t in enumerate(texts):
-            if i > start and (held + len(t) > limit or i - start == rows):
-                yield batch.slice(start, i - start), texts[start:i]
+        for i, size in enumerate([*sizes, limit]):
+            if i > start and (held + size > limit or i - start == rows or i == len(sizes)):
+                part = batch.slice(start, i - start)
+                yield part, [t or "" for t in part.column(column).to_pylist()]
                 start, held = i, 0
-            held += len(t)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+            held += size
 
 
 def renamed(df: DataFrame, **columns: str) -> DataFrame:
-    """Only the named input columns, as ``new=old``; whatever else the table has cannot clash."""
+    """Only the named input columns, as ``new=old``; whatever else the table has cannot clash.
+
+    Texts can be long, so the session hands Python at most ``BATCH_ROWS`` rows at once.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return df.select(*[F.col(f"`{old}`").alias(new) for new, old in columns.items()])
 
 

@@ -183,7 +183,7 @@ def ranks_from_json(content: bytes) -> list[bytes]:
 class Encoder:
     """Encodes texts by a vocabulary whose ids are merge ranks; keeps a bounded cache of pieces."""
 
-    def __init__(self, tokens: Sequence[bytes], cached_pieces: int = 400_000):
+    def __init__(self, tokens: Sequence[bytes], cached_pieces: int = 250_000):
         self.ids = {t: i for i, t in enumerate(tokens) if t}
         self.lengths = np.array([len(t) for t in tokens], np.uint32)
         pairs = [

@@ -20,7 +20,7 @@ from starpulse.llm.batches import renamed, text_slices
 from starpulse.llm.hashing import joined_bytes, mixed, slice_hashes, word_bounds
 from starpulse.llm.linear import SPACE, Linear, fit, probability, sample_features
 
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 6_000
 ROUNDS = 4
 SURE = 0.95
 PAGE_SPACE = SPACE // 8  # features below this are the page's, the others are the text's

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from starpulse.llm.batches import text_slices
 
 SPACE = 1 << 18
+LEAST = 3
 
 
 @dataclass
@@ -44,7 +45,7 @@ def log_odds(p: float) -> float:
 
 
 def fit(rows: np.ndarray, features: np.ndarray, target: np.ndarray, weight: np.ndarray | None = None,
-        keep: int = 2000, least: int = 5, penalty: float = 1e-4, steps: int = 300) -> Linear:
+        keep: int = 2000, least: int = 5, penalty: float = 1e-4, steps: int = 200) -> Linear:
     """Fit to targets between 0 and 1 on the ``keep`` features that tell most about them.
 
     ``weight`` is each document's, 1 if not given.  ``features`` of a row must
@@ -79,7 +80,10 @@ def fit(rows: np.ndarray, features: np.ndarray, target: np.ndarray, weight: np.n
 
 
 def sample_features(docs: DataFrame, featurise: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct features of a bounded sample ``(text, label)``: positions, features and labels (-1 if null)."""
+    """Distinct features of a bounded sample ``(text, label)``: positions, features and labels (-1 if null).
+
+    Features of fewer than ``LEAST`` documents are left out, which halves the arrays.
+    """
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, "text"):
             rows, features = featurise(part, texts)
@@ -91,5 +95,9 @@ def sample_features(docs: DataFrame, featurise: Callable) -> tuple[np.ndarray, n
     got = docs.mapInArrow(collect, "label int, features binary").toArrow()
     lists = [np.frombuffer(x, "<i4") for x in got.column("features").to_pylist()]
     labels = np.array([-1 if x is None else x for x in got.column("label").to_pylist()], np.int64)
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    return rows, np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64), labels
+    held = np.zeros(SPACE, np.int64)
+    for x in lists:
+        held[x] += 1
+    lists = [x[held[x] >= LEAST] for x in lists]
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
+    return rows, np.concatenate([np.zeros(0, np.int32), *lists]), labels

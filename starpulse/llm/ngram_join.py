@@ -32,7 +32,7 @@ from starpulse.llm.hashing import mixed, shingle_sets
 from starpulse.session import materialize
 
 BITS = 1024
-TILE_WORDS = 3_000_000
+TILE_WORDS = 1_500_000
 
 
 @functools.cache

@@ -33,7 +33,7 @@ class SpacedWords(dict):
     words between single spaces can be encoded apart and remembered.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 500_000):
+    def __init__(self, encoding: tiktoken.Encoding, limit: int = 250_000):
         super().__init__()
         self.encoding, self.limit = encoding, limit
 

@@ -20,7 +20,7 @@ from starpulse.llm.batches import renamed, text_slices
 from starpulse.llm.hashing import joined_bytes, slice_hashes
 from starpulse.llm.linear import SPACE, Linear, fit, log_odds, probability, sample_features
 
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 9_000
 THRESHOLD = 0.3
 LENGTHS = (4, 5, 6, 8)
 # Common English insults; each is a voter.
