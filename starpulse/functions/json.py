@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object, optionally surrounded by white space.
 
-    ``json_object_keys`` is NULL for empty, broken or truncated text and for
-    arrays, scalars and ``null``.  It stops reading at the closing brace, so the
-    text must also end with one.
+    Empty, broken or truncated text, arrays, scalars and ``null`` are not, nor
+    is an object with anything after it.
     """
-    return (
-        text.isNotNull()
-        & F.json_object_keys(text).isNotNull()
-        & text.rlike(r"\}\s*$")
-    ).cast("boolean")
+    return (text.rlike(r"^\s*\{") & is_single_json(text)).cast("boolean")
+
+
+def is_single_json(text: Column) -> Column:
+    """True when the whole text is one JSON value.
+
+    The parser stops at the end of a value.  So the text is read as the only
+    element of an array and as the only member of an object: what follows the
+    value breaks one or the other.
+    """
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    member = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return text.isNotNull() & F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))
 
 
 def json_reject_reason(text: Column) -> Column:

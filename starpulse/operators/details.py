@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starpulse.functions.columns import parse_iso_timestamp, utc_date_text
+from starpulse.functions.json import is_single_json
 from starpulse.schemas import DETAIL_ITEM
 
 DETAIL_TYPES = ("issues", "pulls")
@@ -21,16 +22,17 @@ def payload_items(details: DataFrame) -> DataFrame:
     """One row per item of every usable detail record.
 
     Usable: repo_id and _insert_time present, data_type 'issues' or 'pulls',
-    and a payload that is a JSON array.  Items without an id are skipped.
+    and a payload that is a JSON array and nothing else.  Elements that are no
+    objects, and items without an id, are skipped.
     """
     parsed = details.filter(
         F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
         & F.col("data_type").isin(*DETAIL_TYPES)
-        & F.col("payload").rlike(r"^\s*\[")
-    ).withColumn("_items", F.from_json("payload", T.ArrayType(DETAIL_ITEM)))
+        & F.col("payload").rlike(r"^\s*\[") & is_single_json(F.col("payload"))
+    ).withColumn("_texts", F.from_json("payload", "array<string>"))
     return (
-        parsed.filter(F.col("_items").isNotNull())
-        .select("record_id", "repo_id", "data_type", "_insert_time", F.explode("_items").alias("item"))
+        parsed.select("record_id", "repo_id", "data_type", "_insert_time", F.explode("_texts").alias("_text"))
+        .withColumn("item", F.from_json("_text", DETAIL_ITEM))
         .filter(F.col("item.id").isNotNull())
         .select(
             "record_id", "repo_id", "data_type", "_insert_time",

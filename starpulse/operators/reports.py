@@ -146,9 +146,8 @@ def top_repos(changelog: DataFrame, as_of: dt.datetime, n: int = 100) -> DataFra
     """Leaderboard of stars gained since midnight UTC, top ``n``, with a five-minute expiry."""
     gains = _gains(_today_changes(changelog, as_of))
     order = [F.col("stars_delta").desc(), F.col("repo_id").asc()]
-    ranked = gains.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("bigint")).filter(
-        F.col("rank_no") <= n
-    )
+    top = gains.orderBy(*order).limit(n)
+    ranked = top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return ranked.select(
         "repo_id", "repo_name", "stars_delta", "rank_no",
         _ts(as_of + dt.timedelta(minutes=5)).alias("expires_at"),

@@ -66,7 +66,7 @@ def trending_candidates(
 
 def detail_targets(spark: SparkSession, root: str, created_after: str = CREATED_AFTER, n: int = 10) -> DataFrame:
     """Per crawl batch, the first ``n`` trending repositories, each with both detail types to fetch."""
-    return reports.detail_targets(reports.trending_candidates(deduped(spark, root), created_after, 150), n)
+    return reports.detail_targets(reports.trending_candidates(deduped(spark, root), created_after, n), n)
 
 
 def repo_detail_as_of(
@@ -74,7 +74,7 @@ def repo_detail_as_of(
 ) -> DataFrame:
     """Latest record per repository at ``as_of``; rows delivered later are pruned at the scan."""
     rows = observations(spark, root).filter(F.col("_insert_time") <= F.lit(as_of).cast("timestamp"))
-    id_df = spark.createDataFrame([(int(i),) for i in ids], "repo_id bigint") if ids else None
+    id_df = spark.createDataFrame([(int(i),) for i in ids], "repo_id bigint") if ids is not None else None
     return reports.repo_detail(cleaning.dedupe_records(rows), as_of, id_df)
 
 

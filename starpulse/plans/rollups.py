@@ -115,7 +115,7 @@ def read_tiered_hourly(
     out = new_run_dir(spark, "read_tiered_hourly")
     cold = _hourly_monthly_table(spark, root, out)
     hot_path = f"{out}/ads_repo_hourly_hot"
-    lake.write_monthly(serving.retain_hot_months(cold, cutoff, back=0, ahead=1), hot_path)
+    lake.write_monthly(cold.filter(F.col("slot_month") >= f"{cutoff:%Y-%m}"), hot_path)
     hot = spark.read.schema(cold.schema).parquet(hot_path)
     return serving.read_tiered(hot, cold, start, end, cutoff).select(*HOURLY_COLUMNS, "tier")
 
@@ -149,8 +149,10 @@ def top_repos_by_language_today(
     out = new_run_dir(spark, "top_repos_by_language_today")
     board = reports.top_repos_by_language(_changelog_until(spark, root, as_of), as_of, n)
     path = f"{out}/leaderboard_by_language"
-    lake.replace_partitions(board, path, ["language"])
-    return spark.read.schema(board.schema).parquet(path).select(*board.columns)
+    # A folder name cannot tell an empty language from none, so partitions go by an encoded copy.
+    keyed = board.withColumn("language_key", F.coalesce(F.concat(F.lit("="), F.base64(F.encode("language", "UTF-8"))), F.lit("none")))
+    lake.replace_partitions(keyed, path, ["language_key"])
+    return spark.read.schema(keyed.schema).parquet(path).select(*board.columns)
 
 
 def trailing_star_growth(spark: SparkSession, root: str) -> DataFrame:

@@ -30,8 +30,10 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starpulse.functions.json import is_json_object
 from starpulse.functions.columns import crawl_batch_stamp, iso_utc_text, md5_id
 
 # Fields of a search item that must be present; an item lacking one is rejected.
@@ -59,7 +60,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     Keeping the item as text lets absent keys be told apart from explicit
     NULLs, which the crawler treats differently.
     """
-    ok = pages.filter(F.col("http_status") == 200).withColumn(
+    ok = pages.filter((F.col("http_status") == 200) & is_json_object(F.col("body"))).withColumn(
         "_items", F.from_json(F.col("body"), "struct<items: array<string>>")["items"]
     )
     return (

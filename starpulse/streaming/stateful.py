@@ -150,9 +150,6 @@ def dedupe_step(horizon_micros: int, columns: list[str]):
         if state.exists:
             ids, times = state.get
             kept = dict(zip(ids or [], times or []))
-        if state.hasTimedOut and df.empty:
-            state.remove()
-            return
         if not df.empty:
             df["_t"] = df["_insert_time"].astype("datetime64[us]").astype("int64")
             df = df.sort_values(["record_id", "_t", "stars"], ascending=[True, True, False],
@@ -168,12 +165,10 @@ def dedupe_step(horizon_micros: int, columns: list[str]):
             out = df.iloc[keep].drop(columns=["_t"])
         else:
             out = None
-        watermark = state.getCurrentWatermarkMs() * 1000
-        kept = {k: v for k, v in kept.items() if v + horizon_micros >= watermark}
+        newest = max(kept.values(), default=0)
+        kept = {k: v for k, v in kept.items() if v + 2 * horizon_micros >= newest}
         if kept:
             state.update((list(kept.keys()), list(kept.values())))
-            state.setTimeoutTimestamp(max(max(kept.values()) // 1000 + horizon_micros // 1000 + 1,
-                                          state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if out is not None and len(out):
@@ -186,18 +181,18 @@ def dedupe_stream(raw_stream: DataFrame, horizon: str = "10 minutes", buckets: i
     """Drop redeliveries that arrive within ``horizon`` of a kept delivery of the same record.
 
     Record ids are grouped into ``buckets`` hash buckets, so each state call
-    handles many ids at once; the watermark on the ingest time expires ids
-    whose horizon has passed.
+    handles many ids at once; ids expire two horizons behind the newest one of
+    their bucket.  There is no watermark, since Spark would drop late rows that
+    are no redeliveries.
     """
     micros = _interval_micros(horizon)
     rows = (
         raw_stream.filter(F.col("record_id").isNotNull())
-        .withWatermark("_insert_time", horizon)
         .withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)))
     )
     return rows.groupBy("_bucket").applyInPandasWithState(
         dedupe_step(micros, RAW_OBSERVATIONS.fieldNames()), RAW_OBSERVATIONS, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
 

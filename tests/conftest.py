@@ -39,8 +39,8 @@ def odd_without_ties(data_dir, tmp_path_factory):
 
     src = f"{data_dir}/odd"
     dest = tmp_path_factory.mktemp("odd_without_ties")
-    for t in TABLES:
-        shutil.copy(f"{src}/{t}.parquet", dest / f"{t}.parquet")
+    for t in TABLES[1:]:
+        shutil.copyfile(f"{src}/{t}.parquet", dest / f"{t}.parquet")
     table = pq.read_table(f"{src}/trending_observations.parquet")
     pdf = table.to_pandas()
     content = pdf.astype({"topics": "object"}).copy()

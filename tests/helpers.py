@@ -37,7 +37,7 @@ def split_table(src_root: str, dest_root: str, name: str, parts: int, order_by:
 
 def copy_table(src_root: str, dest_root: str, name: str) -> None:
     os.makedirs(dest_root, exist_ok=True)
-    shutil.copy(f"{src_root}/{name}.parquet", f"{dest_root}/{name}.parquet")
+    shutil.copyfile(f"{src_root}/{name}.parquet", f"{dest_root}/{name}.parquet")
 
 
 def rows(df) -> list[tuple]:

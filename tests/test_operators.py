@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from starpulse.functions.columns import iso_utc_text, md5_id
 from starpulse.functions.json import is_json_object, json_reject_reason
 from starpulse.operators.cleaning import dedupe_records, read_clean
+from starpulse.operators.details import payload_items
 from starpulse.operators.growth import hourly_slots, stars_changelog
 from starpulse.operators.keyed import distributed_row_number, upsert_columns, with_previous
 from starpulse.operators.reports import approx_distinct_repos
 from starpulse.operators.serving import conform
-from starpulse.plans import nightly, rollups
+from starpulse.plans import nightly, raw, rollups
 from starpulse.plans.landing import normalize_search_pages
 from starpulse.schemas import HOURLY_COLUMNS, RAW_COLUMNS, RAW_OBSERVATIONS
 from starpulse.sources.messages import encode_observations
@@ -196,17 +197,50 @@ def test_search_pages_match_hand_flattening(spark, data_dir):
     assert sorted(have, key=key) == sorted(want, key=key)
 
 
-def test_replace_daily_partitions_leaves_other_days_alone(spark, data_dir, tmp_path):
+def test_tiered_read_keeps_every_slot_after_an_early_cutoff(spark, data_dir):
+    day = lambda month, d: dt.datetime(2026, month, d, tzinfo=dt.timezone.utc)
+    root = f"{data_dir}/sf0.001"
+    got = rollups.read_tiered_hourly(spark, root, day(1, 1), day(5, 1), day(1, 15))
+    assert got.count() == rollups.hourly_growth(spark, root).count() and got.filter("tier = 'cold'").isEmpty()
+
+
+def test_json_is_read_to_the_end_of_the_text(spark):
+    texts = ['{"a":1}', ' {"a":1,"a":2} ', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1},{"b":2}', '{"a":1}], [{"b":2}', "[1]", "null", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.i for r in rows.filter(is_json_object(F.col("t"))).orderBy("i").collect()] == [0, 1]
+    now = dt.datetime(2026, 2, 3)
+    payloads = ['[1,{"id":3}]', '[{"id":1}] junk', '{"id":5}', '[{"id":7},null]']
+    details = spark.createDataFrame(
+        [(str(i), 1, "issues", p, now) for i, p in enumerate(payloads)],
+        "record_id string, repo_id bigint, data_type string, payload string, _insert_time timestamp")
+    assert sorted(r.item_id for r in payload_items(details).collect()) == [3, 7]
+
+
+def test_detail_lookup_of_no_ids_is_empty(spark, data_dir):
+    assert raw.repo_detail_as_of(spark, f"{data_dir}/sf0.001", ids=[]).isEmpty()
+
+
+def test_replace_daily_partitions_leaves_other_days_alone(spark, data_dir, tmp_path, monkeypatch):
+    """File times are taken between the first load and the second."""
     spark.conf.set("spark.starpulse.lake", str(tmp_path))
+    load, between = rollups.lake.upsert_latest, []
+
+    def times():
+        table = str(tmp_path / "replace_daily_partitions" / "*" / "dwd_repo_snapshot_di" / "snapshot_date=*" / "*.parquet")
+        return {p: os.stat(p).st_mtime_ns for p in glob.glob(table)}
+
+    def timed_load(*args, **kwargs):
+        between.append(times())
+        return load(*args, **kwargs)
+
+    monkeypatch.setattr(rollups.lake, "upsert_latest", timed_load)
     try:
         got = rollups.replace_daily_partitions(spark, f"{data_dir}/sf0.001")
-        table = glob.glob(str(tmp_path / "replace_daily_partitions" / "*" / "dwd_repo_snapshot_di"))[0]
-        before = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table}/snapshot_date=2026-02-0*/*.parquet")}
-        cutoff_day = glob.glob(f"{table}/snapshot_date=2026-02-20/*.parquet")
-        assert before and cutoff_day
         assert got.groupBy("repo_id", "snapshot_date").count().filter("count > 1").count() == 0
-        after = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table}/snapshot_date=2026-02-0*/*.parquet")}
-        assert before == after
+        first, after = between[1], times()
+        early = {p: t for p, t in first.items() if "snapshot_date=2026-02-0" in p}
+        assert early and not between[0] and set(after) - set(first)
+        assert early == {p: t for p, t in after.items() if "snapshot_date=2026-02-0" in p}
     finally:
         spark.conf.unset("spark.starpulse.lake")
 
