@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +31,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
                 yield part, [t or "" for t in part.column(column).to_pylist()]
                 start, held = i, 0
             held += size
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, since Python workers live on idly after their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
 
 
 def renamed(df: DataFrame, **columns: str) -> DataFrame:
