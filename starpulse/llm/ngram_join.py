@@ -4,14 +4,15 @@ Two documents link when ``denominator * |A and B| >= numerator * |A or B|`` for
 their sets of word shingles.
 
 1.  Documents with equal sets form one class, found by a hash of the set.
-2.  Sets are banded by size so that linked sets lie in the same or in adjacent
-    bands.  A band bounds how many shingles linked sets can differ in.  The
-    hash space is cut into more segments than that, so linked sets agree on at
-    least one whole segment, and no link is lost.  Sets that agree on a segment
-    belong to one family.
-3.  A family is compared in tiles of bounded size: sets in order of size, with
-    hashed bitmaps whose bit counts bound the overlap from above, then exact
-    intersection of sorted arrays.  Pairs that are connected already are
+2.  MinHash keys bring linked sets together.  A key needs ``ROWS`` equal minima, so
+    sets that merely share a passage hardly ever meet, however many documents
+    quote it.  There are so many keys that two sets at the very threshold miss
+    each other about once in a million pairs.  Sets with a common key belong to
+    one family.
+3.  A family is compared in tiles of bounded size.  A large one is banded by set
+    size, so that linked sets lie in the same or in adjacent bands.  Within a
+    tile, hashed bitmaps' bit counts bound the overlap from above, then sorted
+    arrays are intersected exactly.  Pairs that are connected already are
     skipped, so a family of near copies costs little more than one pass.
 """
 
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starpulse.llm.batches import renamed, sifted, text_slices
@@ -32,61 +33,41 @@ from starpulse.llm.hashing import mixed, shingle_sets
 from starpulse.session import materialize
 
 BITS = 1024
+ROWS = 10
+MINIMA = 512
+EXPECTED_KEYS = 16
 TILE_WORDS = 1_500_000
 
 
 @functools.cache
-def bands(numerator: int, denominator: int, largest: int = 1 << 31) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """First set size of each band, and each band's segments and how many of them may be empty.
+def _key_plan(numerator: int, denominator: int) -> tuple[np.ndarray, np.ndarray]:
+    """The odd factors of all minimum hashes, and which ``ROWS`` minima each key combines."""
+    draw = np.random.default_rng(5)
+    keys = math.ceil(EXPECTED_KEYS * (denominator / numerator) ** ROWS)
+    factors = draw.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return factors, np.array([draw.choice(MINIMA, ROWS, replace=False) for _ in range(keys)])
 
-    A linked pair whose smaller set is in a band has its larger one there or in
-    the next band, and differs in fewer shingles than the band has segments
-    beyond the spare ones.
-    """
-    firsts, shapes = [1], []
-    while firsts[-1] < largest:
-        first = firsts[-1]
-        firsts.append(first * denominator // numerator + 1)
-        small = firsts[-1] - 1
-        both = small + small * denominator // numerator
-        apart = both * (denominator - numerator) // (denominator + numerator)
-        empty = (apart + 1) * math.exp(-first / (apart + 1))
-        spare = math.ceil(empty + 3 * math.sqrt(empty)) if apart else 0
-        shapes.append((apart + 1 + spare, spare))
-    return np.array(firsts), shapes
-
-
-@functools.lru_cache(maxsize=4096)
-def _cuts(segments: int) -> np.ndarray:
-    return np.array([-(-(k << 64) // segments) for k in range(1, segments)], np.uint64)
-
-
-def segment_keys(shingles: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
-    """Keys of which linked, unequal sets share at least one.
-
-    ``shingles`` is sorted.  Each key hashes a band, a segment and the shingles
-    in it.  Empty segments count only for a set with more of them than its
-    band has spare.
+
+def family_keys(shingles: np.ndarray, numerator: int, denominator: int) -> np.ndarray:
+    """MinHash keys, of which linked sets share ``EXPECTED_KEYS`` or more on average.
+
+    A set too small to link with any other one has none.
     """
-    firsts, shapes = bands(numerator, denominator)
-    own = int(np.searchsorted(firsts, len(shingles), side="right")) - 1
-    sums = np.append(np.uint64(0), np.cumsum(mixed(shingles + np.uint64(1)), dtype=np.uint64))
-    keys = []
-    for band in range(max(0, own - 1), own + 1):
-        segments, spare = shapes[band]
-        if segments == 1:
-            continue
-        edges = np.concatenate(([0], np.searchsorted(shingles, _cuts(segments)), [len(shingles)]))
-        held = sums[edges[1:]] - sums[edges[:-1]]
-        place = np.arange(segments, dtype=np.uint64) + np.uint64(band << 40)
-        full = edges[1:] > edges[:-1]
-        made = mixed(held + mixed(place))
-        keys.append(made if segments - full.sum() > spare else made[full])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    if denominator * len(shingles) < numerator * (len(shingles) + 1):
+        return np.zeros(0, np.uint64)
+    factors, picks = _key_plan(numerator, denominator)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(MINIMA, (1 << 32) - 1, np.uint32)
+    for i in range(0, len(short), 512):
+        np.minimum(least, np.multiply.outer(short[i:i + 512], factors).min(axis=0), out=least)
+    sums = np.arange(len(picks), dtype=np.uint64)
+    for column in picks.T:
+        sums = mixed(sums + least[column])
+    return sums
 
 
 def sketch(df: DataFrame, size: int, numerator: int, denominator: int) -> DataFrame:
-    """``key``, ``n_shingles``, ``set_id`` (a hash of the set, null if empty) and the set's segment ``keys``.
+    """``key``, ``n_shingles``, ``set_id`` (a hash of the set, null if empty) and the set's family ``keys``.
 
     Keys are listed once for each set that a task meets, so many equal
     documents do not repeat them.
@@ -99,7 +80,7 @@ def sketch(df: DataFrame, size: int, numerator: int, denominator: int) -> DataFr
             for s in sets:
                 one = int(mixed(np.sum(mixed(s), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None
                 ids.append(one)
-                keys.append(None if one is None or one in seen else segment_keys(s, numerator, denominator).view(np.int64))
+                keys.append(None if one is None or one in seen else family_keys(s, numerator, denominator).view(np.int64))
                 seen.add(one)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("key"), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64()),
@@ -109,18 +90,18 @@ def sketch(df: DataFrame, size: int, numerator: int, denominator: int) -> DataFr
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by segment key: link each set to the first one that has the key."""
+    """Rows come sorted by family key: link each set to the first one that has the key."""
     last, head = None, None
     for batch in batches:
-        segment, member = (batch.column(c).to_numpy() for c in ("segment", "set_id"))
-        if not len(segment):
+        shared, member = (batch.column(c).to_numpy() for c in ("family_key", "set_id"))
+        if not len(shared):
             continue
-        first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+        first = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))
         heads = member[first]
-        if segment[0] == last:
+        if shared[0] == last:
             heads[0] = head
-        last, head = segment[-1], heads[-1]
-        joined = np.repeat(heads, np.diff(np.append(first, len(segment))))
+        last, head = shared[-1], heads[-1]
+        joined = np.repeat(heads, np.diff(np.append(first, len(shared))))
         pairs = np.unique(np.stack([joined, member])[:, joined != member], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -180,6 +161,43 @@ def _links(size: int, numerator: int, denominator: int):
     return compare
 
 
+def _tiles(members: DataFrame, numerator: int, denominator: int) -> DataFrame:
+    """Every set of ``members`` with each ``tile`` of its family in which it has to be compared.
+
+    A family above ``TILE_WORDS`` is cut into cells by size band and hash; a
+    tile is a pair of cells of one band or of adjacent ones.
+    """
+    width = math.log(denominator / numerator) * (1 + 1e-9)  # linked sets are at most one band apart, rounding included
+    family = Window.partitionBy("family")
+    near = family.orderBy("band")
+    cells = members.withColumn("band", F.floor(F.log("n") / width)).groupBy("family", "band").agg(
+        F.sum("n").alias("words")).withColumn("whole", F.sum("words").over(family) <= TILE_WORDS)
+
+    def beside(step: int):
+        other = F.lag if step < 0 else F.lead
+        adjacent = other("band").over(near) == F.col("band") + step
+        return F.when(adjacent & ~F.col("whole"), other("blocks").over(near)).otherwise(0)
+
+    cells = cells.withColumn("blocks", F.when(F.col("whole"), 1).otherwise(F.ceil(F.col("words") / TILE_WORDS)).cast("int"))
+    cells = cells.select("family", "band", "whole", "blocks", beside(-1).alias("below"), beside(1).alias("above"))
+
+    def cell(band, block):
+        return band * (1 << 20) + block
+
+    def all_cells(band, blocks):
+        return F.when(blocks > 0, F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: cell(band, b))).otherwise(
+            F.array().cast("array<bigint>"))
+
+    band = F.col("band")
+    own = F.when(F.col("whole"), 0).otherwise(cell(band, F.pmod(F.hash("set_id"), "blocks")))
+    others = F.array_remove(F.concat(
+        all_cells(band - 1, F.col("below")), all_cells(band, F.col("blocks")), all_cells(band + 1, F.col("above"))), F.col("own"))
+    meets = F.when(F.col("whole") | (F.size(others) == 0), F.array("own")).otherwise(others)
+    return members.withColumn("band", F.floor(F.log("n") / width)).join(cells, ["family", "band"]).withColumn(
+        "own", own.cast("long")).select("family", "set_id", "least_id", "own", F.explode(meets).alias("other")).select(
+        "family", "set_id", "least_id", (F.least("own", "other") * (1 << 31) + F.greatest("own", "other")).alias("tile"))
+
+
 def ngram_groups(
     df: DataFrame, size: int = 5, numerator: int = 80, denominator: int = 100, key: str = "doc_id", text: str = "text",
 ) -> DataFrame:
@@ -195,21 +213,16 @@ def ngram_groups(
     sets = materialize(sketch(docs, size, numerator, denominator), "shingle_sets")
     classes = sets.filter("set_id is not null").groupBy("set_id").agg(
         F.min("key").alias("least_id"), F.max("n_shingles").alias("n"))
-    postings = sets.select(F.explode("keys").alias("segment"), "set_id")
-    dealt = postings.repartition("segment").sortWithinPartitions("segment", "set_id")
+    postings = sets.select(F.explode("keys").alias("family_key"), "set_id")
+    dealt = postings.repartition("family_key").sortWithinPartitions("family_key", "set_id")
     families = connected_components(dealt.mapInArrow(_stars, "a long, b long"))
 
     members = materialize(
         families.join(classes, families.node == classes.set_id).select("set_id", "least_id", "n", F.col("component").alias("family")),
         "families")
-    tiles = members.groupBy("family").agg(F.ceil(F.sum("n") / TILE_WORDS).cast("int").alias("blocks"))
-    block = F.pmod(F.hash("set_id"), "blocks")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: (b != block) | (F.col("blocks") == 1))
-    placed = members.join(tiles, "family").select(
-        "family", "set_id", "least_id", block.alias("block"), F.explode(others).alias("other"))
-    tile = F.least("block", "other") * F.lit(1 << 20) + F.greatest("block", "other")
+    placed = _tiles(members, numerator, denominator)
     needed, _ = sifted(docs, "key", members.select("least_id"))
-    texts = needed.join(placed.withColumn("tile", tile.cast("long")), needed.key == placed.least_id)
+    texts = needed.join(placed, needed.key == placed.least_id)
     sides = texts.select("family", "tile", "set_id", "text").repartition("family", "tile").sortWithinPartitions("family", "tile")
     linked = connected_components(sides.mapInArrow(_links(size, numerator, denominator), "a long, b long"))
 
