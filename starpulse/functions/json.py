@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def is_json_object(text: Column) -> Column:
@@ -39,3 +40,23 @@ def json_reject_reason(text: Column) -> Column:
         .when(trimmed.startswith("{"), F.lit("broken or truncated object"))
         .otherwise(F.lit("not a json object"))
     )
+
+
+def typed_members(text: Column, fields: T.StructType) -> Column:
+    """The object's members that ``fields`` names, as a struct; a member of another JSON type is NULL.
+
+    Spark's parser turns numbers and objects into text where text is declared.
+    So text members are read as VARIANT, which keeps their type.  A VARIANT
+    field stays one.
+    """
+    read = T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in fields])
+    body = F.from_json(text, read)
+
+    def member(field: T.StructField) -> Column:
+        value = body[field.name]
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return value.alias(field.name)
+
+    return F.struct(*[member(f) for f in fields])

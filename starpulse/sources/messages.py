@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starpulse.functions.json import is_json_object, json_reject_reason
+from starpulse.functions.json import is_json_object, json_reject_reason, typed_members
 from starpulse.operators.cleaning import clean_raw
 from starpulse.schemas import DETAIL_BODY, OBSERVATION_BODY, RAW_COLUMNS
 
@@ -36,25 +37,22 @@ def decode_observations(messages: DataFrame, topic: str = TRENDING_TOPIC) -> Dat
     ignored.  Producer retries stay separate rows.
     """
     valid = messages.filter((F.col("topic") == topic) & is_json_object(F.col("value")))
-    body = valid.select(F.from_json("value", OBSERVATION_BODY).alias("b"), F.col("msg_time").alias("_insert_time"))
+    body = valid.select(typed_members(F.col("value"), OBSERVATION_BODY).alias("b"), F.col("msg_time").alias("_insert_time"))
     return clean_raw(body.select("b.*", "_insert_time"))
 
 
 def decode_details(messages: DataFrame, topic: str = DETAIL_TOPIC) -> DataFrame:
     """Detail messages decoded into detail-log rows with the payload kept as JSON text.
 
-    The payload member is re-serialised from a VARIANT, so arrays, nested
-    objects, nulls and non-ASCII text keep their JSON value; an absent payload
-    is NULL.
+    The payload member alone is re-serialised from a VARIANT, so arrays, nested
+    objects, nulls and non-ASCII text keep their JSON value, whatever the rest
+    of the body holds; an absent payload is NULL.
     """
     valid = messages.filter((F.col("topic") == topic) & is_json_object(F.col("value")))
-    body = valid.select(
-        F.from_json("value", DETAIL_BODY).alias("b"),
-        F.to_json(F.try_variant_get(F.try_parse_json("value"), "$.payload", "variant")).alias("payload"),
-        F.col("msg_time").alias("_insert_time"),
-    )
+    fields = T.StructType([*DETAIL_BODY.fields, T.StructField("payload", T.VariantType())])
+    body = valid.select(typed_members(F.col("value"), fields).alias("b"), F.col("msg_time").alias("_insert_time"))
     return body.select(
-        "b.record_id", "b.repo_id", "b.data_type", "payload", "b.crawl_batch", "b.event_time", "_insert_time",
+        "b.record_id", "b.repo_id", "b.data_type", F.to_json("b.payload").alias("payload"), "b.crawl_batch", "b.event_time", "_insert_time",
         F.date_format("_insert_time", "yyyy-MM-dd").alias("ingest_date"),
     )
 

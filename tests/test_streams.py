@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starpulse.operators.cleaning import dedupe_records, read_clean
 from starpulse.operators.growth import hourly_growth, stars_changelog
 from starpulse.operators.snapshot import daily_snapshot
+from starpulse.sources.messages import decode_details
 from starpulse.plans import streams
 from starpulse.schemas import RAW_COLUMNS
 from tests.helpers import assert_same_rows, copy_table, split_table
@@ -129,10 +130,6 @@ def decode_by_hand(value):
             ok = isinstance(v, int) and not isinstance(v, bool)
         elif kind is list:
             ok = isinstance(v, list) and all(isinstance(x, str) or x is None for x in v)
-        elif kind is str:
-            ok = v is not None and not isinstance(v, (dict, list))
-            if ok and not isinstance(v, str):
-                v = json.dumps(v)
         else:
             ok = isinstance(v, kind)
         row[name] = v if ok else None
@@ -163,3 +160,16 @@ def test_ingest_trending_matches_hand_decoding(spark, data_dir, tmp_path):
     assert bad == len(msgs) - len(expected)
     assert got.filter(F.col("raw_json").isNotNull()).count() == 0
     assert not math.isnan(got.count())
+
+
+def test_message_members_of_another_type_are_null(spark):
+    values = [  # made-up bodies with mistyped, repeated and nested members
+        '{"record_id": 12, "repo_id": 1, "data_type": "issues", "payload": [{"id": 1, "title": "é"}]}',
+        '{"record_id": {"a": 1}, "repo_id": 2, "data_type": "x", "data_type": "pulls", "payload": []}',
+        '{"record_id": "r3", "repo_id": "3", "crawl_batch": true}',
+    ]
+    messages = spark.createDataFrame([("repo_detail_obs", v) for v in values], "topic string, value string").withColumn(
+        "msg_time", F.lit("2026-02-02").cast("timestamp"))
+    got = decode_details(messages).select("record_id", "repo_id", "data_type", "payload", "crawl_batch").collect()
+    assert [tuple(r) for r in got] == [
+        (None, 1, "issues", '[{"id":1,"title":"é"}]', None), (None, 2, "pulls", "[]", None), ("r3", None, None, None, None)]
