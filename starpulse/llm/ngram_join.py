@@ -7,7 +7,8 @@ their sets of word shingles.
 2.  MinHash keys bring linked sets together.  A key needs ``ROWS`` equal minima, so
     sets that merely share a passage hardly ever meet, however many documents
     quote it.  There are so many keys that two sets at the very threshold miss
-    each other about once in a million pairs.  Sets with a common key belong to
+    each other in fewer than five of a million pairs, more alike ones far less
+    often; such a link is lost unless others join the two.  Sets with a common key belong to
     one family.
 3.  A family is compared in tiles of bounded size.  A large one is banded by set
     size, so that linked sets lie in the same or in adjacent bands.  Within a
