@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import uuid
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpulse.operators.growth import stars_changelog as batch_changelog
-from starpulse.operators.cleaning import dedupe_records, read_clean
+from starpulse.functions.columns import utc_date_text
+from starpulse.operators import growth
 from starpulse.plans.common import RAW_LOG
 from starpulse.schemas import (
+    CHANGELOG_COLUMNS,
     DETAIL_LOG_SCHEMA,
     HOURLY_COLUMNS,
     MESSAGES,
@@ -30,11 +30,21 @@ from starpulse.schemas import (
 )
 from starpulse.session import new_run_dir, remove_scratch, use_utc
 from starpulse.sources import lake
-from starpulse.sources.tables import read_folder_stream, read_table_stream
+from starpulse.sources.tables import read_table_stream
 from starpulse.streaming import growth as sgrowth
 from starpulse.streaming import ingest, upserts
 from starpulse.streaming.runner import run_to_end, start
-from starpulse.streaming.stateful import CHANGELOG_SCHEMA, dedupe_stream, stars_changelog_stream
+from starpulse.streaming.stateful import dedupe_stream
+
+CHANGELOG = (
+    "repo_id long, repo_name string, language string, stars_before long, stars_after long, stars_delta long, "
+    "event_time timestamp, snapshot_date string"
+)
+HOURLY_GROWTH = (
+    "repo_id long, repo_name string, language string, hour_slot string, current_stars long, stars_increment long, "
+    "forks_increment long, rank_by_stars long, rank_by_language long, update_time timestamp, slot_date string"
+)
+MOVERS = "window_start timestamp, window_end timestamp, repo_id long, stars_gain long, rank_no long, window_date string"
 
 
 def _raw_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -100,11 +110,11 @@ def snapshot_daily_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         upserts.reject_keyless(batch, f"{out}/dwd_repo_snapshot_di_rejects", batch_id)
-        upserts.upsert_snapshot(spark, batch, path)
+        upserts.upsert_snapshot(batch, path)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "snapshot", processing_time)
-    return spark.read.schema(upserts.snapshot_schema()).parquet(path).select(*SNAPSHOT_COLUMNS)
+    return upserts.current_snapshot(spark, path).select(*SNAPSHOT_COLUMNS)
 
 
 def daily_agg_upsert(
@@ -121,12 +131,12 @@ def daily_agg_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         upserts.reject_keyless(batch, f"{out}/dwd_repo_snapshot_di_rejects", batch_id)
-        dates = upserts.upsert_snapshot(spark, batch, snap)
-        upserts.refresh_daily_agg(spark, snap, agg, dates)
+        upserts.upsert_snapshot(batch, snap)
+        upserts.refresh_daily_agg(spark, batch, snap, agg)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "daily_agg", processing_time)
-    return spark.read.schema(upserts.daily_agg_schema()).parquet(agg).select(*upserts.daily_agg_schema().fieldNames())
+    return lake.read_or_empty(spark, agg, upserts.daily_agg_schema()).select(*upserts.daily_agg_schema().fieldNames())
 
 
 def hourly_serving_upsert(
@@ -142,11 +152,11 @@ def hourly_serving_upsert(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        upserts.upsert_hourly_serving(spark, batch, path)
+        upserts.upsert_hourly_serving(batch, path)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "hourly", processing_time)
-    return spark.read.schema(upserts.hourly_schema()).parquet(path).select(*HOURLY_COLUMNS)
+    return upserts.current_hourly_serving(spark, path).select(*HOURLY_COLUMNS)
 
 
 def stream_lake_and_serving(
@@ -166,16 +176,16 @@ def stream_lake_and_serving(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         upserts.reject_keyless(batch, f"{out}/dwd_repo_snapshot_di_rejects", batch_id)
-        dates = upserts.upsert_snapshot(spark, batch, snap)
-        upserts.refresh_daily_agg(spark, snap, agg, dates)
-        upserts.upsert_hourly_serving(spark, batch, hourly)
+        upserts.upsert_snapshot(batch, snap)
+        upserts.refresh_daily_agg(spark, batch, snap, agg)
+        upserts.upsert_hourly_serving(batch, hourly)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "lake_and_serving", processing_time)
     tables = [
-        ("dwd_repo_snapshot_di", spark.read.schema(upserts.snapshot_schema()).parquet(snap), "snapshot_date"),
-        ("dws_repo_daily_agg", spark.read.schema(upserts.daily_agg_schema()).parquet(agg), "stat_date"),
-        ("dws_repo_hourly_agg", spark.read.schema(upserts.hourly_schema()).parquet(hourly), "slot_date"),
+        ("dwd_repo_snapshot_di", upserts.current_snapshot(spark, snap), "snapshot_date"),
+        ("dws_repo_daily_agg", lake.read_or_empty(spark, agg, upserts.daily_agg_schema()), "stat_date"),
+        ("dws_repo_hourly_agg", upserts.current_hourly_serving(spark, hourly), "slot_date"),
     ]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(part).alias("partitions")).select(
@@ -195,20 +205,21 @@ def stream_hourly_growth(
 ) -> DataFrame:
     """Hourly growth kept current from the raw log stream, repairing slots that late rows touch."""
     out = out or new_run_dir(spark, "stream_hourly_growth")
-    store, hourly = f"{out}/dwd_observations_dedup", f"{out}/dws_repo_hourly_growth"
+    log, last, hourly = f"{out}/dwd_observations", f"{out}/dwd_repo_last_of_day", f"{out}/dws_repo_hourly_growth"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        changed = sgrowth.merge_into_store(spark, batch, store)
-        if changed is not None:
-            scratch = f"{out}/_scratch/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-            stored = lake.read_lake(spark, store)
-            lake.replace_partitions(sgrowth.hourly_since(stored, changed.date(), scratch), hourly, ["slot_date"])
-            remove_scratch(spark, scratch)
-        batch.unpersist()
+        day = sgrowth.add_to_log(spark, batch, log)
+        if day is None:
+            return
+        scratch = f"{out}/_scratch/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        slots = growth.hourly_slots(sgrowth.rows_since(spark, log, last, day)).filter(F.col("hour_slot") >= day)
+        ranked = growth.rank_in_slots(slots, scratch=scratch).withColumn("slot_date", F.substring("hour_slot", 1, 10))
+        sgrowth.replace_since(spark, ranked, hourly, "slot_date", day)
+        remove_scratch(spark, scratch)
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "hourly_growth", processing_time)
-    return spark.read.parquet(hourly).select(*HOURLY_COLUMNS)
+    rows = lake.read_or_empty(spark, hourly, HOURLY_GROWTH)
+    return rows.filter(F.col("repo_id").isNotNull()).select(*HOURLY_COLUMNS)
 
 
 def stream_stars_changelog(
@@ -218,14 +229,18 @@ def stream_stars_changelog(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
-    """Star changelog computed incrementally, with per-repository state across restarts."""
+    """Star changelog kept current from the raw log stream; late rows correct the changes around them."""
     out = out or new_run_dir(spark, "stream_stars_changelog")
-    path = f"{out}/dwd_repo_stars_changelog_di"
-    changes = stars_changelog_stream(_raw_stream(spark, root, max_files_per_trigger))
-    q = start(changes.writeStream.format("parquet").option("path", path).partitionBy("snapshot_date"),
-              f"{out}/_checkpoints/changelog", processing_time)
-    run_to_end(q)
-    return spark.read.schema(CHANGELOG_SCHEMA).parquet(path).select(*CHANGELOG_SCHEMA.fieldNames())
+    log, last, changelog = f"{out}/dwd_observations", f"{out}/dwd_repo_last_of_day", f"{out}/dwd_repo_stars_changelog_di"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        day = sgrowth.add_to_log(spark, batch, log)
+        if day is not None:
+            changes = growth.stars_changelog(sgrowth.rows_since(spark, log, last, day))
+            sgrowth.replace_since(spark, changes.filter(F.col("snapshot_date") >= day), changelog, "snapshot_date", day)
+
+    _foreach(spark, root, out, max_files_per_trigger, handle, "changelog", processing_time)
+    return lake.read_or_empty(spark, changelog, CHANGELOG).filter(F.col("repo_id").isNotNull()).select(*CHANGELOG_COLUMNS)
 
 
 def stream_dedupe_records(
@@ -253,36 +268,36 @@ def five_minute_movers(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
-    """Top star gainers per five-minute window, streamed from the changelog table.
+    """Top star gainers per five-minute window, kept current from the raw log stream.
 
-    The changelog is written as an append-only table and read as a stream
-    with a 10-second watermark; each window is aggregated once it closes and
-    ranked in ``foreachBatch``.  When the input is drained, windows the
-    watermark has not yet closed are flushed from the table in one batch
-    step, so the result covers every window.
+    A window is written once the newest observation is 10 seconds past its
+    end, and those still open when the input is drained are written then.  A
+    late row is never dropped: it corrects the windows that it changes.
     """
-    use_utc(spark)
     out = out or new_run_dir(spark, "five_minute_movers")
-    changelog_path, movers = f"{out}/dwd_repo_stars_changelog_di", f"{out}/ads_five_minute_movers"
-    if lake.read_lake(spark, changelog_path) is None:
-        observations = read_clean(spark.read.parquet(f"{root.rstrip('/')}/{RAW_LOG}.parquet"))
-        batch_changelog(dedupe_records(observations)).write.mode("errorifexists").parquet(changelog_path)
-    changes = read_folder_stream(spark, changelog_path, CHANGELOG_SCHEMA, max_files_per_trigger)
-    windows = sgrowth.five_minute_windows(changes.withWatermark("event_time", "10 seconds"))
+    log, last, movers = f"{out}/dwd_observations", f"{out}/dwd_repo_last_of_day", f"{out}/ads_five_minute_movers"
+
+    def refresh(day: str | None, delay: str | None) -> None:
+        """Rank the windows from ``day`` on, or from the last date written if that is earlier."""
+        written = lake.read_or_empty(spark, movers, MOVERS).agg(F.max("window_date")).first()[0]
+        day = min(day or written or "", written or "")
+        changes = growth.stars_changelog(sgrowth.rows_since(spark, log, last, day)).filter(F.col("snapshot_date") >= day)
+        windows = sgrowth.five_minute_windows(changes)
+        if delay:
+            newest = lake.read_or_empty(spark, last, sgrowth.OBSERVATION).agg(F.max("_insert_time").alias("newest"))
+            windows = windows.join(newest, F.col("window_end") <= F.col("newest") - F.expr(f"interval {delay}")).drop("newest")
+        ranked = sgrowth.rank_windows(windows, n).withColumn("window_date", utc_date_text(F.col("window_start")))
+        sgrowth.replace_since(spark, ranked, movers, "window_date", day)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lake.append(sgrowth.rank_windows(batch, n), movers)
-
-    run_to_end(start(windows.writeStream.outputMode("append").foreachBatch(handle), f"{out}/_checkpoints/movers",
-                     processing_time))
-    emitted = lake.read_lake(spark, movers)
-    closing = sgrowth.five_minute_windows(spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog_path))
-    if emitted is not None:
-        closing = closing.join(emitted.select("window_start").distinct(), "window_start", "left_anti")
-    lake.append(sgrowth.rank_windows(closing, n), movers)
-    # foreachBatch is at-least-once: a replayed batch appends the same rows again, which distinct() collapses.
-    cols = ["window_start", "window_end", "repo_id", "stars_gain", "rank_no"]
-    return spark.read.parquet(movers).select(*cols).distinct()
+        day = sgrowth.add_to_log(spark, batch, log)
+        if day is not None:
+            refresh(day, "10 seconds")
+
+    _foreach(spark, root, out, max_files_per_trigger, handle, "movers", processing_time)
+    refresh(None, None)
+    rows = lake.read_or_empty(spark, movers, MOVERS).filter(F.col("repo_id").isNotNull())
+    return rows.select("window_start", "window_end", "repo_id", "stars_gain", "rank_no")
 
 
 __all__ = [

@@ -23,7 +23,7 @@ from starpulse.operators.keyed import latest_per_key
 from starpulse.session import remove_scratch
 
 
-def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_lake(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """Read a lake table, or None when nothing has been written there yet."""
     try:
         reader = spark.read.option("basePath", path)
@@ -36,6 +36,12 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a lake table; one that nothing has been written to has no rows."""
+    table = read_lake(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
     """Append rows; with ``partition_by`` one folder per partition value."""
     w = df.write.mode("append")

@@ -1,87 +1,85 @@
-"""Hourly growth kept current from a stream, and five-minute movers.
-
-The stream keeps a deduplicated copy of the observations it has seen (the
-detail layer).  After each micro-batch the hourly table is recomputed from
-the first day the batch touched onwards: rows from that day on, plus one seed
-row per repository (its last row before the day), are enough to get every
-delta and every slot rank right, including for late rows that change the
-next row's delta.
+"""Growth tables kept current from a stream: hourly growth, star changes, five-minute movers.
+
+The stream keeps a log of the observations it has seen, to which it only
+appends.  After each micro-batch a growth table is recomputed from the first
+day the batch touched onwards.  Rows from that day on, plus each repository's
+last row before it, give every difference right, also where a late row changes
+the next one.  All derived tables follow from the log and the batch, so a
+replay after a crash at any point repairs them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starpulse.functions.columns import utc_date_text
-from starpulse.operators.cleaning import ROW_TIEBREAK, read_clean, tiebreak
-from starpulse.operators.growth import hourly_slots, rank_in_slots
-from starpulse.schemas import RAW_COLUMNS
-from starpulse.session import remove_scratch
+from starpulse.operators.cleaning import read_clean, tiebreak
+from starpulse.operators.keyed import latest_per_key, ord_latest
 from starpulse.sources import lake
 
+OBSERVATION = T.StructType([
+    T.StructField("record_id", T.StringType()), T.StructField("repo_id", T.LongType()),
+    T.StructField("repo_name", T.StringType()), T.StructField("language", T.StringType()),
+    T.StructField("stars", T.LongType()), T.StructField("forks", T.LongType()),
+    T.StructField("_insert_time", T.TimestampType()), T.StructField("ingest_date", T.StringType()),
+])
+LOGGED = T.StructType([*OBSERVATION.fields[:-1], T.StructField("retracted", T.BooleanType()), OBSERVATION["ingest_date"]])
 
-def merge_into_store(spark: SparkSession, batch: DataFrame, store_path: str) -> dt.datetime | None:
-    """Add a batch to the deduplicated observation store; returns the earliest time that changed.
 
-    Per record id the earliest delivery wins (ties to more stars, then a fixed
-    order, then the stored copy), so a replayed batch changes nothing.
+def add_to_log(spark: SparkSession, batch: DataFrame, path: str) -> str | None:
+    """Append a batch's observations to the log; returns the first date whose growth they can change.
+
+    Per record id the earliest delivery counts.  Where the log holds a later
+    one, a retraction of it is appended beside it.  Appending a batch twice
+    changes nothing.
     """
     fresh = read_clean(batch).filter(
         F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
-    ).withColumn("ingest_date", utc_date_text(F.col("_insert_time")))
-    cols = RAW_COLUMNS + ["ingest_date"]
-    existing = lake.read_lake(spark, store_path, fresh.select(*cols).schema)
-    ids = fresh.select("record_id").distinct()
-    if existing is None:
-        matches = fresh.filter(F.lit(False)).select(*cols)
-    else:
-        hit_dates = lake.touched_values(existing.select("record_id", "ingest_date").join(ids, "record_id", "left_semi"), "ingest_date")
-        matches = existing.filter(F.col("ingest_date").isin(hit_dates)).join(ids, "record_id", "left_semi") if hit_dates else existing.filter(F.lit(False))
-    both = matches.withColumn("_stored", F.lit(1)).unionByName(fresh.select(*cols).withColumn("_stored", F.lit(0)))
-    w = Window.partitionBy("record_id").orderBy(
-        F.col("_insert_time").asc(), F.col("stars").desc_nulls_last(), *tiebreak(ROW_TIEBREAK[1:]), F.col("_stored").desc()
-    )
-    ranked = both.withColumn("_rn", F.row_number().over(w))
-    winners_new = ranked.filter((F.col("_rn") == 1) & (F.col("_stored") == 0)).select(*cols).cache()
-    displaced = ranked.filter((F.col("_rn") > 1) & (F.col("_stored") == 1)).join(
-        winners_new.select("record_id"), "record_id", "left_semi"
-    ).select(*cols).cache()
-    changed = winners_new.select("_insert_time").unionByName(displaced.select("_insert_time")).agg(F.min("_insert_time")).first()[0]
-    if changed is None:
-        winners_new.unpersist()
-        displaced.unpersist()
+    ).withColumn("ingest_date", utc_date_text(F.col("_insert_time"))).select(*OBSERVATION.fieldNames())
+    first = fresh.agg(F.min("ingest_date")).first()[0]
+    if first is None:
         return None
-    if displaced.isEmpty():
-        lake.append(winners_new, store_path, ["ingest_date"])
-    else:
-        dates = sorted(set(lake.touched_values(displaced, "ingest_date")) | set(lake.touched_values(winners_new, "ingest_date")))
-        kept = existing.filter(F.col("ingest_date").isin(dates)).join(
-            displaced.select("record_id", "_insert_time"), ["record_id", "_insert_time"], "left_anti"
-        )
-        staged, staged_path = lake.stage_copy(spark, kept.unionByName(winners_new), store_path)
-        lake.replace_partitions(staged, store_path, ["ingest_date"])
-        remove_scratch(spark, staged_path)
-    winners_new.unpersist()
-    displaced.unpersist()
-    return changed
-
-
-def hourly_since(store: DataFrame, day: dt.date, scratch: str | None = None) -> DataFrame:
-    """Hourly growth of every slot on or after ``day``, from the store rows it depends on."""
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    bound = F.lit(start).cast("timestamp")
-    later = store.filter((F.col("ingest_date") >= F.lit(day.isoformat())) & (F.col("_insert_time") >= bound))
-    earlier = store.filter((F.col("_insert_time") < bound) & F.col("stars").isNotNull())
-    cols = ["record_id", "repo_id", "repo_name", "language", "stars", "forks", "_insert_time"]
-    seeds = earlier.join(later.select("repo_id").distinct(), "repo_id", "left_semi").groupBy("repo_id").agg(
-        F.max_by(F.struct(*cols), F.struct("_insert_time", "record_id")).alias("_s")
-    ).select("_s.*")
-    slots = hourly_slots(later.select(*cols).unionByName(seeds))
-    fresh = slots.filter(F.col("hour_slot") >= F.lit(f"{day.isoformat()}/00"))
-    return rank_in_slots(fresh, scratch=scratch).withColumn("slot_date", F.substring("hour_slot", 1, 10))
+    log = lake.read_or_empty(spark, path, LOGGED)
+    known = valid(log.join(fresh.select("record_id").distinct(), "record_id", "left_semi"))
+    both = known.withColumn("_known", F.lit(True)).unionByName(fresh.withColumn("_known", F.lit(False)))
+    earliest = F.min("_insert_time").over(Window.partitionBy("record_id"))
+    news = both.withColumn("retracted", F.col("_insert_time") > earliest).filter(F.col("retracted") == F.col("_known"))
+    lake.append(news.select(*LOGGED.fieldNames()), path, ["ingest_date"])
+    return first
+
+
+def valid(log: DataFrame) -> DataFrame:
+    """Logged observations without retracted ones; of deliveries at one time the one with more stars."""
+    order = [F.col("retracted").desc(), F.col("stars").desc_nulls_last(), *tiebreak(["repo_id", "repo_name", "language", "forks"])]
+    return latest_per_key(log, ["record_id", "_insert_time"], order).filter(~F.col("retracted")).select(*OBSERVATION.fieldNames())
+
+
+def rows_since(spark: SparkSession, log_path: str, last_path: str, day: str) -> DataFrame:
+    """Observations with stars from ``day`` on, and each of their repositories' last one before it.
+
+    The latter come from a table with one row per repository and date, which is
+    brought up to date here, so earlier days of the log are not read.
+    """
+    log = lake.read_or_empty(spark, log_path, LOGGED)
+    later = valid(log.filter(F.col("ingest_date") >= day)).filter(F.col("stars").isNotNull())
+    replace_since(spark, latest_per_key(later, ["repo_id", "ingest_date"], ord_latest()), last_path, "ingest_date", day)
+    before = lake.read_or_empty(spark, last_path, OBSERVATION).filter((F.col("ingest_date") < day) & F.col("repo_id").isNotNull())
+    seeds = latest_per_key(before.join(later.select("repo_id").distinct(), "repo_id", "left_semi"), ["repo_id"], ord_latest())
+    return later.unionByName(seeds)
+
+
+def replace_since(spark: SparkSession, rows: DataFrame, path: str, date_column: str, day: str) -> None:
+    """Replace a table's date partitions from ``day`` on.
+
+    An overwrite leaves a partition alone for which there are no rows.  So every
+    replaced date also gets one row of nulls, without a ``repo_id``, which readers skip.
+    """
+    old = lake.read_lake(spark, path, rows.schema)
+    dates = [] if old is None else lake.touched_values(old.filter(F.col(date_column) >= day), date_column)
+    marks = spark.createDataFrame([(d,) for d in dates], f"{date_column} string")
+    lake.replace_partitions(rows.unionByName(marks, allowMissingColumns=True), path, [date_column])
 
 
 def five_minute_windows(changes: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Per-key state across micro-batches: the star changelog and time-bounded dedup.
+"""Time-bounded dedup with state across micro-batches.
 
-Both use ``applyInPandasWithState``: Spark shuffles each micro-batch by key
-and hands every key's new rows, with its state, to a pandas function; the
-state lives in the checkpointed state store and survives restarts.
+``applyInPandasWithState`` shuffles each micro-batch by key and hands every
+key's new rows, with its state, to a pandas function; the state lives in the
+checkpointed state store and survives restarts.
 """
 
 from __future__ import annotations
@@ -12,119 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from starpulse.operators.cleaning import read_clean
-from starpulse.schemas import CHANGELOG_COLUMNS, RAW_OBSERVATIONS
-
-CHANGELOG_SCHEMA = T.StructType([
-    T.StructField("repo_id", T.LongType()),
-    T.StructField("repo_name", T.StringType()),
-    T.StructField("language", T.StringType()),
-    T.StructField("stars_before", T.LongType()),
-    T.StructField("stars_after", T.LongType()),
-    T.StructField("stars_delta", T.LongType()),
-    T.StructField("snapshot_date", T.StringType()),
-    T.StructField("event_time", T.TimestampType()),
-])
-
-CHANGELOG_STATE = T.StructType([
-    T.StructField("repo_ids", T.ArrayType(T.LongType())),
-    T.StructField("last_micros", T.ArrayType(T.LongType())),
-    T.StructField("last_record_ids", T.ArrayType(T.StringType())),
-    T.StructField("last_stars", T.ArrayType(T.LongType())),
-])
-
-
-def changelog_step(columns: list[str]):
-    """The per-repository update of the streaming changelog, for one bucket of repositories.
-
-    The state holds each repository's last (time, record id, stars).  Rows
-    without stars are dropped and the rest reduced to the greatest record id
-    per repository and instant; rows not newer than their repository's state
-    are skipped.  A row whose stars differ from the previous row's (or the
-    state's, for a repository's first new row) emits a change, and each
-    repository's state moves to its last row.  The function refers to nothing
-    but pandas, so executors need no copy of this package.
-    """
-
-    def step(key, batches, state):
-        import pandas as pd
-
-        df = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            ids, ts, rids, stars = state.get
-            st = pd.DataFrame({"repo_id": list(ids), "_st_t": list(ts), "_st_rid": list(rids), "_st_stars": list(stars)})
-        else:
-            st = pd.DataFrame({"repo_id": pd.Series([], dtype="int64"), "_st_t": pd.Series([], dtype="int64"),
-                               "_st_rid": pd.Series([], dtype="object"), "_st_stars": pd.Series([], dtype="int64")})
-        df = df[df["stars"].notna()].copy()
-        if df.empty:
-            return
-        df["_t"] = df["_insert_time"].astype("datetime64[us]").astype("int64")
-        df = df.sort_values(["repo_id", "_t", "record_id"], kind="mergesort")
-        df = df.drop_duplicates(["repo_id", "_t"], keep="last")
-        df = df.merge(st, on="repo_id", how="left")
-        has = df["_st_t"].notna()
-        st_t = df["_st_t"].fillna(-1)
-        newer = ~has | (df["_t"] > st_t)
-        tied = has & (df["_t"] == st_t)
-        if tied.any():
-            newer = newer | (tied & (df["record_id"].where(tied, "") > df["_st_rid"].where(tied, "")))
-        df = df[newer].reset_index(drop=True)
-        if df.empty:
-            return
-        first = df.groupby("repo_id").cumcount() == 0
-        prev = df.groupby("repo_id")["stars"].shift(1)
-        prev = prev.where(~first, df["_st_stars"])
-        changed = df[prev.notna() & (df["stars"] != prev)]
-        before = prev[changed.index]
-        last = df.groupby("repo_id").tail(1)
-        kept = st[~st["repo_id"].isin(last["repo_id"])]
-        state.update((
-            kept["repo_id"].astype("int64").tolist() + last["repo_id"].astype("int64").tolist(),
-            kept["_st_t"].astype("int64").tolist() + last["_t"].astype("int64").tolist(),
-            kept["_st_rid"].tolist() + last["record_id"].tolist(),
-            kept["_st_stars"].astype("int64").tolist() + last["stars"].astype("int64").tolist(),
-        ))
-        if changed.empty:
-            return
-        out = pd.DataFrame({
-            "repo_id": changed["repo_id"].astype("int64"),
-            "repo_name": changed["repo_name"],
-            "language": changed["language"],
-            "stars_before": before.astype("int64"),
-            "stars_after": changed["stars"].astype("int64"),
-            "stars_delta": (changed["stars"] - before).astype("int64"),
-            "snapshot_date": changed["_insert_time"].dt.strftime("%Y-%m-%d"),
-            "event_time": changed["_insert_time"],
-        })
-        yield out[columns]
-
-    return step
-
-
-def stars_changelog_stream(raw_stream: DataFrame, id_horizon: str | None = None, buckets: int = 64) -> DataFrame:
-    """The star changelog computed incrementally from a stream of raw observations.
-
-    A record id already seen is skipped (``dropDuplicates`` keeps the first
-    arrival, the earliest delivery when rows arrive in ingest order).  With
-    ``id_horizon`` the id state expires that long after the watermark instead
-    of being kept for good.  Repositories are grouped into ``buckets`` hash
-    buckets whose state holds each repository's last (time, record id, stars)
-    across micro-batches and restarts; one pandas call handles a bucket.
-    """
-    rows = read_clean(raw_stream).filter(
-        F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
-    ).select("record_id", "repo_id", "repo_name", "language", "stars", "_insert_time")
-    if id_horizon:
-        rows = rows.withWatermark("_insert_time", id_horizon).dropDuplicatesWithinWatermark(["record_id"])
-    else:
-        rows = rows.dropDuplicates(["record_id"])
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("repo_id"), F.lit(buckets)))
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        changelog_step(list(CHANGELOG_COLUMNS)), CHANGELOG_SCHEMA, CHANGELOG_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
+from starpulse.schemas import RAW_OBSERVATIONS
 
 DEDUP_STATE = T.StructType([
     T.StructField("ids", T.ArrayType(T.StringType())),

@@ -1,8 +1,9 @@
 """Keyed tables kept current from the raw log stream inside ``foreachBatch``.
 
-Each micro-batch upserts its rows into the touched date partitions only.
-The winner per key is the greatest ORD, not the last arrival, so late rows,
-out-of-order batches and replays after a restart give the same table.
+Each micro-batch appends its latest row per key, and readers take the latest
+of those.  So a batch writes no more than it brings, and nothing written is
+ever replaced.  The winner per key is the greatest ORD, not the last arrival:
+late rows, out-of-order batches and replays after a crash give the same table.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 
 from starpulse.operators import snapshot
 from starpulse.operators.cleaning import read_clean
+from starpulse.operators.keyed import latest_per_key
 from starpulse.sources import lake
 
 
@@ -49,30 +51,36 @@ def daily_agg_schema() -> T.StructType:
 
 
 def reject_keyless(batch: DataFrame, rejects_path: str, batch_id: int) -> None:
-    """Rows that cannot be keyed (no repo_id or ingest time) go to a rejects table."""
-    bad = batch.filter(F.col("repo_id").isNull() | F.col("_insert_time").isNull())
-    lake.append(bad.withColumn("batch_id", F.lit(batch_id)).withColumn("reason", F.lit("null key")), rejects_path)
+    """Rows that cannot be keyed (no repo_id or ingest time) go to the batch's part of a rejects table."""
+    bad = batch.filter(F.col("repo_id").isNull() | F.col("_insert_time").isNull()).withColumn("reason", F.lit("null key"))
+    lake.replace_partitions(bad.withColumn("batch_id", F.lit(batch_id)), rejects_path, ["batch_id"])
 
 
-def upsert_snapshot(spark: SparkSession, batch: DataFrame, path: str) -> list:
-    """Merge a batch of raw rows into the daily snapshot; returns the touched dates."""
-    rows = snapshot.snapshot_rows(read_clean(batch))
-    return lake.upsert_latest(
-        spark, path, rows, ["repo_id", "snapshot_date"], snapshot.snapshot_order(), "snapshot_date", snapshot_schema()
-    )
+def upsert_snapshot(batch: DataFrame, path: str) -> None:
+    """Add a batch of raw rows to the daily snapshot."""
+    lake.append(snapshot.daily_snapshot(read_clean(batch), keep_order_column=True), path, ["snapshot_date"])
 
 
-def refresh_daily_agg(spark: SparkSession, snapshot_path: str, agg_path: str, dates: list) -> None:
-    """Recompute the daily aggregate of the given dates from the snapshot and replace those dates."""
-    if not dates:
-        return
-    snap = spark.read.schema(snapshot_schema()).parquet(snapshot_path).filter(F.col("snapshot_date").isin(dates))
-    lake.replace_partitions(snapshot.daily_agg(snap), agg_path, ["stat_date"])
+def current_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The daily snapshot: the latest row of each repository and date."""
+    rows = lake.read_or_empty(spark, path, snapshot_schema())
+    return latest_per_key(rows, ["repo_id", "snapshot_date"], snapshot.snapshot_order())
 
 
-def upsert_hourly_serving(spark: SparkSession, batch: DataFrame, path: str) -> list:
-    """Merge a batch into the hourly serving table (placeholder increments as written)."""
-    rows = snapshot.hourly_rows(read_clean(batch)).withColumn("slot_date", F.substring("hour_slot", 1, 10))
-    return lake.upsert_latest(
-        spark, path, rows, ["repo_id", "hour_slot"], snapshot.hourly_order(), "slot_date", hourly_schema()
-    )
+def refresh_daily_agg(spark: SparkSession, batch: DataFrame, snapshot_path: str, agg_path: str) -> None:
+    """Recompute the daily aggregate of the dates a batch touches from the snapshot and replace those dates."""
+    dates = lake.touched_values(snapshot.snapshot_rows(read_clean(batch)), "snapshot_date")
+    touched = current_snapshot(spark, snapshot_path).filter(F.col("snapshot_date").isin(dates))
+    lake.replace_partitions(snapshot.daily_agg(touched), agg_path, ["stat_date"])
+
+
+def upsert_hourly_serving(batch: DataFrame, path: str) -> None:
+    """Add a batch to the hourly serving table (placeholder increments as written)."""
+    rows = snapshot.hourly_latest(read_clean(batch), keep_order_column=True)
+    lake.append(rows.withColumn("slot_date", F.substring("hour_slot", 1, 10)), path, ["slot_date"])
+
+
+def current_hourly_serving(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly serving table: the latest row of each repository and hour slot."""
+    rows = lake.read_or_empty(spark, path, hourly_schema())
+    return latest_per_key(rows, ["repo_id", "hour_slot"], snapshot.hourly_order())

@@ -1,9 +1,11 @@
 """Streams equal their batch definitions across micro-batches, restarts and replays."""
 
+import datetime as dt
 import json
 import math
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from starpulse.operators.growth import hourly_growth, stars_changelog
 from starpulse.operators.snapshot import daily_snapshot
 from starpulse.sources.messages import decode_details
 from starpulse.plans import streams
-from starpulse.schemas import RAW_COLUMNS
+from starpulse.schemas import RAW_COLUMNS, RAW_OBSERVATIONS
+from starpulse.streaming.growth import five_minute_windows, rank_windows
 from tests.helpers import assert_same_rows, copy_table, split_table
 
 RAW = "trending_observations"
@@ -27,24 +30,54 @@ def batch_input(spark, src_root):
     return read_clean(spark.read.parquet(f"{src_root}/{RAW}.parquet"))
 
 
-def test_changelog_stream_equals_batch_in_order_across_restart(spark, src, tmp_path):
+def movers(dedup, n=3):
+    return rank_windows(five_minute_windows(stars_changelog(dedup)), n)
+
+
+GROWTH_STREAMS = [
+    (streams.stream_stars_changelog, stars_changelog, {}),
+    (streams.stream_hourly_growth, hourly_growth, {}),
+    (streams.five_minute_movers, movers, {"n": 3}),
+]
+
+
+@pytest.mark.parametrize("stream, batch, params", GROWTH_STREAMS)
+def test_growth_streams_equal_batch_for_shuffled_rows_across_restart(spark, src, tmp_path, stream, batch, params):
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
-    split_table(src, root, RAW, 6, "_insert_time", 0, 3)
-    streams.stream_stars_changelog(spark, root, out, max_files_per_trigger=1)
-    split_table(src, root, RAW, 6, "_insert_time", 3, 6)
-    got = streams.stream_stars_changelog(spark, root, out, max_files_per_trigger=1)
-    want = stars_changelog(dedupe_records(batch_input(spark, src)))
-    assert_same_rows(got, want)
+    split_table(src, root, RAW, 4, None, 0, 2)
+    stream(spark, root, out, max_files_per_trigger=1, **params)
+    split_table(src, root, RAW, 4, None, 2, 4)
+    got = stream(spark, root, out, max_files_per_trigger=1, **params)
+    assert_same_rows(got, batch(dedupe_records(batch_input(spark, src))))
+
 
+def land(spark, folder, rows):
+    """Append made-up observations of one repository: (record id, ingest time, stars)."""
+    known = spark.createDataFrame([(r, 1, dt.datetime.fromisoformat(t + "+00:00"), s) for r, t, s in rows],
+                                  "record_id string, repo_id long, _insert_time timestamp, stars long")
+    empty = spark.createDataFrame([], RAW_OBSERVATIONS)
+    empty.unionByName(known, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(folder)
 
-def test_hourly_growth_stream_repairs_late_rows(spark, src, tmp_path):
+
+@pytest.mark.parametrize("stream, batch, params", GROWTH_STREAMS)
+def test_growth_streams_mend_a_crash_and_a_day_that_becomes_empty(spark, tmp_path, monkeypatch, stream, batch, params):
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
-    split_table(src, root, RAW, 5, None, 0, 2)
-    streams.stream_hourly_growth(spark, root, out, max_files_per_trigger=1)
-    split_table(src, root, RAW, 5, None, 2, 5)
-    got = streams.stream_hourly_growth(spark, root, out, max_files_per_trigger=1)
-    want = hourly_growth(dedupe_records(batch_input(spark, src)))
-    assert_same_rows(got, want)
+    folder = f"{root}/{RAW}.parquet"
+    # The redelivery of "b" arrives before its original, which lies on an earlier day.
+    land(spark, folder, [("a", "2026-02-02T01:00:00", 5), ("b", "2026-02-04T01:00:00", 9)])
+    stream(spark, root, out, **params)
+    land(spark, folder, [("b", "2026-02-02T23:59:00", 9), ("c", "2026-02-05T00:01:00", 7)])
+
+    def crash(*args):
+        raise RuntimeError("lost after the log was written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(streams.sgrowth, "replace_since", crash)
+        with pytest.raises(Exception, match="lost after the log was written"):
+            stream(spark, root, out, **params)
+    got = stream(spark, root, out, **params)
+    assert got.count() > 0
+    assert_same_rows(got, batch(dedupe_records(read_clean(spark.read.parquet(folder)))))
 
 
 def test_snapshot_upsert_is_order_free_and_replay_safe(spark, src, tmp_path):
@@ -80,31 +113,25 @@ def test_stream_dedupe_matches_brute_force(spark, data_dir, tmp_path, table_set)
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, root, RAW, 3, "_insert_time")
     got = streams.stream_dedupe_records(spark, root, out, max_files_per_trigger=1, horizon="10 minutes")
-    import pyarrow as pa
-
     pdf = pd.read_parquet(f"{src}/{RAW}.parquet", dtype_backend="pyarrow")
     kept = brute_force_dedupe(pdf, 600.0)[RAW_COLUMNS]
     want = spark.createDataFrame(pa.Table.from_pandas(kept, preserve_index=False))
     assert_same_rows(got.select(*RAW_COLUMNS), want)
 
 
-def test_five_minute_movers_cover_every_window(spark, src, tmp_path):
+def test_five_minute_movers_match_brute_force(spark, src, tmp_path):
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
     copy_table(src, root, RAW)
-    got = streams.five_minute_movers(spark, root, out, n=3)
+    got = streams.five_minute_movers(spark, root, out, n=3).toPandas()
     changes = stars_changelog(dedupe_records(batch_input(spark, src))).toPandas()
     changes["window_start"] = changes["event_time"].dt.floor("5min")
     gains = changes.groupby(["window_start", "repo_id"], as_index=False)["stars_delta"].sum()
     gains = gains.sort_values(["window_start", "stars_delta", "repo_id"], ascending=[True, False, True])
     gains["rank_no"] = gains.groupby("window_start").cumcount() + 1
-    top = gains[gains.rank_no <= 3]
-    got_pd = got.toPandas()
-    assert len(got_pd) == len(top)
-    assert got_pd.window_start.nunique() == top.window_start.nunique()
-    merged = got_pd.merge(top, on=["window_start", "repo_id"])
-    assert len(merged) == len(top)
-    assert (merged.stars_gain == merged.stars_delta).all()
-    assert (merged.rank_no_x == merged.rank_no_y).all()
+    top = gains[gains.rank_no <= 3].rename(columns={"stars_delta": "stars_gain"})
+    columns = ["window_start", "repo_id", "stars_gain", "rank_no"]
+    got = got.sort_values(["window_start", "rank_no"])[columns]
+    assert got.values.tolist() == top[columns].values.tolist()
 
 
 TYPES = {
