@@ -24,7 +24,10 @@ def line_keys(text):
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` and ``first_id`` of the lines on ``min_sites`` distinct sites or more, from rows (key, site, line)."""
+    """``line`` and ``first_id`` of the lines on ``min_sites`` distinct sites or more, from rows (key, site, line).
+
+    A null site counts as none, but its row can be the first one.
+    """
     spread = materialize(
         lines.groupBy("line").agg(
             F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.min("key").alias("first_id"),
@@ -32,7 +35,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
         .filter(F.col("sites") >= min_sites * (1 - UNSURE)), "line_spread")
     sure = spread.filter(F.col("sites") > min_sites * (1 + UNSURE)).select("line", "first_id")
     unsure = spread.filter(F.col("sites") <= min_sites * (1 + UNSURE)).select("line", "first_id")
-    exact = lines.join(unsure, "line").select("line", "first_id", "site").distinct().groupBy("line", "first_id").count()
+    exact = lines.filter("site is not null").join(unsure, "line").select("line", "first_id", "site").distinct().groupBy("line", "first_id").count()
     return sure.union(exact.filter(F.col("count") >= min_sites).select("line", "first_id"))
 
 
@@ -43,12 +46,13 @@ def remove_shared_lines(
 
     A shared line stays in the document with the least id that has it, so no
     content is lost.  Lines are compared without outer spaces; blank lines are
-    left alone.  Rows with a null id, text or site are kept as they are, and a
-    null site counts as none.  All columns of the input are returned.
+    left alone.  A null site does not add to a line's spread, but shared lines
+    leave its documents too.  Rows with a null id or text are kept as they are.
+    All columns of the input are returned.
     """
     lines = renamed(df, key=key, text=text, site=site).select(
         "key", F.col("site").cast("string").alias("site"), F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line")
-    ).filter("line is not null and key is not null and site is not null")
+    ).filter("line is not null and key is not null")
     found = shared_lines(lines, min_sites)
     dropped = materialize(
         lines.join(found, "line").filter("key != first_id").groupBy("key").agg(F.collect_set("line").alias("_dropped")),

@@ -136,6 +136,13 @@ def test_shared_lines_stay_once(spark):
     assert [got[i] for i in range(30, 34)] == [(t, 0) for t in texts[30:]]
 
 
+def test_shared_lines_leave_documents_without_a_site(spark):
+    texts = [f"text {i}\nshared by {'ten' if i < 12 else 'nine'}" for i in range(22)]
+    docs = table(spark, texts).withColumn("source", F.when(~F.col("doc_id").isin(0, 11, 12), F.concat(F.lit("s"), "doc_id")))
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_spread.remove_shared_lines(docs).collect()}
+    assert got == {i: (f"text {i}", 1) if 0 < i < 12 else (t, 0) for i, t in enumerate(texts)}
+
+
 def test_fingerprints_follow_shared_content(spark):
     a, b = " ".join(words(1, 600)), " ".join(f"x{w}y" for w in words(2, 600))
     half = a[:len(a) // 2] + b[:len(b) // 2]
