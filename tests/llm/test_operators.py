@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starpulse.llm import (
     byte_bpe, cotraining, impact_search, line_spread, ngram_join, packing, quartile_digest, revisits, tool_calls, toxicity,
 )
@@ -104,6 +105,15 @@ def test_ngram_groups_equal_brute_force(spark, monkeypatch):
     assert ngram_join.ngram_groups(table(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c, d = (" ".join(words(seed, 80)) for seed in range(4))
+    rows = [(7, a), (7, a), (None, a), (3, a + " end"), (None, b), (None, b), (5, c), (5, d), (6, d), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    wanted = [(3, a + " end"), (None, b), (5, c), (5, d), (8, None), (8, None)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, wanted))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
