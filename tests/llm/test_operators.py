@@ -97,8 +97,11 @@ def test_ngram_groups_equal_brute_force(spark, monkeypatch):
             if a and b and 100 * len(a & b) >= 85 * len(a | b):
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = [new if x == old else x for x in root]
-    for tile in (1_500_000, 300):  # the second splits families over several tiles
+    family_keys = ngram_join.family_keys
+    # the second splits families over several tiles, the third has no MinHash keys in common
+    for tile, keys in ((1_500_000, family_keys), (300, family_keys), (1_500_000, lambda *_: np.zeros(0, np.uint64))):
         monkeypatch.setattr(ngram_join, "TILE_WORDS", tile)
+        monkeypatch.setattr(ngram_join, "family_keys", keys)
         got = ngram_join.ngram_groups(table(spark, texts), size=4, numerator=85).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
             i: (len(s), root[i]) for i, s in enumerate(sets)}
