@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpulse.llm import byte_bpe, cotraining, impact_search, line_spread, ngram_join, packing, toxicity
+from starpulse.llm import (
+    byte_bpe, collocations, cotraining, impact_search, language_id, length_strata, line_spread, ngram_join, packing, toxicity,
+)
 from starpulse.sources.tables import read_table
 
 
@@ -61,3 +63,18 @@ def remove_site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones by two views."""
     return cotraining.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find where its text comes from."""
+    return length_strata.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the rows that are not held out."""
+    return language_id.identify_language(read_table(spark, root, "documents"))
