@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starpulse.llm.hashing import forget_powers
 from starpulse.session import materialize
 
 SLICE_CHARS = 1_000_000
@@ -36,6 +37,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
 
 def give_back_memory() -> None:
     """Return freed memory to the system, since Python workers live on idly after their tasks."""
+    forget_powers()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
     if trim:
@@ -54,6 +56,11 @@ def renamed(df: DataFrame, **columns: str) -> DataFrame:
 FILTER_BITS = 1 << 23
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The same columns as ``c0``, ``c1`` and so on, so that none can clash with a helper's own."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+
+
 def sifted(df: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose ``key`` may be in ``ids`` and those whose key is certainly not.
 
@@ -78,6 +85,7 @@ def sifted(df: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFram
 
 def without_keys(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """Rows whose ``key`` is not in the one column of ``ids``; rows with a null key stay."""
-    ids = materialize(ids.toDF(key).distinct(), "dropped_keys")
-    possible, others = sifted(df, key, ids)
-    return possible.join(ids, key, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns]).union(others)
+    plain, own = numbered(df), f"c{df.columns.index(key)}"
+    ids = materialize(ids.toDF(own).distinct(), "dropped_keys")
+    possible, others = sifted(plain, own, ids)
+    return possible.join(ids, own, "left_anti").select(*plain.columns).union(others).toDF(*df.columns)

@@ -21,6 +21,11 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def forget_powers() -> None:
+    """Free the cached powers, which are as long as the longest text so far."""
+    _powers.cache_clear()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit integers over all bits (the splitmix64 finaliser); one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starpulse.llm.batches import renamed, text_slices
+from starpulse.llm.batches import give_back_memory, renamed, text_slices
 from starpulse.session import materialize
 
 CAPACITY = 1024
@@ -104,6 +104,8 @@ def token_pieces(
                 [rows.column("key").take(pa.array(of, pa.int64())), pa.array(piece, pa.int32()),
                  pa.array(start, pa.int64()), pa.array(length, pa.int32()), pa.array(ids, pa.binary())],
                 ["key", "piece", "start", "length", "ids"])
+        words.clear()  # an idle worker would keep them
+        give_back_memory()
 
     kind = source.schema["key"].dataType.simpleString()
     out = source.mapInArrow(cut, f"key {kind}, piece int, start long, length int, ids binary")
