@@ -156,6 +156,32 @@ def test_shared_lines_leave_documents_without_a_site(spark):
     assert got == {i: (f"text {i}", 1) if 0 < i < 12 else (t, 0) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("sent", [1_000_000, 0])
+def test_shared_lines_equal_brute_force(spark, monkeypatch, sent):
+    monkeypatch.setattr(line_spread, "SENT_LINES", sent)
+    r = random.Random(4)
+    stock = [f"line {i}" for i in range(60)] + ["", "  ", "é漢"]
+    weight = [1 / (1 + i) for i in range(len(stock))]
+    texts = ["\n".join(r.choice(["", " "]) + x for x in r.choices(stock, weight, k=r.randrange(1, 12))) for _ in range(300)]
+    texts += [None, "", "line 0\n" * 200_000]
+    rows = [(i if i % 50 else None, t, r.choice([f"s{i % 15}", None]), i, "a", "b") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, key int, _dropped string, removed_lines string")
+    sites, first = defaultdict(set), {}
+    for key, text, site, *_ in rows:
+        for line in {x.strip(" ") for x in (text or "").split("\n")} - {""} if key is not None else ():
+            sites[line] |= {site} - {None}
+            first[line] = min(key, first.get(line, key))
+    want = {}
+    for key, text, _, row, *_ in rows:
+        lines = (text or "").split("\n")
+        kept = [x for x in lines if key is None or len(sites[x.strip(" ")]) < 10 or first[x.strip(" ")] == key]
+        want[row] = (None if text is None else "\n".join(kept), len(lines) - len(kept), "a")
+    out = line_spread.remove_shared_lines(docs)
+    assert {x["key"]: (x["text"], x["removed_lines"], x["_dropped"]) for x in out.collect()} == want
+    assert sum(n for _, n, _ in want.values()) > 300
+    assert line_spread.remove_shared_lines(docs.limit(0)).count() == 0
+
+
 def test_fingerprints_follow_shared_content(spark):
     a, b = " ".join(words(1, 600)), " ".join(f"x{w}y" for w in words(2, 600))
     half = a[:len(a) // 2] + b[:len(b) // 2]
