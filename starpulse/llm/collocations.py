@@ -27,6 +27,7 @@ BUFFER = 1 << 22  # sequences that a task gathers before it counts and sends the
 FILTER_BITS = 26  # log2 of the size of the survivors' bitmap, which is 8 MB whatever the corpus
 SLICE_CHARS = 2_000_000
 SALTS = 8
+GROUPS = 64
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 BLANKS = BREAKS.copy()
@@ -256,6 +257,10 @@ def collocations(
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * (big["a"] * big["n"]), big["l"] * big["r"])
     scored = cuts.join(sizes, "lang").select("lang", "phrase", "a", "n", F.struct(score.alias("score"), "k", "l", "r").alias("cut"))
     best = scored.groupBy("lang", "phrase", "a", "n").agg(F.min("cut").alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).select(
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    # A language's candidates are ranked in many groups first, so the last task gets a bounded number.
+    group = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(GROUPS))).orderBy(*order)
+    best = best.withColumn("rank", F.row_number().over(group)).filter(F.col("rank") <= top)
+    whole = Window.partitionBy("lang").orderBy(*order)
+    return best.withColumn("rank", F.row_number().over(whole)).filter(F.col("rank") <= top).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
