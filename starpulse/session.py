@@ -8,12 +8,15 @@ setting gets a fresh temporary folder, which is what tests need.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 LAKE_CONF = "spark.starpulse.lake"
+_copies: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("copies", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "starpulse") -> SparkSession:
@@ -62,7 +65,6 @@ def lake_root(spark: SparkSession) -> str:
     return root.rstrip("/") + "/starpulse"
 
 
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, so reruns never overwrite each other."""
     return f"{lake_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
@@ -79,10 +81,28 @@ def materialize(df, label: str = "intermediate", scratch: str | None = None):
     spark = df.sparkSession
     name = f"{label}-{uuid.uuid4().hex[:12]}"
     path = f"{scratch.rstrip('/')}/{name}" if scratch else new_run_dir(spark, f"_materialized/{label}")
+    made = _copies.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def temporary_copies(spark: SparkSession):
+    """Remove the copies that ``materialize`` writes inside the block when the block ends.
+
+    What the block computes must be written, or read to the end, before that.
+    """
+    token = _copies.set([])
+    try:
+        yield
+    finally:
+        for path in _copies.get():
+            remove_scratch(spark, path)
+        _copies.reset(token)
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder this run created, through the Hadoop file system of its path."""
     jvm = spark.sparkContext._jvm
