@@ -42,9 +42,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
     return spark.createDataFrame([], schema) if table is None else table
 
 
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition value's rows together before a write, large values spread over several tasks.
+
+    Otherwise every task would write a small file for every value it meets.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
     """Append rows; with ``partition_by`` one folder per partition value."""
-    w = df.write.mode("append")
+    w = (gathered(df, partition_by) if partition_by else df).write.mode("append")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
@@ -55,7 +63,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), max_recor
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay untouched."""
     (
-        df.write.mode("overwrite")
+        gathered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
