@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Spark's parser takes single quotes too unless told otherwise.
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object, optionally surrounded by white space.
 
@@ -21,9 +25,10 @@ def is_single_json(text: Column) -> Column:
 
     The parser stops at the end of a value.  So the text is read as the only
     element of an array and as the only member of an object: what follows the
-    value breaks one or the other.
+    value breaks one or the other.  Names and text need double quotes, as JSON
+    demands.
     """
-    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
     member = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
     return text.isNotNull() & F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))
 
