@@ -87,6 +87,7 @@ JOBS = {
     "stream_hourly_growth": streams.stream_hourly_growth,
     "stream_stars_changelog": streams.stream_stars_changelog,
     "stream_dedupe_records": streams.stream_dedupe_records,
+    "stream_consumer_progress": streams.stream_consumer_progress,
     "five_minute_movers": streams.five_minute_movers,
 }
 

@@ -7,7 +7,7 @@ None of these put a whole key, or the whole table, into one task:
   partition through the shuffle.
 * ``with_previous`` finds each row's predecessor within a key by splitting the
   key's timeline into chunks (hour slots): a window over (key, chunk) and a
-  window over the much smaller per-chunk summaries of each key.
+  window over the first and last rows of each key's chunks.
 * ``distributed_row_number`` numbers rows 1..n in a total order, globally or
   per group, through a range-partitioned sort and per-partition offsets
   instead of a window with no partition key.
@@ -45,25 +45,21 @@ def with_previous(
     """Add ``prefix + v``: the value of ``v`` on the previous row of the same key.
 
     ``chunk`` must never decrease along ``order`` (an hour slot of the order's
-    time column, for instance).  Rows are windowed per (key, chunk); the first
-    row of each chunk takes the last row of the key's previous non-empty chunk,
-    found by a window over one summary row per chunk.  A key that holds a third
-    of all rows is therefore spread over as many tasks as it has chunks.
+    time column, for instance).  Rows are windowed per (key, chunk).  The first
+    row of a chunk takes the last row of the key's previous chunk, from a
+    second window that brings only the first and last rows of a key's chunks
+    together.  A key that holds a third of all rows is therefore spread over as
+    many tasks as it has chunks.
     """
     wc = Window.partitionBy(*keys, chunk).orderBy(*order)
-    marked = df.withColumn("_pos_in_chunk", F.row_number().over(wc)).withColumn(
-        "_is_last_in_chunk", F.lead(F.lit(1)).over(wc).isNull()
-    )
-    for v in values:
-        marked = marked.withColumn(prefix + v, F.lag(v).over(wc))
-    lasts = marked.filter(F.col("_is_last_in_chunk")).select(*keys, chunk, F.struct(*values).alias("_last"))
-    wk = Window.partitionBy(*keys).orderBy(chunk)
-    boundary = lasts.withColumn("_prev_last", F.lag("_last").over(wk)).select(*keys, chunk, "_prev_last")
-    joined = marked.join(boundary, [*keys, chunk], "left")
-    first = F.col("_pos_in_chunk") == 1
-    for v in values:
-        joined = joined.withColumn(prefix + v, F.when(first, F.col("_prev_last")[v]).otherwise(F.col(prefix + v)))
-    return joined.drop("_pos_in_chunk", "_is_last_in_chunk", "_prev_last")
+    marked = df.select(
+        "*", (F.row_number().over(wc) == 1).alias("_is_first"), F.lead(F.lit(1)).over(wc).isNull().alias("_is_last"),
+        *[F.lag(v).over(wc).alias(prefix + v) for v in values],
+    ).withColumn("_inner_chunk", F.when(~F.col("_is_first") & ~F.col("_is_last"), F.col(chunk)))
+    wk = Window.partitionBy(*keys, "_inner_chunk").orderBy(*order)
+    return marked.withColumns({
+        prefix + v: F.when(F.col("_is_first"), F.lag(v).over(wk)).otherwise(F.col(prefix + v)) for v in values
+    }).drop("_is_first", "_is_last", "_inner_chunk")
 
 
 def distributed_row_number(

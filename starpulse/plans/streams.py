@@ -25,6 +25,7 @@ from starpulse.schemas import (
     MESSAGES,
     ODS_COLUMNS,
     ODS_RAW,
+    RAW_COLUMNS,
     RAW_OBSERVATIONS,
     SNAPSHOT_COLUMNS,
 )
@@ -32,9 +33,8 @@ from starpulse.session import new_run_dir, remove_scratch, use_utc
 from starpulse.sources import lake
 from starpulse.sources.tables import read_table_stream
 from starpulse.streaming import growth as sgrowth
-from starpulse.streaming import ingest, upserts
+from starpulse.streaming import ingest, stateful, upserts
 from starpulse.streaming.runner import run_to_end, start
-from starpulse.streaming.stateful import dedupe_stream
 
 CHANGELOG = (
     "repo_id long, repo_name string, language string, stars_before long, stars_after long, stars_delta long, "
@@ -96,6 +96,11 @@ def _foreach(spark, root, out, max_files, handler, name: str, processing_time: s
     run_to_end(q)
 
 
+def _scratch(out: str) -> str:
+    """A new folder for one batch's intermediate copies."""
+    return f"{out}/_scratch/{uuid.uuid4().hex[:12]}"
+
+
 def snapshot_daily_upsert(
     spark: SparkSession,
     root: str,
@@ -211,8 +216,8 @@ def stream_hourly_growth(
         day = sgrowth.add_to_log(spark, batch, log)
         if day is None:
             return
-        scratch = f"{out}/_scratch/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        slots = growth.hourly_slots(sgrowth.rows_since(spark, log, last, day)).filter(F.col("hour_slot") >= day)
+        scratch = _scratch(out)
+        slots = growth.hourly_slots(sgrowth.rows_since(spark, log, last, day, scratch)).filter(F.col("hour_slot") >= day)
         ranked = growth.rank_in_slots(slots, scratch=scratch).withColumn("slot_date", F.substring("hour_slot", 1, 10))
         sgrowth.replace_since(spark, ranked, hourly, "slot_date", day)
         remove_scratch(spark, scratch)
@@ -236,8 +241,10 @@ def stream_stars_changelog(
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = sgrowth.add_to_log(spark, batch, log)
         if day is not None:
-            changes = growth.stars_changelog(sgrowth.rows_since(spark, log, last, day))
+            scratch = _scratch(out)
+            changes = growth.stars_changelog(sgrowth.rows_since(spark, log, last, day, scratch))
             sgrowth.replace_since(spark, changes.filter(F.col("snapshot_date") >= day), changelog, "snapshot_date", day)
+            remove_scratch(spark, scratch)
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "changelog", processing_time)
     return lake.read_or_empty(spark, changelog, CHANGELOG).filter(F.col("repo_id").isNotNull()).select(*CHANGELOG_COLUMNS)
@@ -251,13 +258,43 @@ def stream_dedupe_records(
     horizon: str = "10 minutes",
     processing_time: str | None = None,
 ) -> DataFrame:
-    """Drops redeliveries arriving within ``horizon`` of a kept delivery; state expires by watermark."""
+    """Drops redeliveries arriving within ``horizon`` of a kept delivery of the same record."""
     out = out or new_run_dir(spark, "stream_dedupe_records")
     path = f"{out}/ods_trending_dedup"
-    kept = dedupe_stream(_raw_stream(spark, root, max_files_per_trigger), horizon)
-    run_to_end(start(kept.writeStream.format("parquet").option("path", path), f"{out}/_checkpoints/dedupe",
-                     processing_time))
-    return spark.read.schema(RAW_OBSERVATIONS).parquet(path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        stateful.keep_first_deliveries(spark, batch, path, horizon)
+        batch.unpersist()
+
+    stream = ingest.with_ingest_watermark(_raw_stream(spark, root, max_files_per_trigger), horizon, "_insert_time")
+    run_to_end(start(stream.writeStream.foreachBatch(handle), f"{out}/_checkpoints/dedupe", processing_time))
+    return lake.read_or_empty(spark, path, stateful.KEPT).select(*RAW_COLUMNS)
+
+
+def stream_consumer_progress(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+) -> DataFrame:
+    """How far the job has read each shard of the message topics, and how long processing trails the messages.
+
+    Every batch adds the shards that it moved to a progress log.  A batch that
+    runs again after a crash replaces its own entries.
+    """
+    use_utc(spark)
+    out = out or new_run_dir(spark, "stream_consumer_progress")
+    path = f"{out}/consumer_progress"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lake.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
+    messages = ingest.with_processing_time(read_table_stream(spark, root, "crawler_messages", MESSAGES, max_files_per_trigger))
+    progress = stateful.consumer_progress(messages).writeStream.outputMode("update").foreachBatch(handle)
+    run_to_end(start(progress, f"{out}/_checkpoints/progress", processing_time))
+    return stateful.latest_progress(lake.read_or_empty(spark, path, stateful.PROGRESS))
 
 
 def five_minute_movers(
@@ -281,13 +318,15 @@ def five_minute_movers(
         """Rank the windows from ``day`` on, or from the last date written if that is earlier."""
         written = lake.read_or_empty(spark, movers, MOVERS).agg(F.max("window_date")).first()[0]
         day = min(day or written or "", written or "")
-        changes = growth.stars_changelog(sgrowth.rows_since(spark, log, last, day)).filter(F.col("snapshot_date") >= day)
+        scratch = _scratch(out)
+        changes = growth.stars_changelog(sgrowth.rows_since(spark, log, last, day, scratch)).filter(F.col("snapshot_date") >= day)
         windows = sgrowth.five_minute_windows(changes)
         if delay:
             newest = lake.read_or_empty(spark, last, sgrowth.OBSERVATION).agg(F.max("_insert_time").alias("newest"))
             windows = windows.join(newest, F.col("window_end") <= F.col("newest") - F.expr(f"interval {delay}")).drop("newest")
         ranked = sgrowth.rank_windows(windows, n).withColumn("window_date", utc_date_text(F.col("window_start")))
         sgrowth.replace_since(spark, ranked, movers, "window_date", day)
+        remove_scratch(spark, scratch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = sgrowth.add_to_log(spark, batch, log)
@@ -303,5 +342,5 @@ def five_minute_movers(
 __all__ = [
     "ingest_trending_messages", "ingest_detail_messages", "snapshot_daily_upsert", "daily_agg_upsert",
     "hourly_serving_upsert", "stream_lake_and_serving", "stream_hourly_growth", "stream_stars_changelog",
-    "stream_dedupe_records", "five_minute_movers",
+    "stream_dedupe_records", "stream_consumer_progress", "five_minute_movers",
 ]

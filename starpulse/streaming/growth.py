@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starpulse.functions.columns import utc_date_text
-from starpulse.operators.cleaning import read_clean, tiebreak
+from starpulse.operators.cleaning import dedupe_records, read_clean, tiebreak
 from starpulse.operators.keyed import latest_per_key, ord_latest
+from starpulse.session import materialize
 from starpulse.sources import lake
 
 OBSERVATION = T.StructType([
@@ -41,11 +42,13 @@ def add_to_log(spark: SparkSession, batch: DataFrame, path: str) -> str | None:
     first = fresh.agg(F.min("ingest_date")).first()[0]
     if first is None:
         return None
-    log = lake.read_or_empty(spark, path, LOGGED)
-    known = valid(log.join(fresh.select("record_id").distinct(), "record_id", "left_semi"))
-    both = known.withColumn("_known", F.lit(True)).unionByName(fresh.withColumn("_known", F.lit(False)))
-    earliest = F.min("_insert_time").over(Window.partitionBy("record_id"))
-    news = both.withColumn("retracted", F.col("_insert_time") > earliest).filter(F.col("retracted") == F.col("_known"))
+    news = dedupe_records(fresh).withColumn("retracted", F.lit(False))
+    log = lake.read_lake(spark, path, LOGGED)
+    if log is not None:
+        known = valid(log.join(news.select("record_id"), "record_id", "left_semi")).withColumn("retracted", F.lit(True))
+        earliest = F.min("_insert_time").over(Window.partitionBy("record_id"))
+        both = known.unionByName(news).withColumn("_later", F.col("_insert_time") > earliest)
+        news = both.filter(F.col("_later") == F.col("retracted"))
     lake.append(news.select(*LOGGED.fieldNames()), path, ["ingest_date"])
     return first
 
@@ -56,14 +59,15 @@ def valid(log: DataFrame) -> DataFrame:
     return latest_per_key(log, ["record_id", "_insert_time"], order).filter(~F.col("retracted")).select(*OBSERVATION.fieldNames())
 
 
-def rows_since(spark: SparkSession, log_path: str, last_path: str, day: str) -> DataFrame:
+def rows_since(spark: SparkSession, log_path: str, last_path: str, day: str, scratch: str) -> DataFrame:
     """Observations with stars from ``day`` on, and each of their repositories' last one before it.
 
     The latter come from a table with one row per repository and date, which is
-    brought up to date here, so earlier days of the log are not read.
+    brought up to date here, so earlier days of the log are not read.  The
+    observations are written once under ``scratch``, for all that reads them.
     """
     log = lake.read_or_empty(spark, log_path, LOGGED)
-    later = valid(log.filter(F.col("ingest_date") >= day)).filter(F.col("stars").isNotNull())
+    later = materialize(valid(log.filter(F.col("ingest_date") >= day)).filter(F.col("stars").isNotNull()), "later", scratch)
     replace_since(spark, latest_per_key(later, ["repo_id", "ingest_date"], ord_latest()), last_path, "ingest_date", day)
     before = lake.read_or_empty(spark, last_path, OBSERVATION).filter((F.col("ingest_date") < day) & F.col("repo_id").isNotNull())
     seeds = latest_per_key(before.join(later.select("repo_id").distinct(), "repo_id", "left_semi"), ["repo_id"], ord_latest())

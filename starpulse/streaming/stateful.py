@@ -1,90 +1,90 @@
-"""Time-bounded dedup with state across micro-batches.
+"""Streams that remember earlier batches: time-bounded deduplication and consumer progress.
 
-``applyInPandasWithState`` shuffles each micro-batch by key and hands every
-key's new rows, with its state, to a pandas function; the state lives in the
-checkpointed state store and survives restarts.
+Deduplication needs to know which deliveries it kept lately.  The table it
+writes holds exactly that, so the table is its state: each batch reads the ids
+and times kept within the horizon around its own rows, and nothing older.  The
+state therefore expires with time, has one small row per delivery, survives a
+restart, and a batch that runs twice finds its own rows and adds nothing.
+
+Consumer progress is an ordinary streaming aggregate in Spark's state store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from starpulse.functions.columns import utc_date_text
+from starpulse.operators.cleaning import ROW_TIEBREAK, tiebreak
+from starpulse.operators.keyed import latest_per_key
 from starpulse.schemas import RAW_OBSERVATIONS
+from starpulse.sources import lake
 
-DEDUP_STATE = T.StructType([
-    T.StructField("ids", T.ArrayType(T.StringType())),
-    T.StructField("kept_micros", T.ArrayType(T.LongType())),
-])
+KEPT = T.StructType([*RAW_OBSERVATIONS.fields, T.StructField("ingest_date", T.StringType())])
+PROGRESS = "topic string, shard int, message_cnt long, last_offset long, last_msg_time timestamp, proc_time timestamp, batch_id long"
 
 
-def dedupe_step(horizon_micros: int, columns: list[str]):
-    """Per bucket of record ids: keep a row unless a kept row of its id lies within the horizon before it.
+def redelivered_times(deliveries: Column, horizon: Column) -> Column:
+    """Of one record's deliveries, the times whose rows must not be kept.
 
-    Rows are taken in ingest-time order (more stars first at equal times).
-    The state holds, per id, the time of its last kept row; entries whose
-    horizon ends before the watermark are dropped, since no row they could
-    suppress can still arrive in order.  Only pandas is referenced, so
-    executors need no copy of this package.
+    ``deliveries`` is an array of (time, known) in time order; ``known`` marks
+    those kept before.  A new one is dropped when the last kept one before it
+    lies within ``horizon``, and a known one since its row is there already.
+    The fold carries the newly kept times only: at most one per horizon.
     """
+    def keep(state: Column, delivery: Column) -> Column:
+        again = F.coalesce(delivery["time"] <= state["last"] + horizon, F.lit(False))
+        added = F.when(again | delivery["known"], state["kept"]).otherwise(F.concat(state["kept"], F.array(delivery["time"])))
+        last = F.when(again & ~delivery["known"], state["last"]).otherwise(delivery["time"])
+        return F.struct(last.alias("last"), added.alias("kept"))
+
+    nothing = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast("array<timestamp>").alias("kept"))
+    return F.array_except(F.transform(deliveries, lambda d: d["time"]), F.aggregate(deliveries, nothing, keep)["kept"])
+
 
-    def step(key, batches, state):
-        import pandas as pd
-
-        df = pd.concat(list(batches), ignore_index=True)
-        kept = {}
-        if state.exists:
-            ids, times = state.get
-            kept = dict(zip(ids or [], times or []))
-        if not df.empty:
-            df["_t"] = df["_insert_time"].astype("datetime64[us]").astype("int64")
-            df = df.sort_values(["record_id", "_t", "stars"], ascending=[True, True, False],
-                                na_position="last", kind="mergesort")
-            rid = df["record_id"].tolist()
-            ts = df["_t"].tolist()
-            keep = []
-            for pos in range(len(rid)):
-                last = kept.get(rid[pos])
-                if last is None or ts[pos] - last > horizon_micros:
-                    keep.append(pos)
-                    kept[rid[pos]] = ts[pos]
-            out = df.iloc[keep].drop(columns=["_t"])
-        else:
-            out = None
-        newest = max(kept.values(), default=0)
-        kept = {k: v for k, v in kept.items() if v + 2 * horizon_micros >= newest}
-        if kept:
-            state.update((list(kept.keys()), list(kept.values())))
-        elif state.exists:
-            state.remove()
-        if out is not None and len(out):
-            yield out[columns]
-
-    return step
-
-
-def dedupe_stream(raw_stream: DataFrame, horizon: str = "10 minutes", buckets: int = 64) -> DataFrame:
-    """Drop redeliveries that arrive within ``horizon`` of a kept delivery of the same record.
-
-    Record ids are grouped into ``buckets`` hash buckets, so each state call
-    handles many ids at once; ids expire two horizons behind the newest one of
-    their bucket.  There is no watermark, since Spark would drop late rows that
-    are no redeliveries.
+def keep_first_deliveries(spark: SparkSession, batch: DataFrame, path: str, horizon: str) -> None:
+    """Append a batch's rows to the table at ``path``, without redeliveries within ``horizon`` of a kept row.
+
+    Rows without ``record_id`` or ``_insert_time`` are skipped.  Of rows of a
+    record at the same time one stays, the one with most stars.  A late row
+    that precedes all kept ones of its record is no redelivery and stays.
     """
-    micros = _interval_micros(horizon)
-    rows = (
-        raw_stream.filter(F.col("record_id").isNotNull())
-        .withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(buckets)))
-    )
-    return rows.groupBy("_bucket").applyInPandasWithState(
-        dedupe_step(micros, RAW_OBSERVATIONS.fieldNames()), RAW_OBSERVATIONS, DEDUP_STATE, "append",
-        GroupStateTimeout.NoTimeout,
+    length = F.expr(f"interval {horizon}")
+    rows = batch.filter(F.col("record_id").isNotNull() & F.col("_insert_time").isNotNull())
+    span = rows.agg((F.min("_insert_time") - length).alias("start"), F.max("_insert_time").alias("end")).first()
+    if span["end"] is None:
+        return
+    near = F.col("_insert_time").between(F.lit(span["start"]), F.lit(span["end"]))
+    dates = F.col("ingest_date").between(utc_date_text(F.lit(span["start"])), utc_date_text(F.lit(span["end"])))
+    known = lake.read_or_empty(spark, path, KEPT).filter(near & dates)
+    both = rows.select("record_id", "_insert_time", F.lit(False).alias("known")).unionByName(
+        known.select("record_id", "_insert_time", F.lit(True).alias("known")))
+    times = both.groupBy("record_id", F.col("_insert_time").alias("time")).agg(
+        F.bool_or("known").alias("known"), F.bool_or(~F.col("known")).alias("new"))
+    records = times.groupBy("record_id").agg(
+        F.sort_array(F.collect_list(F.struct("time", "known"))).alias("deliveries"), F.bool_or("new").alias("new"))
+    unclear = records.filter(F.col("new") & ((F.size("deliveries") > 1) | F.col("deliveries")[0]["known"]))
+    dropped = unclear.select("record_id", F.explode(redelivered_times(F.col("deliveries"), length)).alias("_insert_time"))
+    single = latest_per_key(rows, ["record_id", "_insert_time"], [F.col("stars").desc_nulls_last(), *tiebreak(ROW_TIEBREAK)])
+    kept = single.join(dropped, ["record_id", "_insert_time"], "left_anti")
+    lake.append(kept.withColumn("ingest_date", utc_date_text(F.col("_insert_time"))).select(*KEPT.fieldNames()), path, ["ingest_date"])
+
+
+def consumer_progress(messages: DataFrame) -> DataFrame:
+    """Per topic and shard: messages so far, greatest offset and time, and when the last ones were processed.
+
+    ``messages`` is a stream with a ``proc_time`` column.  The state has one
+    row per shard, and a busy shard is counted in every task that reads it.
+    """
+    return messages.groupBy("topic", "shard").agg(
+        F.count(F.lit(1)).alias("message_cnt"), F.max("offset_no").alias("last_offset"),
+        F.max("msg_time").alias("last_msg_time"), F.max("proc_time").alias("proc_time"),
     )
 
 
-def _interval_micros(text: str) -> int:
-    amount, unit = text.split()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(amount) * seconds * 1_000_000)
+def latest_progress(log: DataFrame) -> DataFrame:
+    """The newest entry of each shard in the progress log, with the lag in whole seconds."""
+    newest = latest_per_key(log, ["topic", "shard"], [F.col("batch_id").desc()])
+    lag = F.floor((F.unix_micros("proc_time") - F.unix_micros("last_msg_time")) / F.lit(1_000_000))
+    return newest.select("topic", "shard", "message_cnt", "last_offset", "last_msg_time", "proc_time", lag.alias("lag_seconds"))

@@ -15,6 +15,7 @@ from starpulse.operators.snapshot import daily_snapshot
 from starpulse.sources.messages import decode_details
 from starpulse.plans import streams
 from starpulse.schemas import RAW_COLUMNS, RAW_OBSERVATIONS
+from starpulse.streaming import stateful
 from starpulse.streaming.growth import five_minute_windows, rank_windows
 from tests.helpers import assert_same_rows, copy_table, split_table
 
@@ -107,9 +108,9 @@ def brute_force_dedupe(pdf: pd.DataFrame, horizon_s: float) -> pd.DataFrame:
     return pdf.iloc[kept].drop(columns=["_t"])
 
 
-@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
-def test_stream_dedupe_matches_brute_force(spark, data_dir, tmp_path, table_set):
-    src = f"{data_dir}/{table_set}"
+@pytest.mark.parametrize("tables", ["src", "odd_without_ties"])
+def test_stream_dedupe_matches_brute_force(spark, request, tmp_path, tables):
+    src = request.getfixturevalue(tables)
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
     split_table(src, root, RAW, 3, "_insert_time")
     got = streams.stream_dedupe_records(spark, root, out, max_files_per_trigger=1, horizon="10 minutes")
@@ -119,6 +120,37 @@ def test_stream_dedupe_matches_brute_force(spark, data_dir, tmp_path, table_set)
     assert_same_rows(got.select(*RAW_COLUMNS), want)
 
 
+def test_stream_dedupe_keeps_late_rows_and_survives_replays(spark, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    folder = f"{root}/{RAW}.parquet"
+    land(spark, folder, [("a", "2026-02-02T12:00:00", 5), ("b", "2026-02-02T23:55:00", 1), ("b", "2026-02-02T23:55:00", 2)])
+    streams.stream_dedupe_records(spark, root, out)
+    # A late row of "a"; redeliveries of "b" past midnight, nine and eleven minutes after the kept row.
+    land(spark, folder, [("a", "2026-02-02T10:00:00", 4), ("b", "2026-02-03T00:04:00", 3), ("b", "2026-02-03T00:06:00", 4),
+                         ("b", "2026-02-03T00:15:00", 5), (None, "2026-02-03T00:15:00", 6)])
+    streams.stream_dedupe_records(spark, root, out)
+    want = [("a", 4), ("a", 5), ("b", 2), ("b", 4)]
+    assert sorted((r.record_id, r.stars) for r in streams.stream_dedupe_records(spark, root, out).collect()) == want
+    stateful.keep_first_deliveries(spark, spark.read.parquet(folder), f"{out}/ods_trending_dedup", "10 minutes")
+    assert sorted((r.record_id, r.stars) for r in streams.stream_dedupe_records(spark, root, out).collect()) == want
+
+
+def test_consumer_progress_counts_every_message_once_across_restarts(spark, src, tmp_path):
+    root, out, name = str(tmp_path / "in"), str(tmp_path / "out"), "crawler_messages"
+    began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    split_table(src, root, name, 4, None, 0, 2)
+    streams.stream_consumer_progress(spark, root, out, max_files_per_trigger=1)
+    split_table(src, root, name, 4, None, 2, 4)
+    got = streams.stream_consumer_progress(spark, root, out, max_files_per_trigger=1).toPandas()
+    messages = spark.read.parquet(f"{src}/{name}.parquet").toPandas()
+    want = messages.groupby(["topic", "shard"], as_index=False).agg(
+        message_cnt=("value", "size"), last_offset=("offset_no", "max"), last_msg_time=("msg_time", "max"))
+    got = got.sort_values(["topic", "shard"], ignore_index=True)
+    assert got[want.columns].values.tolist() == want.values.tolist()
+    assert got.proc_time.between(began, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).all()
+    assert (got.lag_seconds == (got.proc_time - got.last_msg_time).dt.total_seconds() // 1).all()
+
+
 def test_five_minute_movers_match_brute_force(spark, src, tmp_path):
     root, out = str(tmp_path / "in"), str(tmp_path / "out")
     copy_table(src, root, RAW)
