@@ -65,3 +65,26 @@ def typed_members(text: Column, fields: T.StructType) -> Column:
         return value.alias(field.name)
 
     return F.struct(*[member(f) for f in fields])
+
+
+def array_length(text: Column) -> Column:
+    """Number of elements when the whole text is one JSON array, else NULL."""
+    size = F.size(F.from_json(text, "array<string>"))
+    return F.when(text.rlike(r"^\s*\[") & is_single_json(text), size)
+
+
+def array_elements(text: Column) -> Column:
+    """The elements of a text that is wholly one JSON array, as VARIANTs, which keep their JSON types; else NULL."""
+    return F.when(text.rlike(r"^\s*\[") & is_single_json(text), F.from_json(text, "array<variant>"))
+
+
+def integer_member(value: Column, name: str) -> Column:
+    """An object's member ``name`` when it is a JSON integer that fits 64 bits, else NULL."""
+    member = F.try_variant_get(value, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "bigint"))
+
+
+def text_member(value: Column, name: str) -> Column:
+    """An object's member ``name`` when it is JSON text, else NULL."""
+    member = F.try_variant_get(value, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))

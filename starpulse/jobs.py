@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from starpulse.plans import landing, nightly, raw, rollups, streams
+from starpulse.plans import insights, landing, nightly, provenance, raw, rollups, streams
 
 JOBS = {
     # nightly models and checks (crawl-time dates)
@@ -77,6 +77,18 @@ JOBS = {
     "ingest_search_and_details": landing.ingest_search_and_details,
     "leaderboard_refresh": landing.leaderboard_refresh,
     "rebuild_from_raw_log": landing.rebuild_from_raw_log,
+    # news in the crawled data
+    "star_surges": insights.star_surges,
+    "rising_topics": insights.rising_topics,
+    "repo_renames": insights.repo_renames,
+    "detail_item_state_changes": insights.detail_item_state_changes,
+    "crawl_health_hourly": insights.crawl_health_hourly,
+    "repo_contributors_current": insights.repo_contributors_current,
+    # provenance, retraction and report loads
+    "trace_snapshot_to_messages": provenance.trace_snapshot_to_messages,
+    "lineage_all_layers": provenance.lineage_all_layers,
+    "retract_crawler_run": provenance.retract_crawler_run,
+    "publish_report_tables": provenance.publish_report_tables,
     # streams
     "ingest_trending_messages": streams.ingest_trending_messages,
     "ingest_detail_messages": streams.ingest_detail_messages,

@@ -13,20 +13,20 @@ from starpulse.schemas import REPO_DIM_COLUMNS
 REPO_ATTRS = ["repo_name", "owner", "description", "url", "topics", "license", "is_fork", "created_at"]
 
 
-def repo_dim_scd1(dedup: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One current row per repository: latest attributes and first ingest date.
+def repo_dim_scd1(dedup: DataFrame, as_of: dt.datetime, *extra: str) -> DataFrame:
+    """One current row per repository: latest attributes, with ``extra`` ones, and first ingest date.
 
     A single aggregate per repository (latest row by (_insert_time, record_id)
     and earliest ingest time); it combines partially on the map side, so a
     repository seen in every poll costs one row per input partition.
     """
     per_repo = dedup.groupBy("repo_id").agg(
-        F.max_by(F.struct(*REPO_ATTRS), F.struct("_insert_time", "record_id")).alias("_latest"),
+        F.max_by(F.struct(*REPO_ATTRS, *extra), F.struct("_insert_time", "record_id")).alias("_latest"),
         F.min("_insert_time").alias("_first_seen"),
     )
     return per_repo.select(
         "repo_id",
-        *[F.col("_latest")[c].alias(c) for c in REPO_ATTRS],
+        *[F.col("_latest")[c].alias(c) for c in [*REPO_ATTRS, *extra]],
         utc_date_text(F.col("_first_seen")).alias("first_trending_date"),
     ).select(
         "repo_id", "repo_name", "owner",
@@ -34,7 +34,7 @@ def repo_dim_scd1(dedup: DataFrame, as_of: dt.datetime) -> DataFrame:
         "description", "url", "topics", "license",
         F.lit(None).cast("boolean").alias("is_archived"),
         "is_fork", "created_at", "first_trending_date",
-        F.lit(as_of).cast("timestamp").alias("etl_time"),
+        F.lit(as_of).cast("timestamp").alias("etl_time"), *extra,
     )
 
 
@@ -70,7 +70,7 @@ def language_dim(dedup: DataFrame, categories: DataFrame, as_of: dt.datetime) ->
         F.coalesce(F.col("_cat"), F.lit("Other")).alias("category"),
         F.coalesce(F.col("_main"), F.lit(False)).alias("is_mainstream"),
         utc_date_text(F.col("_first")).alias("first_seen_date"),
-        F.lit(as_of).cast("timestamp").alias("etl_time"),
+        F.lit(as_of).cast("timestamp").alias("etl_time"), *extra,
     )
 
 

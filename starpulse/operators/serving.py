@@ -102,3 +102,20 @@ def read_tiered(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Declared rules of the report tables, checked in this order: may the column be NULL, and its most UTF-8 bytes.
+REPORT_RULES = {
+    "ads_language_trend_1d": {"stat_date": (False, None), "language": (False, 64), "top_repo": (True, 256)},
+    "ads_global_metrics_1d": {"stat_date": (False, None), "hottest_language": (True, 64), "fastest_growing_repo": (True, 256)},
+}
+
+
+def first_broken_rule(rules: dict[str, tuple[bool, int | None]]):
+    """Name of the first column that breaks its declared rule, NULL when the row keeps them all."""
+    def broken(column: str, nullable: bool, most_bytes: int | None):
+        missing = F.lit(False) if nullable else F.col(column).isNull()
+        long = F.lit(False) if most_bytes is None else F.coalesce(F.octet_length(column) > most_bytes, F.lit(False))
+        return F.when(missing | long, F.lit(column))
+
+    return F.coalesce(*[broken(column, *rule) for column, rule in rules.items()])

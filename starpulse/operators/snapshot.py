@@ -17,8 +17,8 @@ from starpulse.operators.keyed import latest_per_key, ord_latest
 from starpulse.schemas import DAILY_AGG_COLUMNS, HOURLY_COLUMNS, SNAPSHOT_COLUMNS
 
 
-def snapshot_rows(obs: DataFrame) -> DataFrame:
-    """Observations projected to the snapshot layout, before choosing one per key.
+def snapshot_rows(obs: DataFrame, *extra: str) -> DataFrame:
+    """Observations projected to the snapshot layout and ``extra`` columns, before choosing one per key.
 
     Rows without repo_id or _insert_time cannot be keyed and are left out.
     ``_record_id`` is kept beside the row so later upserts can order ties.
@@ -32,6 +32,7 @@ def snapshot_rows(obs: DataFrame) -> DataFrame:
         utc_date_text(F.col("_insert_time")).alias("snapshot_date"),
         F.col("_insert_time").alias("etl_time"),
         F.col("record_id").alias("_record_id"),
+        *extra,
     )
 
 
@@ -96,8 +97,8 @@ def daily_range(dedup: DataFrame) -> DataFrame:
     )
 
 
-def hourly_rows(obs: DataFrame) -> DataFrame:
-    """Observations in the serving layout with the placeholder values as written.
+def hourly_rows(obs: DataFrame, *extra: str) -> DataFrame:
+    """Observations in the serving layout, and ``extra`` columns, with the placeholder values as written.
 
     ``stars_increment`` is the crawler's ``stars_1d`` field, ``forks_increment``
     the fork total, and both ranks 0.
@@ -112,6 +113,7 @@ def hourly_rows(obs: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("rank_by_language"),
         F.col("_insert_time").alias("update_time"),
         F.col("record_id").alias("_record_id"),
+        *extra,
     )
 
 
