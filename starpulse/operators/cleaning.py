@@ -79,6 +79,17 @@ def dedupe_details(details: DataFrame) -> DataFrame:
     return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def first_deliveries(details: DataFrame) -> DataFrame:
+    """Detail rows without redeliveries: per ``record_id`` all rows of the earliest delivery time.
+
+    Rows without ``record_id`` all stay, and nothing else is filtered first: an
+    earliest delivery that lacks other fields still makes later ones redeliveries.
+    """
+    earliest = F.rank().over(Window.partitionBy("record_id").orderBy(F.col("_insert_time").asc_nulls_last()))
+    known = details.filter(F.col("record_id").isNotNull()).withColumn("_rank", earliest).filter(F.col("_rank") == 1).drop("_rank")
+    return known.unionByName(details.filter(F.col("record_id").isNull()))
+
+
 def stage_source(obs: DataFrame) -> DataFrame:
     """Staging input: rows with a crawl time, dated by crawl time.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpulse.operators import dims, growth, quality, reports, snapshot, staging as models
-from starpulse.operators.cleaning import clean_raw, dedupe_details, dedupe_records, read_clean, stage_source
+from starpulse.operators.cleaning import clean_raw, dedupe_records, first_deliveries, read_clean, stage_source
 from starpulse.operators.details import detail_metrics, latest_items, payload_items
 from starpulse.plans.common import (
     CRAWLER_STARTED_AT,
@@ -134,7 +134,7 @@ def rebuild_from_raw_log(spark: SparkSession, root: str, as_of: dt.datetime = NI
     ods = save("ods_trending_raw", clean_raw(raw), ["ingest_date"])
     obs = ods.select(*RAW_COLUMNS)
     dedup = save("dwd_observations_dedup", dedupe_records(obs))
-    items = save("dwd_detail_items", latest_items(payload_items(dedupe_details(details_raw))))
+    items = save("dwd_detail_items", latest_items(payload_items(first_deliveries(details_raw))))
     metrics = save("dws_detail_metrics_daily", detail_metrics(payload_items(details_raw)))
     base = snapshot.daily_snapshot(obs)
     snap = save("dwd_repo_snapshot_di", snapshot.enrich_with_details(base, metrics).select(*base.columns),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpulse.operators import growth, reports, serving, snapshot
-from starpulse.operators.cleaning import dedupe_details, dedupe_records
-from starpulse.operators.details import detail_metrics, payload_items
+from starpulse.operators.cleaning import dedupe_details, dedupe_records, first_deliveries
+from starpulse.operators.details import detail_metrics, latest_items, payload_items
 from starpulse.plans.common import (
     DASHBOARD_AS_OF,
     DETAIL_LOG,
@@ -229,13 +229,9 @@ def latest_detail_items(spark: SparkSession, root: str) -> DataFrame:
     Redeliveries (same record id) are dropped first, so they change neither
     an item's version nor its sightings.
     """
-    from starpulse.operators.details import latest_items
-
     use_utc(spark)
     out = new_run_dir(spark, "latest_detail_items")
-    raw = read_table(spark, root, DETAIL_LOG)
-    unique = dedupe_details(raw).unionByName(raw.filter(F.col("record_id").isNull()))
-    items = latest_items(payload_items(unique))
+    items = latest_items(payload_items(first_deliveries(read_table(spark, root, DETAIL_LOG))))
     path = f"{out}/dwd_detail_items"
     lake.replace_partitions(items, path, ["data_type"])
     return spark.read.schema(items.schema).parquet(path).select(*items.columns)

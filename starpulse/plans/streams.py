@@ -116,6 +116,7 @@ def snapshot_daily_upsert(
         batch.persist()
         upserts.reject_keyless(batch, f"{out}/dwd_repo_snapshot_di_rejects", batch_id)
         upserts.upsert_snapshot(batch, path)
+        upserts.fold_when_due(spark, batch_id, path)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "snapshot", processing_time)
@@ -138,6 +139,7 @@ def daily_agg_upsert(
         upserts.reject_keyless(batch, f"{out}/dwd_repo_snapshot_di_rejects", batch_id)
         upserts.upsert_snapshot(batch, snap)
         upserts.refresh_daily_agg(spark, batch, snap, agg)
+        upserts.fold_when_due(spark, batch_id, snap)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "daily_agg", processing_time)
@@ -158,6 +160,7 @@ def hourly_serving_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         upserts.upsert_hourly_serving(batch, path)
+        upserts.fold_when_due(spark, batch_id, hourly_path=path)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "hourly", processing_time)
@@ -184,6 +187,7 @@ def stream_lake_and_serving(
         upserts.upsert_snapshot(batch, snap)
         upserts.refresh_daily_agg(spark, batch, snap, agg)
         upserts.upsert_hourly_serving(batch, hourly)
+        upserts.fold_when_due(spark, batch_id, snap, hourly)
         batch.unpersist()
 
     _foreach(spark, root, out, max_files_per_trigger, handle, "lake_and_serving", processing_time)

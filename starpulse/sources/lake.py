@@ -119,6 +119,75 @@ def stage_copy(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame
     return spark.read.schema(df.schema).parquet(side), side
 
 
+FOLDS = "part string, folder string, folded_at timestamp"
+
+
+def _folded(spark: SparkSession, path: str) -> dict[str, str]:
+    """Of a keyed log's folded partitions, the folder with the current rows; one entry per date or month."""
+    log = read_or_empty(spark, f"{path}/_folds", FOLDS)
+    return {r["part"]: r["folder"] for r in log.groupBy("part").agg(F.max_by("folder", "folded_at").alias("folder")).collect()}
+
+
+def _folder_of(folded: dict[str, str], partition_col: str) -> Column:
+    known = [F.lit(x) for pair in folded.items() for x in pair]
+    return F.coalesce(F.create_map(*known)[F.col(partition_col)], F.lit("first")) if known else F.lit("first")
+
+
+def append_keyed(df: DataFrame, path: str, partition_col: str) -> None:
+    """Append rows to a keyed log, whose readers take the first row per key.
+
+    Each partition, such as a date, has one folder with its current rows.
+    """
+    folder = _folder_of(_folded(df.sparkSession, path), partition_col)
+    append(df.withColumn("folder", folder), path, [partition_col, "folder"])
+
+
+def _stored_keyed(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame | None:
+    folded = _folded(spark, path)
+    places = ["*/folder=first", *[f"{partition_col}={part}/folder={folder}" for part, folder in folded.items()]]
+    stored = T.StructType([*schema.fields, T.StructField("folder", T.StringType())])
+    try:
+        rows = spark.read.option("basePath", path).schema(stored).parquet(*[f"{path}/{place}" for place in places])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return rows.filter(F.col("folder") == _folder_of(folded, partition_col))
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
+    """The current rows of a keyed log; folders that a fold left behind are not read."""
+    rows = _stored_keyed(spark, path, schema, partition_col)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+
+def fold_keyed(
+    spark: SparkSession, path: str, schema: T.StructType, partition_col: str, keys: Sequence[str], order: Sequence[Column]
+) -> list[str]:
+    """Rewrite the partitions that got rows since their last fold with one row per key; returns them.
+
+    So reading a keyed log follows its keys and not its appends.  The rows go
+    to a new folder, and one small file then switches all readers and later
+    appends to it.  A crash before that leaves the old folder in use.  Nothing
+    is removed, since readers may still be on the old one.  One writer at a
+    time may append or fold.
+    """
+    stored = _stored_keyed(spark, path, schema, partition_col)
+    if stored is None:
+        return []
+    changed = stored.groupBy(partition_col).agg(F.max("_metadata.file_modification_time").alias("changed"))
+    folds = read_or_empty(spark, f"{path}/_folds", FOLDS).groupBy(F.col("part").alias(partition_col)).agg(F.max("folded_at").alias("folded_at"))
+    due = changed.join(folds, partition_col, "left").filter(F.col("folded_at").isNull() | (F.col("changed") > F.col("folded_at")))
+    parts = touched_values(due, partition_col)
+    if parts:
+        folder = uuid.uuid4().hex[:12]
+        rows = latest_per_key(stored.filter(F.col(partition_col).isin(*parts)).select(*schema.fieldNames()), keys, order)
+        append(rows.withColumn("folder", F.lit(folder)), path, [partition_col, "folder"])
+        switch = spark.createDataFrame([(part, folder) for part in parts], "part string, folder string")
+        append(switch.withColumn("folded_at", F.current_timestamp()).coalesce(1), f"{path}/_folds")
+    return parts
+
+
 def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
     """Write a table to a fresh version folder under ``base`` and record it as current.
 

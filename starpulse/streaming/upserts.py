@@ -2,7 +2,8 @@
 
 Each micro-batch appends its latest row per key, and readers take the latest
 of those.  So a batch writes no more than it brings, and nothing written is
-ever replaced.  The winner per key is the greatest ORD, not the last arrival:
+ever replaced.  Every ``FOLD_EVERY`` batches the dates that got rows since are
+folded to one row per key.  The winner per key is the greatest ORD, not the last arrival:
 late rows, out-of-order batches and replays after a crash give the same table.
 """
 
@@ -18,6 +19,10 @@ from starpulse.operators.keyed import latest_per_key
 from starpulse.sources import lake
 
 
+# Batches between two folds: readers open at most this many appends per date.
+FOLD_EVERY = 20
+
+
 def snapshot_schema() -> T.StructType:
     fields = [
         ("repo_id", T.LongType()), ("repo_name", T.StringType()), ("description", T.StringType()),
@@ -58,12 +63,12 @@ def reject_keyless(batch: DataFrame, rejects_path: str, batch_id: int) -> None:
 
 def upsert_snapshot(batch: DataFrame, path: str) -> None:
     """Add a batch of raw rows to the daily snapshot."""
-    lake.append(snapshot.daily_snapshot(read_clean(batch), keep_order_column=True), path, ["snapshot_date"])
+    lake.append_keyed(snapshot.daily_snapshot(read_clean(batch), keep_order_column=True), path, "snapshot_date")
 
 
 def current_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The daily snapshot: the latest row of each repository and date."""
-    rows = lake.read_or_empty(spark, path, snapshot_schema())
+    rows = lake.read_keyed(spark, path, snapshot_schema(), "snapshot_date")
     return latest_per_key(rows, ["repo_id", "snapshot_date"], snapshot.snapshot_order())
 
 
@@ -77,10 +82,20 @@ def refresh_daily_agg(spark: SparkSession, batch: DataFrame, snapshot_path: str,
 def upsert_hourly_serving(batch: DataFrame, path: str) -> None:
     """Add a batch to the hourly serving table (placeholder increments as written)."""
     rows = snapshot.hourly_latest(read_clean(batch), keep_order_column=True)
-    lake.append(rows.withColumn("slot_date", F.substring("hour_slot", 1, 10)), path, ["slot_date"])
+    lake.append_keyed(rows.withColumn("slot_date", F.substring("hour_slot", 1, 10)), path, "slot_date")
 
 
 def current_hourly_serving(spark: SparkSession, path: str) -> DataFrame:
     """The hourly serving table: the latest row of each repository and hour slot."""
-    rows = lake.read_or_empty(spark, path, hourly_schema())
+    rows = lake.read_keyed(spark, path, hourly_schema(), "slot_date")
     return latest_per_key(rows, ["repo_id", "hour_slot"], snapshot.hourly_order())
+
+
+def fold_when_due(spark: SparkSession, batch_id: int, snapshot_path: str | None = None, hourly_path: str | None = None) -> None:
+    """After every ``FOLD_EVERY``-th batch, fold the dates of the given tables that got rows since their last fold."""
+    if (batch_id + 1) % FOLD_EVERY:
+        return
+    if snapshot_path:
+        lake.fold_keyed(spark, snapshot_path, snapshot_schema(), "snapshot_date", ["repo_id", "snapshot_date"], snapshot.snapshot_order())
+    if hourly_path:
+        lake.fold_keyed(spark, hourly_path, hourly_schema(), "slot_date", ["repo_id", "hour_slot"], snapshot.hourly_order())

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from starpulse.operators.cleaning import dedupe_records, read_clean
 from starpulse.operators.growth import hourly_growth, stars_changelog
-from starpulse.operators.snapshot import daily_snapshot
+from starpulse.operators.snapshot import daily_snapshot, snapshot_order
 from starpulse.sources.messages import decode_details
 from starpulse.plans import streams
 from starpulse.schemas import RAW_COLUMNS, RAW_OBSERVATIONS
-from starpulse.streaming import stateful
+from starpulse.sources import lake
+from starpulse.streaming import stateful, upserts
 from starpulse.streaming.growth import five_minute_windows, rank_windows
 from tests.helpers import assert_same_rows, copy_table, split_table
 
@@ -95,6 +96,37 @@ def test_snapshot_upsert_is_order_free_and_replay_safe(spark, src, tmp_path):
     assert_same_rows(again, want)
 
 
+def test_folding_keeps_every_row_and_survives_a_crash(spark, src, tmp_path, monkeypatch):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    monkeypatch.setattr(upserts, "FOLD_EVERY", 2)
+    split_table(src, root, RAW, 5, None, 0, 1)
+    streams.snapshot_daily_upsert(spark, root, out)
+    split_table(src, root, RAW, 5, None, 1, 3)
+    write = lake.append
+
+    def crash(df, path, *args):
+        if path.endswith("_folds"):
+            raise RuntimeError("lost before the switch")
+        write(df, path, *args)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(lake, "append", crash)
+        with pytest.raises(Exception, match="lost before the switch"):
+            streams.snapshot_daily_upsert(spark, root, out, max_files_per_trigger=1)
+    got = streams.snapshot_daily_upsert(spark, root, out, max_files_per_trigger=1)
+    seen = spark.read.parquet(f"{root}/{RAW}.parquet")
+    assert_same_rows(got, daily_snapshot(read_clean(seen)))
+    split_table(src, root, RAW, 5, None, 3, 5)
+    assert_same_rows(streams.snapshot_daily_upsert(spark, root, out, max_files_per_trigger=1), daily_snapshot(batch_input(spark, src)))
+    # After a fold the table holds one row per key, and a second fold finds nothing to do.
+    path, keys = f"{out}/dwd_repo_snapshot_di", ["repo_id", "snapshot_date"]
+    fold = (spark, path, upserts.snapshot_schema(), "snapshot_date", keys, snapshot_order())
+    lake.fold_keyed(*fold)
+    assert lake.fold_keyed(*fold) == []
+    rows = lake.read_keyed(spark, path, upserts.snapshot_schema(), "snapshot_date")
+    assert rows.count() == rows.select(*keys).distinct().count() == daily_snapshot(batch_input(spark, src)).count()
+
+
 def brute_force_dedupe(pdf: pd.DataFrame, horizon_s: float) -> pd.DataFrame:
     pdf = pdf[pdf.record_id.notna()].copy()
     pdf["_t"] = pdf["_insert_time"].astype("datetime64[ns, UTC]").astype("int64")
