@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starpulse.session import materialize
 
-KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
+KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
 CHECKED = "arguments string, problem string"
 
 
@@ -36,28 +36,53 @@ def canonical(value: object) -> str:
     return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def problem_with(arguments: object, schema: Mapping | None) -> str | None:
-    """What is wrong with a call's arguments, or None.
+def is_kind(value: object, kind: str) -> bool:
+    """Whether a JSON value has a schema type; a whole number is an integer however it is written."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    if kind == "integer":
+        return isinstance(value, int) or isinstance(value, float) and value.is_integer()
+    return isinstance(value, KINDS.get(kind, ()))
 
-    A schema states ``properties`` with their ``type``, the ``required`` ones,
-    and with ``additionalProperties: false`` that there are no others.
-    """
+
+def problem_with(arguments: object, schema: Mapping | None) -> str | None:
+    """What is wrong with a call's arguments, or None."""
     if schema is None:
         return "unknown tool"
     if not isinstance(arguments, dict):
         return "arguments are not an object"
-    for name in schema.get("required", ()):
-        if name not in arguments:
-            return f"missing argument {name}"
-    for name, value in sorted(arguments.items()):
-        wanted = schema.get("properties", {}).get(name)
-        if wanted is None:
-            if schema.get("additionalProperties", True):
-                continue
-            return f"unexpected argument {name}"
-        kind = KINDS.get(wanted.get("type"), object)
-        if not isinstance(value, kind) or isinstance(value, bool) and kind not in (bool, object):
-            return f"argument {name} is not of type {wanted['type']}"
+    return _broken(arguments, schema, "")
+
+
+def _broken(value: object, schema: Mapping, path: str) -> str | None:
+    """The first rule that a value or anything in it breaks.
+
+    Enforced are ``type`` (one or a list), ``enum``, ``required``,
+    ``properties``, ``additionalProperties: false`` and ``items``.  Others are ignored.
+    """
+    kinds = schema.get("type", ())
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_kind(value, kind) for kind in kinds):
+        return f"argument {path} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        return f"argument {path} is none of the allowed values"
+    below = f"{path}." if path else ""
+    if isinstance(value, dict):
+        for name in schema.get("required", ()):
+            if name not in value:
+                return f"missing argument {below}{name}"
+        known = schema.get("properties", {})
+        for name in sorted(value):
+            if name not in known and schema.get("additionalProperties", True) is False:
+                return f"unexpected argument {below}{name}"
+            problem = _broken(value[name], known.get(name, {}), below + name)
+            if problem:
+                return problem
+    if isinstance(value, list) and "items" in schema:
+        for i, element in enumerate(value):
+            problem = _broken(element, schema["items"], f"{path}[{i}]")
+            if problem:
+                return problem
     return None
 
 
@@ -111,9 +136,11 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
         for tool, text in zip(name, content):
             try:
                 arguments = json.loads(text, parse_constant=_refuse)
-                out.append((canonical(arguments), problem_with(arguments, rules.get(tool))))
+                written_once = canonical(arguments)
             except (TypeError, ValueError, RecursionError):
                 out.append((None, "arguments are not JSON"))
+                continue
+            out.append((written_once, problem_with(arguments, rules.get(tool))))
         return pd.DataFrame(out, columns=["arguments", "problem"])
 
     @F.pandas_udf("string")

@@ -251,3 +251,19 @@ def test_tool_calls_link_in_order(spark):
         "a": (0, "missing argument a", None), "b": (1, None, '{"arguments":{"a":2},"id":"b","name":"add","result":"é \\"x\\""}'),
         "c": (2, "argument a is not of type integer", None), "x": (None, "circular", None),
         "y": (None, "arguments are not JSON", None), "z": (0, "unknown tool", None)}
+
+
+@pytest.mark.parametrize("arguments, problem", [
+    ({"unit": "m"}, None), ({"unit": None, "to": {"x": 2.0}, "tags": ["a", "b"]}, None),
+    ({"unit": "mile"}, "argument unit is none of the allowed values"), ({"unit": 1}, "argument unit is not of type string or null"),
+    ({"to": {}}, "missing argument to.x"), ({"to": {"x": True}}, "argument to.x is not of type integer"),
+    ({"to": {"x": 1, "y": 1}}, "unexpected argument to.y"), ({"tags": ["a", 1]}, "argument tags[1] is not of type string"),
+    ({"other": [1]}, None), ([], "arguments are not an object"),
+])
+def test_argument_schemas_are_enforced_at_any_depth(arguments, problem):
+    schema = {"properties": {
+        "unit": {"type": ["string", "null"], "enum": ["m", "km", None]},
+        "to": {"type": "object", "properties": {"x": {"type": "integer"}}, "required": ["x"], "additionalProperties": False},
+        "tags": {"type": "array", "items": {"type": "string"}},
+    }}
+    assert tool_calls.problem_with(arguments, schema) == problem
