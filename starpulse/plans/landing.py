@@ -18,7 +18,7 @@ from starpulse.plans.common import (
     RAW_LOG,
 )
 from starpulse.schemas import DETAIL_COLUMNS, RAW_COLUMNS
-from starpulse.session import new_run_dir, use_utc
+from starpulse.session import materialize, new_run_dir, use_utc
 from starpulse.sources import lake
 from starpulse.sources.search import build_detail_records, normalize_search_pages as normalize
 from starpulse.sources.tables import read_table
@@ -72,7 +72,7 @@ def ingest_search_and_details(
 
 
 def leaderboard_refresh(
-    spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100
+    spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100, out: str | None = None
 ) -> DataFrame:
     """The five-minute cache refresh: every leaderboard written as a new version with its expiry.
 
@@ -82,14 +82,11 @@ def leaderboard_refresh(
     row per board with its row count and expiry.
     """
     use_utc(spark)
-    out = new_run_dir(spark, "leaderboard_refresh")
+    out = out or new_run_dir(spark, "leaderboard_refresh")
     bound = F.lit(as_of + dt.timedelta(microseconds=1)).cast("timestamp")
     obs = read_clean(read_table(spark, root, RAW_LOG)).filter(F.col("_insert_time") < bound)
-    dedup_path, changes_path = f"{out}/dedup", f"{out}/changelog"
-    dedupe_records(obs).write.parquet(dedup_path)
-    dedup = spark.read.parquet(dedup_path)
-    growth.stars_changelog(dedup).write.parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
+    dedup = materialize(dedupe_records(obs), "dedup", f"{out}/_inputs")
+    changes = materialize(growth.stars_changelog(dedup), "changelog", f"{out}/_inputs")
     expires = as_of + dt.timedelta(minutes=5)
     midnight = dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=as_of.tzinfo)
     recent = changes.filter(F.col("event_time") >= F.lit(midnight - dt.timedelta(minutes=5)).cast("timestamp"))

@@ -88,9 +88,11 @@ def check_star_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def staging_quality_report(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
-    """Appends the five staging tests to the quality log and returns the appended rows."""
-    out = new_run_dir(spark, "staging_quality_report")
+def staging_quality_report(
+    spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF, out: str | None = None
+) -> DataFrame:
+    """Appends the five staging tests to the quality log and returns the log."""
+    out = out or new_run_dir(spark, "staging_quality_report")
     report = quality.staging_quality_report(staging(spark, root), as_of)
     path = f"{out}/quality_check_log"
     lake.append(report, path)
@@ -112,9 +114,10 @@ def batch_lineage_log(
     source: str = "ods_trending_raw",
     target: str = "stg_repo_daily",
     as_of: dt.datetime = NIGHTLY_AS_OF,
+    out: str | None = None,
 ) -> DataFrame:
-    """Appends one lineage row per source batch of the staging table; returns the appended rows."""
-    out = new_run_dir(spark, "batch_lineage_log")
+    """Appends one lineage row per source batch of the staging table and returns the lineage log."""
+    out = out or new_run_dir(spark, "batch_lineage_log")
     rows = quality.batch_lineage(staging(spark, root), source, target, as_of)
     path = f"{out}/lineage_log"
     lake.append(rows, path)

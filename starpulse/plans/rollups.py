@@ -134,19 +134,21 @@ def _changelog_until(spark: SparkSession, root: str, as_of: dt.datetime) -> Data
     return growth.stars_changelog(dedupe_records(_before(observations(spark, root), upto)))
 
 
-def top_repos_today(spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100) -> DataFrame:
-    """Writes the day's leaderboard as a new cached version and returns it."""
-    out = new_run_dir(spark, "top_repos_today")
+def top_repos_today(
+    spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100, out: str | None = None
+) -> DataFrame:
+    """Writes the day's leaderboard as a new cached version, which replaces the last one, and returns it."""
+    out = out or new_run_dir(spark, "top_repos_today")
     board = reports.top_repos(_changelog_until(spark, root, as_of), as_of, n)
     version = lake.write_version(board, f"{out}/leaderboard_global")
     return spark.read.schema(board.schema).parquet(version)
 
 
 def top_repos_by_language_today(
-    spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100
+    spark: SparkSession, root: str, as_of: dt.datetime = DASHBOARD_AS_OF, n: int = 100, out: str | None = None
 ) -> DataFrame:
     """Replaces each language's cached leaderboard (one partition per language) and returns them."""
-    out = new_run_dir(spark, "top_repos_by_language_today")
+    out = out or new_run_dir(spark, "top_repos_by_language_today")
     board = reports.top_repos_by_language(_changelog_until(spark, root, as_of), as_of, n)
     path = f"{out}/leaderboard_by_language"
     # A folder name cannot tell an empty language from none, so partitions go by an encoded copy.
@@ -164,9 +166,11 @@ def _daily_range_for_trend(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.daily_range(deduped(spark, root))
 
 
-def language_trend_daily(spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF) -> DataFrame:
+def language_trend_daily(
+    spark: SparkSession, root: str, as_of: dt.datetime = NIGHTLY_AS_OF, out: str | None = None
+) -> DataFrame:
     """Replaces the report rows of the recomputed dates and returns the report table."""
-    out = new_run_dir(spark, "language_trend_daily")
+    out = out or new_run_dir(spark, "language_trend_daily")
     trend = reports.language_trend(_daily_range_for_trend(spark, root), as_of)
     path = f"{out}/ads_language_trend_1d"
     lake.replace_partitions(trend, path, ["stat_date"])
@@ -208,7 +212,7 @@ def replace_daily_partitions(spark: SparkSession, root: str, cutoff: dt.datetime
         rows = snapshot.snapshot_rows(part)
         lake.upsert_latest(spark, path, rows, ["repo_id", "snapshot_date"], snapshot.snapshot_order(),
                            "snapshot_date", schema)
-    return spark.read.schema(schema).parquet(path).select(*SNAPSHOT_COLUMNS)
+    return lake.read_keyed(spark, path, schema, "snapshot_date").select(*SNAPSHOT_COLUMNS)
 
 
 def dedupe_detail_records(spark: SparkSession, root: str) -> DataFrame:

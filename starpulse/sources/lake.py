@@ -1,12 +1,11 @@
 """Lake writers: appends, partition replacement, keyed upserts, versions and compaction.
 
 Parquet has no MERGE, so a keyed upsert reads only the partitions that the new
-rows touch, merges them with the new rows and overwrites exactly those
-partitions (dynamic partition overwrite).  Other partitions' files are never
-rewritten.  The greatest order value wins, so replaying a batch is harmless.
-Writers only ever add files under the paths they are given, except that a
-dynamic overwrite replaces the partitions it rewrites and an upsert removes
-the staged copy it made once its overwrite has committed.
+rows touch, merges them with the new rows and writes them to a new folder that
+readers switch to.  Other partitions' files are never rewritten.  The greatest
+order value wins, so replaying a batch is harmless.  Writers only ever add
+files under the paths they are given, except that ``replace_partitions``
+overwrites the partitions it brings.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starpulse.operators.keyed import latest_per_key
-from starpulse.session import remove_scratch
 
 
 def read_lake(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
@@ -84,41 +82,25 @@ def upsert_latest(
     partition_col: str,
     schema: T.StructType,
 ) -> list:
-    """Whole-row upsert: per key the row first under ``order`` wins, NULLs included.
+    """Whole-row upsert into a keyed table: per key the row first under ``order`` wins, NULLs included.
 
     ``partition_col`` must be determined by ``keys``, so a key lives in one
-    partition.  Returns the partition values that were rewritten.
+    partition.  Only the partitions of ``updates`` are read and written; their
+    rows go to a new folder that readers switch to, so a crash loses nothing.
+    Returns these partitions.
     """
     updates = updates.select(*schema.fieldNames())
+    stored = _stored_keyed(spark, path, schema, partition_col)
+    if stored is None:
+        append_keyed(latest_per_key(updates, keys, order), path, partition_col)
+        return touched_values(updates, partition_col)
     touched = touched_values(updates, partition_col)
-    if not touched:
-        return []
-    existing = read_lake(spark, path, schema)
-    if existing is None:
-        # Nothing is read from the target, so the winners can be written directly.
-        replace_partitions(latest_per_key(updates, keys, order), path, [partition_col])
-        return touched
-    merged = existing.filter(F.col(partition_col).isin(touched)).unionByName(updates)
-    winners = latest_per_key(merged, keys, order)
-    # The merged rows are materialised before the overwrite removes the old files.
-    staged, staged_path = stage_copy(spark, winners, path)
-    replace_partitions(staged, path, [partition_col])
-    remove_scratch(spark, staged_path)
+    if touched:
+        merged = stored.filter(F.col(partition_col).isin(touched)).select(*schema.fieldNames()).unionByName(updates)
+        _switch_folder(latest_per_key(merged, keys, order), path, partition_col, touched)
     return touched
 
 
-def stage_copy(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, str]:
-    """Write rows to a side folder next to the table; returns them read back, and the folder.
-
-    Overwriting partitions that the same plan reads is unsafe if a task is
-    retried after the old files are gone; a written copy cuts that lineage.
-    The caller removes the folder once the overwrite has committed.
-    """
-    side = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    df.write.parquet(side)
-    return spark.read.schema(df.schema).parquet(side), side
-
-
 FOLDS = "part string, folder string, folded_at timestamp"
 
 
@@ -155,6 +137,14 @@ def _stored_keyed(spark: SparkSession, path: str, schema: T.StructType, partitio
     return rows.filter(F.col("folder") == _folder_of(folded, partition_col))
 
 
+def _switch_folder(rows: DataFrame, path: str, partition_col: str, parts: list[str]) -> None:
+    """Write the rows of whole partitions to a new folder, then make it their current one with one small file."""
+    folder = uuid.uuid4().hex[:12]
+    append(rows.withColumn("folder", F.lit(folder)), path, [partition_col, "folder"])
+    switch = rows.sparkSession.createDataFrame([(part, folder) for part in parts], "part string, folder string")
+    append(switch.withColumn("folded_at", F.current_timestamp()).coalesce(1), f"{path}/_folds")
+
+
 def read_keyed(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
     """The current rows of a keyed log; folders that a fold left behind are not read."""
     rows = _stored_keyed(spark, path, schema, partition_col)
@@ -180,11 +170,8 @@ def fold_keyed(
     due = changed.join(folds, partition_col, "left").filter(F.col("folded_at").isNull() | (F.col("changed") > F.col("folded_at")))
     parts = touched_values(due, partition_col)
     if parts:
-        folder = uuid.uuid4().hex[:12]
-        rows = latest_per_key(stored.filter(F.col(partition_col).isin(*parts)).select(*schema.fieldNames()), keys, order)
-        append(rows.withColumn("folder", F.lit(folder)), path, [partition_col, "folder"])
-        switch = spark.createDataFrame([(part, folder) for part in parts], "part string, folder string")
-        append(switch.withColumn("folded_at", F.current_timestamp()).coalesce(1), f"{path}/_folds")
+        rows = stored.filter(F.col(partition_col).isin(*parts)).select(*schema.fieldNames())
+        _switch_folder(latest_per_key(rows, keys, order), path, partition_col, parts)
     return parts
 
 

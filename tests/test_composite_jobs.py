@@ -3,12 +3,15 @@
 import json
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starpulse.operators.cleaning import read_clean
 from starpulse.operators.snapshot import daily_agg, daily_snapshot, hourly_latest
 from starpulse.plans import landing, nightly, raw, rollups, streams
-from tests.helpers import copy_table, split_table
+from starpulse.sources import lake
+from tests.helpers import assert_same_rows, copy_table, split_table
 
 RAW = "trending_observations"
 
@@ -53,6 +56,55 @@ def test_lake_and_serving_stream_equals_batch_tables(spark, data_dir, tmp_path):
     assert got["dws_repo_hourly_agg"] == hourly_latest(obs).count()
 
 
+def test_second_runs_append_to_logs_and_replace_boards(spark, data_dir, tmp_path):
+    root, out = f"{data_dir}/sf0.001", str(tmp_path)
+    for job, runs_kept in [
+        (nightly.staging_quality_report, 2), (nightly.batch_lineage_log, 2), (rollups.language_trend_daily, 1),
+        (rollups.top_repos_today, 1), (rollups.top_repos_by_language_today, 1),
+    ]:
+        once = job(spark, root, out=out).count()
+        assert once and job(spark, root, out=out).count() == runs_kept * once
+
+
+def test_leaderboard_refresh_writes_the_single_boards(spark, data_dir, tmp_path):
+    root, out = f"{data_dir}/sf0.001", str(tmp_path)
+    for _ in range(2):
+        got = {r.board: r.row_count for r in landing.leaderboard_refresh(spark, root, out=out).collect()}
+
+    def board(name):
+        return spark.read.parquet(lake.current_version(spark, f"{out}/{name}"))
+
+    assert_same_rows(board("top_repos"), rollups.top_repos_today(spark, root))
+    assert_same_rows(board("top_repos_by_language"), rollups.top_repos_by_language_today(spark, root))
+    assert_same_rows(board("repo_detail"), raw.repo_detail_as_of(spark, root))
+    assert board("five_minute_movers").count() == got["five_minute_movers"]
+
+
+def test_crash_in_a_keyed_load_loses_nothing(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path), T.StructType.fromDDL("k long, day string, v long")
+    write = lake.append
+
+    def load(*rows):
+        lake.upsert_latest(spark, path, spark.createDataFrame(rows, schema), ["k"], [F.desc("v")], "day", schema)
+
+    def crash(df, where, *args):
+        if where.endswith("_folds"):
+            raise RuntimeError("lost before the switch")
+        write(df, where, *args)
+
+    def table():
+        return sorted(tuple(r) for r in lake.read_keyed(spark, path, schema, "day").collect())
+
+    load((1, "a", 1), (2, "a", 5), (3, "b", 1))
+    with monkeypatch.context() as broken:
+        broken.setattr(lake, "append", crash)
+        with pytest.raises(RuntimeError, match="lost before the switch"):
+            load((1, "a", 2), (2, "a", 3), (4, "c", 1))
+    assert table() == [(1, "a", 1), (2, "a", 5), (3, "b", 1)]
+    load((1, "a", 2), (2, "a", 3), (4, "c", 1))
+    assert table() == [(1, "a", 2), (2, "a", 5), (3, "b", 1), (4, "c", 1)]
+
+
 def test_crawl_landing_appends_records_rejects_and_details(spark, data_dir):
     root = f"{data_dir}/odd"
     got = counts(landing.ingest_search_and_details(spark, root))

@@ -226,7 +226,7 @@ def test_replace_daily_partitions_leaves_other_days_alone(spark, data_dir, tmp_p
     load, between = rollups.lake.upsert_latest, []
 
     def times():
-        table = str(tmp_path / "replace_daily_partitions" / "*" / "dwd_repo_snapshot_di" / "snapshot_date=*" / "*.parquet")
+        table = str(tmp_path / "replace_daily_partitions" / "*" / "dwd_repo_snapshot_di" / "snapshot_date=*" / "*" / "*.parquet")
         return {p: os.stat(p).st_mtime_ns for p in glob.glob(table)}
 
     def timed_load(*args, **kwargs):
