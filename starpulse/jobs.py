@@ -26,6 +26,7 @@ JOBS = {
     "staging_quality_report": nightly.staging_quality_report,
     "trace_to_raw": nightly.trace_to_raw,
     "batch_lineage_log": nightly.batch_lineage_log,
+    "nightly_restatements": nightly.nightly_restatements,
     "compact_raw_log": nightly.compact_raw_log,
     "nightly_models_and_checks": nightly.nightly_models_and_checks,
     # raw log, dedup and dimensions
@@ -81,6 +82,7 @@ JOBS = {
     "star_surges": insights.star_surges,
     "rising_topics": insights.rising_topics,
     "repo_renames": insights.repo_renames,
+    "trending_stays": insights.trending_stays,
     "detail_item_state_changes": insights.detail_item_state_changes,
     "crawl_health_hourly": insights.crawl_health_hourly,
     "repo_contributors_current": insights.repo_contributors_current,

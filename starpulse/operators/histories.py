@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starpulse.functions.columns import parse_iso_timestamp, utc_date_text
@@ -69,3 +69,38 @@ def detail_item_state_changes(details: DataFrame) -> DataFrame:
         "repo_id", "data_type", "item_id", F.col("before").alias("state_before"), F.col("after").alias("state_after"),
         "seen_before", "seen_after",
     )
+
+
+def trending_stays(obs: DataFrame, gap: str = "24 hours") -> DataFrame:
+    """Each repository's unbroken stays on the trending list, by crawl time.
+
+    A sighting more than ``gap`` after the previous one starts a new stay.  A
+    day's sightings of a repository are summed up per stay first, so only those
+    sums of a repository come together.
+    """
+    length = F.expr(f"interval {gap}")
+    sightings = obs.select("repo_id", parse_iso_timestamp(F.col("event_time")).alias("seen_at"), "stars").filter(
+        F.col("repo_id").isNotNull() & F.col("seen_at").isNotNull()
+    ).groupBy("repo_id", "seen_at").agg(F.max("stars").alias("stars")).withColumn("_day", utc_date_text(F.col("seen_at")))
+    steps = with_previous(sightings, ["repo_id"], "_day", ["seen_at"], ["seen_at"])
+    starts = F.when(F.col("prev_seen_at").isNull() | (F.col("seen_at") > F.col("prev_seen_at") + length), 1).otherwise(0)
+    in_day = F.sum("starts").over(Window.partitionBy("repo_id", "_day").orderBy("seen_at"))
+    with_stars = F.col("stars").isNotNull()
+    pieces = steps.withColumn("starts", starts).withColumn("piece", in_day).groupBy("repo_id", "_day", "piece").agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"), F.count(F.lit(1)).alias("sightings"),
+        F.max("starts").alias("starts"),
+        F.min(F.when(with_stars, F.struct("seen_at", "stars"))).alias("first_stars"),
+        F.max(F.when(with_stars, F.struct("seen_at", "stars"))).alias("last_stars"),
+    )
+    in_time = Window.partitionBy("repo_id").orderBy("first_seen")
+    stays = pieces.withColumn("stay_no", F.sum("starts").over(in_time)).groupBy("repo_id", "stay_no").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"),
+        (F.max("last_stars")["stars"] - F.min("first_stars")["stars"]).alias("stars_gained"),
+    )
+    newest = sightings.agg(F.max("seen_at")).first()[0]
+    away = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
+    return stays.select(
+        "repo_id", "stay_no", "first_seen", "last_seen", "sightings", "stars_gained",
+        F.floor(away / F.lit(1_000_000)).alias("away_seconds"),
+        (F.col("last_seen") + length >= F.lit(newest).cast("timestamp")).alias("ongoing"),
+    )

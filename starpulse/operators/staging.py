@@ -121,3 +121,30 @@ def rank_within_language(staging: DataFrame) -> DataFrame:
     )
     order = [F.col("stars").desc_nulls_last(), F.col("repo_id").asc(), F.col("snapshot_date").asc()]
     return distributed_row_number(keyed, order, ("language",), "rank_by_language")
+
+
+def on_time(hour: int = 0, minute: int = 30):
+    """Whether a staged row had arrived when the nightly run first published its crawl date, on the next day."""
+    run = F.col("snapshot_date").cast("timestamp") + F.expr(f"interval 1 day {hour} hours {minute} minutes")
+    return F.col("_insert_time") < run
+
+
+def nightly_restatements(staged: DataFrame) -> DataFrame:
+    """Repository-days whose first published stars or forks were missing or wrong because rows arrived late.
+
+    ``settled_at`` is when the rows seen so far first gave both final values.
+    One aggregate per repository and day; redelivered rows change nothing.
+    """
+    def reached(column: str):
+        """Arrival of the first row that has the final value; NULL when there is no value."""
+        return F.min(F.when(F.col(column).isNotNull(), F.struct(-F.col(column), "_insert_time")))["_insert_time"]
+
+    early = on_time()
+    days = staged.filter(F.col("repo_id").isNotNull() & F.col("snapshot_date").isNotNull()).groupBy("repo_id", "snapshot_date").agg(
+        (~F.bool_or(early)).alias("missing"),
+        F.max(F.when(early, F.col("stars"))).alias("stars_published"), F.max("stars").alias("stars_final"),
+        F.max(F.when(early, F.col("forks"))).alias("forks_published"), F.max("forks").alias("forks_final"),
+        F.greatest(F.min("_insert_time"), reached("stars"), reached("forks")).alias("settled_at"),
+    )
+    same = F.col("stars_published").eqNullSafe(F.col("stars_final")) & F.col("forks_published").eqNullSafe(F.col("forks_final"))
+    return days.filter(F.col("missing") | ~same)

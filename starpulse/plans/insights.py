@@ -31,6 +31,12 @@ def repo_renames(spark: SparkSession, root: str) -> DataFrame:
     return histories.repo_renames(read_table(spark, root, RAW_LOG))
 
 
+def trending_stays(spark: SparkSession, root: str, gap: str = "24 hours") -> DataFrame:
+    """Each repository's unbroken stays on the trending list, with what it gained and how long it was away."""
+    use_utc(spark)
+    return histories.trending_stays(read_table(spark, root, RAW_LOG), gap)
+
+
 def detail_item_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each change of state of an issue or pull request between two consecutive sightings."""
     use_utc(spark)

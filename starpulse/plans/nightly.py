@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starpulse.operators import quality, staging as models
 from starpulse.plans.common import NIGHTLY_AS_OF, RAW_LOG, observations, staged, staging
-from starpulse.session import new_run_dir, use_utc
+from starpulse.session import materialize, new_run_dir, use_utc
 from starpulse.sources import lake
 from starpulse.sources.tables import read_table
 
@@ -124,6 +124,24 @@ def batch_lineage_log(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def nightly_restatements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Finds the repository-days that late rows made wrong after they were published, and publishes their dates again.
+
+    The staging table first holds what each nightly run knew.  Then only the
+    affected dates are replaced by what all rows give.
+    """
+    out = out or new_run_dir(spark, "nightly_restatements")
+    path = f"{out}/stg_repo_daily"
+    rows = staged(spark, root)
+    if lake.read_lake(spark, path) is None:
+        lake.replace_partitions(models.stage_repo_daily(rows.filter(models.on_time())), path, ["snapshot_date"])
+    found = materialize(models.nightly_restatements(rows), "restatements")
+    dates = found.select("snapshot_date").distinct()
+    lake.replace_partitions(
+        models.stage_repo_daily(rows.join(F.broadcast(dates), "snapshot_date", "left_semi")), path, ["snapshot_date"])
+    return found
+
+
 def compact_raw_log(spark: SparkSession, root: str, max_records_per_file: int = 1_000_000) -> DataFrame:
     """Compacts the raw log into sorted files at a new destination and returns the compacted rows."""
     use_utc(spark)
@@ -171,5 +189,5 @@ __all__ = [
     "stage_source_rows", "staging_repo_daily", "best_row_per_day", "dim_repo_versions",
     "fact_repo_hourly_model", "rank_stars_overall", "rank_stars_within_language",
     "check_not_null_keys", "check_unique_keys", "check_star_range", "staging_quality_report",
-    "trace_to_raw", "batch_lineage_log", "compact_raw_log", "nightly_models_and_checks",
+    "trace_to_raw", "batch_lineage_log", "nightly_restatements", "compact_raw_log", "nightly_models_and_checks",
 ]

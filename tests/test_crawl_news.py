@@ -10,7 +10,7 @@ from starpulse.operators.details import latest_items, payload_items
 from starpulse.operators.histories import detail_item_state_changes
 from starpulse.operators.responses import repo_contributors_current
 from starpulse.operators.serving import REPORT_RULES, first_broken_rule
-from starpulse.plans import provenance
+from starpulse.plans import nightly, provenance
 from starpulse.schemas import RAW_DETAILS, RAW_OBSERVATIONS
 from starpulse.sources import lake
 from tests.helpers import assert_same_rows, rows
@@ -130,3 +130,18 @@ def test_first_broken_rule_counts_bytes(spark):
     df = spark.createDataFrame([(None, "x"), ("ok", "é" * 33), ("ok", None), ("ok", "é" * 32)], "a string, b string")
     broken = df.select(first_broken_rule({"a": (False, None), "b": (True, 64)}).alias("c")).collect()
     assert [r.c for r in broken] == ["a", "b", None, None]
+
+
+def test_restated_days_replace_only_their_dates(spark, tmp_path):
+    # Made-up observations: the second row of 1 February arrives after the nightly run has published that day.
+    data = [("a", 1, 5, "2026-02-01T10:00:00+00:00", at("2026-02-01T10:01:00")), ("b", 1, 8, "2026-02-01T23:59:00+00:00", at("2026-02-02T00:30:00")),
+            ("c", 1, 9, "2026-02-02T10:00:00+00:00", at("2026-02-02T10:01:00")), ("d", 2, 3, "2026-02-03T10:00:00+00:00", at("2026-02-05T00:00:00"))]
+    known = spark.createDataFrame(data, "record_id string, repo_id long, stars long, event_time string, _insert_time timestamp")
+    spark.createDataFrame([], RAW_OBSERVATIONS).unionByName(known, allowMissingColumns=True).write.parquet(f"{tmp_path}/in/trending_observations.parquet")
+    out = f"{tmp_path}/out"
+    for _ in range(2):
+        got = nightly.nightly_restatements(spark, f"{tmp_path}/in", out)
+    assert [(str(r.snapshot_date), r.missing, r.stars_published, r.stars_final) for r in got.orderBy("snapshot_date").collect()] == [
+        ("2026-02-01", False, 5, 8), ("2026-02-03", True, None, 3)]
+    table = spark.read.parquet(f"{out}/stg_repo_daily").orderBy("snapshot_date").collect()
+    assert [(str(r.snapshot_date), r.stars) for r in table] == [("2026-02-01", 8), ("2026-02-02", 9), ("2026-02-03", 3)]
