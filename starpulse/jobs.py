@@ -45,6 +45,8 @@ JOBS = {
     "repo_dim_current": raw.repo_dim_current,
     "repo_dim_incremental_merge": raw.repo_dim_incremental_merge,
     "quarantine_bad_messages": raw.quarantine_bad_messages,
+    "message_field_profile": raw.message_field_profile,
+    "anonymize_detail_log": raw.anonymize_detail_log,
     "upsert_config_columns": raw.upsert_config_columns,
     # ingest-time rollups, growth and reports
     "daily_range_agg": rollups.daily_range_agg,
@@ -86,6 +88,9 @@ JOBS = {
     "detail_item_state_changes": insights.detail_item_state_changes,
     "crawl_health_hourly": insights.crawl_health_hourly,
     "repo_contributors_current": insights.repo_contributors_current,
+    "developer_communities": insights.developer_communities,
+    "repo_text_search": insights.repo_text_search,
+    "forecast_stars_7d": insights.forecast_stars_7d,
     # provenance, retraction and report loads
     "trace_snapshot_to_messages": provenance.trace_snapshot_to_messages,
     "lineage_all_layers": provenance.lineage_all_layers,

@@ -18,6 +18,7 @@ UTC = dt.timezone.utc
 NIGHTLY_AS_OF = dt.datetime(2026, 3, 4, tzinfo=UTC)
 DASHBOARD_AS_OF = dt.datetime(2026, 3, 3, 12, 0, 0, tzinfo=UTC)
 RETENTION_AS_OF = dt.datetime(2026, 6, 10, tzinfo=UTC)
+FORECAST_AS_OF = dt.datetime(2026, 2, 25, tzinfo=UTC)
 LOAD_CUTOFF = dt.datetime(2026, 2, 20, tzinfo=UTC)
 TIER_START = dt.datetime(2026, 2, 20, tzinfo=UTC)
 TIER_END = dt.datetime(2026, 3, 4, tzinfo=UTC)

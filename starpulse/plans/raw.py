@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starpulse.operators import cleaning, dims, reports
+from starpulse.operators import cleaning, dims, json_logs, reports
 from starpulse.plans.common import (
     CREATED_AFTER,
     DASHBOARD_AS_OF,
+    DETAIL_LOG,
     LOAD_CUTOFF,
     NIGHTLY_AS_OF,
     RAW_LOG,
@@ -164,3 +165,17 @@ def language_dim_incremental_merge(
     merged = dims.merge_language_dim(existing, batch)
     lake.write_version(merged, base)
     return spark.read.schema(first.schema).parquet(lake.current_version(spark, base))
+
+
+def message_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the topics' JSON messages by type and time, so that new, changed or vanished ones are noticed."""
+    use_utc(spark)
+    return json_logs.field_profile(read_table(spark, root, "crawler_messages"))
+
+
+def anonymize_detail_log(spark: SparkSession, root: str, secret: str = "example", out: str | None = None) -> DataFrame:
+    """Writes a copy of the detail log that can be shared, with pseudonyms for people's logins, and returns it."""
+    use_utc(spark)
+    out = out or new_run_dir(spark, "anonymize_detail_log")
+    shared = json_logs.anonymize_logins(read_table(spark, root, DETAIL_LOG), secret)
+    return spark.read.schema(shared.schema).parquet(lake.write_version(shared, f"{out}/api_raw_details_shared"))
