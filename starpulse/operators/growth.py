@@ -148,55 +148,45 @@ def trailing_growth(dedup: DataFrame, horizons: dict[str, int] | None = None) ->
     ``stars_1d`` / ``stars_7d`` = stars minus the stars of the repository's
     latest row at or before t - 24 h / t - 7 d (0 without such a row).
 
-    The as-of lookup needs no per-repository window over raw rows.  Every
-    row is unioned with one probe per horizon at its target time, and the
-    union is windowed per (repo_id, UTC day): the last data row at or before a
-    probe inside its day answers it, and the day's first row gives
-    ``daily_stars``.  A probe with no earlier row in its day takes the last
-    value of the repository's earlier days, from a window over one summary row
-    per (repo_id, day).  A final aggregate per record id puts each row's
-    answers back together.
+    The log is read once: every row also becomes one probe per horizon, at its
+    target time.  A window per (repo_id, UTC day) answers the probes that have a
+    data row before them in their day, and the day's first row gives
+    ``daily_stars``.  The other probes meet the last data row of each earlier
+    day in a window per repository.  Those are the probes before a day's first
+    poll, so a repository in every poll does not fill one task.  A final
+    aggregate per record id puts each row's answers back together.
     """
     horizons = horizons or {"stars_1d": 24 * 3600, "stars_7d": 7 * 24 * 3600}
     rows = dedup.filter(F.col("stars").isNotNull()).select(
-        "record_id", "repo_id", "_insert_time", "stars", F.unix_micros("_insert_time").alias("_t")
-    )
-    day = F.lit(86_400_000_000)
-    data = rows.select(
-        "repo_id", "_t", F.lit(0).alias("_kind"), "record_id", "stars", F.col("record_id").alias("_for"),
-        F.lit("").alias("_horizon"),
-    )
-    parts = [data]
-    for name, seconds in horizons.items():
-        parts.append(rows.select(
-            "repo_id", (F.col("_t") - F.lit(seconds * 1_000_000)).alias("_t"), F.lit(1).alias("_kind"),
-            F.lit(None).cast("string").alias("record_id"), F.lit(None).cast("bigint").alias("stars"),
-            F.col("record_id").alias("_for"), F.lit(name).alias("_horizon"),
-        ))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
-    both = both.withColumn("_day", F.floor(F.col("_t") / day))
-    ordered = Window.partitionBy("repo_id", "_day").orderBy("_t", "_kind", "record_id")
+        "record_id", "repo_id", "stars", F.unix_micros("_insert_time").alias("_seen"))
+    back = {"": 0, **horizons}
+    probes = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_horizon"), F.lit(seconds * 1_000_000).cast("bigint").alias("_back")) for name, seconds in back.items()]))
+    both = rows.select("*", probes.alias("_probe")).select(
+        "repo_id", F.col("record_id").alias("_for"), F.col("_probe._horizon").alias("_horizon"),
+        (F.col("_seen") - F.col("_probe._back")).alias("_t"),
+        F.when(F.col("_probe._horizon") == "", F.col("stars")).alias("stars"),
+        F.when(F.col("_probe._horizon") == "", F.col("record_id")).alias("record_id"),
+    ).withColumn("_day", F.floor(F.col("_t") / 86_400_000_000))
+    is_data = F.col("_horizon") == ""
+    # At one instant data rows come before probes.
+    order = ["_t", F.col("record_id").asc_nulls_last()]
+    ordered = Window.partitionBy("repo_id", "_day").orderBy(*order)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.struct("_t", "record_id")
     both = both.select(
         "*",
         F.last("stars", ignorenulls=True).over(running).alias("_in_day"),
         F.first("stars", ignorenulls=True).over(whole).alias("_day_first"),
-        F.last("stars", ignorenulls=True).over(whole).alias("_day_last"),
-    )
-    summary = both.groupBy("repo_id", "_day").agg(F.max("_day_last").alias("_day_last"))
-    before = Window.partitionBy("repo_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        "repo_id", "_day", F.last("_day_last", ignorenulls=True).over(before).alias("_before_day")
-    )
-    answered = both.join(summary, ["repo_id", "_day"], "left").select(
-        "_for", "_kind", "_horizon", "repo_id", "_t", "stars",
-        F.when(F.col("_kind") == 0, F.col("stars") - F.col("_day_first")).alias("_daily"),
-        F.coalesce(F.col("_in_day"), F.col("_before_day")).alias("_then"),
+        (is_data & (place == F.max(F.when(is_data, place)).over(whole))).alias("_ends_day"),
+    ).withColumn("_inner_day", F.when(F.col("_in_day").isNotNull() & ~F.coalesce("_ends_day", F.lit(False)), F.col("_day")))
+    across = Window.partitionBy("repo_id", "_inner_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = both.select(
+        "_for", "_horizon", "repo_id", "_t", "stars",
+        F.when(is_data, F.col("stars") - F.col("_day_first")).alias("_daily"),
+        F.coalesce(F.col("_in_day"), F.last("stars", ignorenulls=True).over(across)).alias("_then"),
     )
-    is_data = F.col("_kind") == 0
     per_row = answered.groupBy(F.col("_for").alias("record_id")).agg(
         F.max(F.when(is_data, F.col("repo_id"))).alias("repo_id"),
         F.max(F.when(is_data, F.col("_t"))).alias("_t"),

@@ -51,26 +51,25 @@ def language_trend(daily: DataFrame, as_of: dt.datetime) -> DataFrame:
 def global_metrics(hourly: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per date: repositories seen, stars and forks added, stars per repository, hottest language, top repo.
 
-    Hourly rows roll up to repository-days and language-days first, so each
-    daily figure is a small aggregate of aggregates.
+    One pass rolls the hourly rows up to repository-days and language-days, so
+    each daily figure is a small aggregate of aggregates.
     """
     h = hourly.withColumn("stat_date", F.to_date(F.substring("hour_slot", 1, 10)))
-    repo_day = h.groupBy("stat_date", "repo_id").agg(
+    parts = h.groupingSets([["stat_date", "repo_id"], ["stat_date", "language"]], "stat_date", "repo_id", "language").agg(
+        (F.grouping("language") == 1).alias("_of_repo"),
         F.sum("stars_increment").alias("stars_added"),
         F.sum("forks_increment").alias("forks_added"),
         F.max_by("repo_name", "hour_slot").alias("repo_name"),
     )
-    days = repo_day.groupBy("stat_date").agg(
-        F.count(F.lit(1)).alias("total_trending_repos"),
-        F.sum("stars_added").alias("total_stars_added"),
-        F.sum("forks_added").alias("total_forks_added"),
-        F.min_by("repo_name", F.struct(-F.col("stars_added"), F.col("repo_id"))).alias("fastest_growing_repo"),
+    of_repo = F.col("_of_repo")
+    days = parts.groupBy("stat_date").agg(
+        F.count_if(of_repo).alias("total_trending_repos"),
+        F.sum(F.when(of_repo, F.col("stars_added"))).alias("total_stars_added"),
+        F.sum(F.when(of_repo, F.col("forks_added"))).alias("total_forks_added"),
+        F.min_by("repo_name", F.when(of_repo, F.struct(-F.col("stars_added"), F.col("repo_id")))).alias("fastest_growing_repo"),
+        F.min_by("language", F.when(~of_repo, F.struct(-F.col("stars_added"), F.col("language")))).alias("hottest_language"),
     )
-    lang_day = h.groupBy("stat_date", "language").agg(F.sum("stars_increment").alias("_lang_stars"))
-    hottest = lang_day.groupBy("stat_date").agg(
-        F.min_by("language", F.struct(-F.col("_lang_stars"), F.col("language"))).alias("hottest_language")
-    )
-    return days.join(hottest, "stat_date", "left").select(
+    return days.select(
         "stat_date",
         F.col("total_trending_repos").cast("bigint").alias("total_trending_repos"),
         F.col("total_stars_added").cast("bigint").alias("total_stars_added"),

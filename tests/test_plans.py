@@ -43,3 +43,8 @@ def test_time_bounds_reach_the_scan(spark, root, job, bound):
 def test_scans_read_only_needed_columns(spark, root):
     scans = [line for line in plan(JOBS["hourly_growth"](spark, root)).split("\n") if "FileScan" in line]
     assert scans and all("description" not in line for line in scans)
+
+
+@pytest.mark.parametrize("job", ["trailing_star_growth", "global_metrics_daily"])
+def test_growth_jobs_read_the_log_once(spark, root, job):
+    assert plan(JOBS[job](spark, root)).count("FileScan") == 1
