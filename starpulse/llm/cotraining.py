@@ -25,6 +25,9 @@ ROUNDS = 4
 SURE = 0.95
 PAGE_SPACE = SPACE // 8  # features below this are the page's, the others are the text's
 
+CAPITALS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)
+SYMBOLS = np.frombuffer(b"$%&*#|!", np.uint8)
+
 
 def _hashed(*values: object) -> int:
     raw = np.frombuffer(repr(values).encode(), np.uint8)
@@ -32,33 +35,38 @@ def _hashed(*values: object) -> int:
 
 
 def page_features(rows: pa.RecordBatch, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Site, language and length as given with the page, and the layout: lines, capitals, symbols, separators."""
+    """Site, language and length as given with the page, and its layout in lines; no letter or word is looked at."""
     at, found = [], []
     for i, (site, language, t) in enumerate(zip(rows.column("site").to_pylist(), rows.column("language").to_pylist(), texts)):
         n = len(t) + 1
         lines = t.count("\n") + 1
-        capitals = sum(map(t.count, "AEINORST")) / n
-        symbols = sum(map(t.count, "$%&*#|!")) / n
         page = (("site", site), ("language", language), ("length", n.bit_length()), ("lines", lines.bit_length()),
-                ("line length", (n // lines).bit_length()), ("capitals", int(20 * capitals)), ("symbols", int(40 * symbols)))
+                ("line length", (n // lines).bit_length()))
         found += [_hashed(*x) for x in page]
         at += [i] * len(page)
     return np.array(at, np.int64), np.array(found, np.int64)
 
 
-def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Words with their case and signs, and their last three bytes."""
+def text_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Words with their case and signs, their last three bytes, and the shares of capitals and of symbols."""
     raw, ends = joined_bytes(texts, lower=False)
     starts, stops = word_bounds(raw)
     rows = np.searchsorted(ends, starts)
     tails = slice_hashes(raw, np.maximum(starts, stops - 3), stops)
-    hashed = np.concatenate([slice_hashes(raw, starts, stops), mixed(tails + np.uint64(1))])
-    return np.tile(rows, 2), PAGE_SPACE + (hashed % np.uint64(SPACE - PAGE_SPACE)).astype(np.int64)
+    sizes = np.diff(ends, prepend=0) + 1
+    shares = []
+    for kind, (marks, steps) in enumerate(((CAPITALS, 20), (SYMBOLS, 40))):
+        counts = np.diff(np.append(0, np.cumsum(np.isin(raw, marks)))[ends], prepend=0)
+        shares.append(mixed((steps * counts // sizes * 4 + kind + 2).astype(np.uint64)))
+    hashed = np.concatenate([slice_hashes(raw, starts, stops), mixed(tails + np.uint64(1)), *shares])
+    documents = np.arange(len(texts))
+    found = PAGE_SPACE + (hashed % np.uint64(SPACE - PAGE_SPACE)).astype(np.int64)
+    return np.concatenate([rows, rows, documents, documents]), found
 
 
 def both_views(rows: pa.RecordBatch, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The features of both views together; their numbers tell the views apart."""
-    (a, b), (c, d) = page_features(rows, texts), word_features(texts)
+    (a, b), (c, d) = page_features(rows, texts), text_features(texts)
     return np.concatenate([a, c]), np.concatenate([b, d])
 
 
