@@ -20,6 +20,7 @@ from starpulse.llm import (
 )
 from starpulse.llm.jobs import tokenizer_file
 from starpulse.operators.components import connected_components
+from starpulse.session import LAKE_CONF
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, key string, row int"
@@ -117,6 +118,19 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, wanted))
 
 
+def test_dropping_near_copies_leaves_no_large_files(spark, tmp_path):
+    texts = [" ".join(words(seed, 80)) for seed in range(20)]
+    before = spark.conf.get(LAKE_CONF, None)
+    spark.conf.set(LAKE_CONF, str(tmp_path))
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, table(spark, [*texts, texts[0] + " end"]), "")
+        left = {p.parent.parent.name for p in tmp_path.rglob("*.parquet")}
+        assert left == {"dropped_copies", "dropped_keys", "key_filter"}
+        assert sorted(r.doc_id for r in kept.collect()) == [*range(20)]
+    finally:
+        spark.conf.set(LAKE_CONF, before) if before else spark.conf.unset(LAKE_CONF)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
