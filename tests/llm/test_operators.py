@@ -42,6 +42,19 @@ def tokens():
     return byte_bpe.ranks_from_tiktoken(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def test_a_large_vocabulary_of_pieces_is_merged_once(tokens, monkeypatch):
+    encoder = byte_bpe.Encoder(tokens)
+    slices = [[f" {chr(97 + i)}{chr(97 + j)}q" + " zx".join(map(chr, range(0x4E00 + 400 * i, 0x4E00 + 400 * i + 400)))
+               + "".join(f" q{chr(97 + i)}{chr(97 + j)}{chr(97 + k)}{chr(97 + m)}x" for k in range(26) for m in range(26))
+               for j in range(26)] for i in range(20)]
+    first = [encoder.encode(texts) for texts in slices]
+    merged = []
+    merge = encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda pieces: merged.extend(pieces) or merge(pieces))
+    assert [encoder.encode(texts) for texts in slices] == first
+    assert not [p for p in merged if len(p) <= 64]
+
+
 def test_bpe_equals_library_and_round_trips(spark, tokens):
     r = random.Random(3)
     texts = ODD + ["".join(r.choice("ab'strevl  \n\t1²é漢?! ") for _ in range(60)) for _ in range(300)]
