@@ -267,9 +267,7 @@ def stream_dedupe_records(
     path = f"{out}/ods_trending_dedup"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         stateful.keep_first_deliveries(spark, batch, path, horizon)
-        batch.unpersist()
 
     stream = ingest.with_ingest_watermark(_raw_stream(spark, root, max_files_per_trigger), horizon, "_insert_time")
     run_to_end(start(stream.writeStream.foreachBatch(handle), f"{out}/_checkpoints/dedupe", processing_time))

@@ -43,6 +43,29 @@ def redelivered_times(deliveries: Column, horizon: Column) -> Column:
     return F.array_except(F.transform(deliveries, lambda d: d["time"]), F.aggregate(deliveries, nothing, keep)["kept"])
 
 
+def first_deliveries_among(rows: DataFrame, known: DataFrame, length: Column) -> DataFrame:
+    """The rows that are no redeliveries within ``length`` of a kept row, among ``known`` and themselves.
+
+    Only ids and times are brought together per record.  The times to drop
+    then join the rows as marks in the one shuffle that carries whole rows,
+    which deals them out by time: a task so gets the rows of one date or two,
+    and they can be written by date as they lie.
+    """
+    both = rows.select("record_id", "_insert_time", F.lit(False).alias("known")).unionByName(
+        known.select("record_id", "_insert_time", F.lit(True).alias("known"))).repartition("record_id")
+    times = both.groupBy("record_id", F.col("_insert_time").alias("time")).agg(
+        F.bool_or("known").alias("known"), F.bool_or(~F.col("known")).alias("new"))
+    records = times.groupBy("record_id").agg(
+        F.sort_array(F.collect_list(F.struct("time", "known"))).alias("deliveries"), F.bool_or("new").alias("new"))
+    unclear = records.filter(F.col("new") & ((F.size("deliveries") > 1) | F.col("deliveries")[0]["known"]))
+    dropped = unclear.select("record_id", F.explode(redelivered_times(F.col("deliveries"), length)).alias("_insert_time"))
+    marked = rows.withColumn("dropped", F.lit(False)).unionByName(
+        dropped.withColumn("dropped", F.lit(True)), allowMissingColumns=True)
+    dealt = marked.withColumn("ingest_date", utc_date_text(F.col("_insert_time"))).repartitionByRange("_insert_time", "record_id")
+    order = [F.col("dropped").desc(), F.col("stars").desc_nulls_last(), *tiebreak(ROW_TIEBREAK)]
+    return latest_per_key(dealt, ["ingest_date", "_insert_time", "record_id"], order).filter(~F.col("dropped")).select(*KEPT.fieldNames())
+
+
 def keep_first_deliveries(spark: SparkSession, batch: DataFrame, path: str, horizon: str) -> None:
     """Append a batch's rows to the table at ``path``, without redeliveries within ``horizon`` of a kept row.
 
@@ -58,17 +81,7 @@ def keep_first_deliveries(spark: SparkSession, batch: DataFrame, path: str, hori
     near = F.col("_insert_time").between(F.lit(span["start"]), F.lit(span["end"]))
     dates = F.col("ingest_date").between(utc_date_text(F.lit(span["start"])), utc_date_text(F.lit(span["end"])))
     known = lake.read_or_empty(spark, path, KEPT).filter(near & dates)
-    both = rows.select("record_id", "_insert_time", F.lit(False).alias("known")).unionByName(
-        known.select("record_id", "_insert_time", F.lit(True).alias("known")))
-    times = both.groupBy("record_id", F.col("_insert_time").alias("time")).agg(
-        F.bool_or("known").alias("known"), F.bool_or(~F.col("known")).alias("new"))
-    records = times.groupBy("record_id").agg(
-        F.sort_array(F.collect_list(F.struct("time", "known"))).alias("deliveries"), F.bool_or("new").alias("new"))
-    unclear = records.filter(F.col("new") & ((F.size("deliveries") > 1) | F.col("deliveries")[0]["known"]))
-    dropped = unclear.select("record_id", F.explode(redelivered_times(F.col("deliveries"), length)).alias("_insert_time"))
-    single = latest_per_key(rows, ["record_id", "_insert_time"], [F.col("stars").desc_nulls_last(), *tiebreak(ROW_TIEBREAK)])
-    kept = single.join(dropped, ["record_id", "_insert_time"], "left_anti")
-    lake.append(kept.withColumn("ingest_date", utc_date_text(F.col("_insert_time"))).select(*KEPT.fieldNames()), path, ["ingest_date"])
+    first_deliveries_among(rows, known, length).write.mode("append").partitionBy("ingest_date").parquet(path)
 
 
 def consumer_progress(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starpulse.jobs import JOBS
+from starpulse.streaming import stateful
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas")
 
@@ -48,3 +51,12 @@ def test_scans_read_only_needed_columns(spark, root):
 @pytest.mark.parametrize("job", ["trailing_star_growth", "global_metrics_daily"])
 def test_growth_jobs_read_the_log_once(spark, root, job):
     assert plan(JOBS[job](spark, root)).count("FileScan") == 1
+
+
+def test_stream_dedupe_shuffles_whole_rows_once(spark, root):
+    rows = spark.read.parquet(f"{root}/trending_observations.parquet")
+    known = spark.createDataFrame([], stateful.KEPT)
+    text = plan(stateful.first_deliveries_among(rows, known, F.expr("interval 10 minutes")))
+    whole = [line for line in text.split("\n") if "FileScan" in line and "description" in line]
+    assert len(whole) == 1
+    assert text.count("Exchange rangepartitioning(_insert_time") == 1 and text.count("Exchange ") == 2
