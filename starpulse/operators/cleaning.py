@@ -52,20 +52,28 @@ def tiebreak(cols: list[str]) -> list:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+def by_record(rows: DataFrame) -> DataFrame:
+    """Bring the deliveries of each record together before they are ordered.
+
+    Record ids hardly repeat, so a pick per file would leave nearly all rows,
+    yet sort a whole file's rows in the memory of one task.  Dealt out first,
+    a task sorts its share of the records.
+    """
+    return rows.repartition("record_id")
+
+
 def dedupe_records(obs: DataFrame) -> DataFrame:
     """One row per ``record_id``: the earliest delivery, ties to more stars.
 
     Rows without ``record_id``, ``repo_id`` or ``_insert_time`` are dropped.
-    The ``row_number() == 1`` filter plans as a partial per-key limit before
-    the shuffle, so redeliveries that share a file collapse map-side.  The
-    order uses only the two columns the rule names, so a query that needs a
-    few columns reads and shuffles only those.
+    The order uses only the two columns the rule names, so a query that needs
+    a few columns reads and shuffles only those.
     """
     keyed = obs.filter(
         F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
     )
     w = Window.partitionBy("record_id").orderBy(F.col("_insert_time").asc(), F.col("stars").desc_nulls_last())
-    return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return by_record(keyed).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe_details(details: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def dedupe_details(details: DataFrame) -> DataFrame:
     w = Window.partitionBy("record_id").orderBy(
         F.col("_insert_time").asc(), *tiebreak(["crawl_batch", "repo_id", "data_type", "event_time", "payload"])
     )
-    return keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return by_record(keyed).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def first_deliveries(details: DataFrame) -> DataFrame:
@@ -86,7 +94,7 @@ def first_deliveries(details: DataFrame) -> DataFrame:
     earliest delivery that lacks other fields still makes later ones redeliveries.
     """
     earliest = F.rank().over(Window.partitionBy("record_id").orderBy(F.col("_insert_time").asc_nulls_last()))
-    known = details.filter(F.col("record_id").isNotNull()).withColumn("_rank", earliest).filter(F.col("_rank") == 1).drop("_rank")
+    known = by_record(details.filter(F.col("record_id").isNotNull())).withColumn("_rank", earliest).filter(F.col("_rank") == 1).drop("_rank")
     return known.unionByName(details.filter(F.col("record_id").isNull()))
 
 

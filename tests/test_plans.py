@@ -30,8 +30,11 @@ def test_batch_jobs_stay_in_the_jvm(spark, root, job):
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, root):
+    """One row per record is picked after the only shuffle and before any later one; no task sorts a whole file."""
     text = plan(JOBS["dedupe_observations"](spark, root))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    picked, read = text.split("Exchange hashpartitioning(record_id")
+    assert "(_rn#" in picked and "Window [row_number()" in picked and "Sort [record_id" in picked
+    assert "Sort" not in read and "Window" not in read and "Exchange" not in picked + read
 
 
 @pytest.mark.parametrize("job,bound", [
