@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starpulse.jobs import JOBS
+from starpulse.plans import landing
+from starpulse.session import materialize
 from starpulse.streaming import stateful
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas")
@@ -63,3 +65,15 @@ def test_stream_dedupe_shuffles_whole_rows_once(spark, root):
     whole = [line for line in text.split("\n") if "FileScan" in line and "description" in line]
     assert len(whole) == 1
     assert text.count("Exchange rangepartitioning(_insert_time") == 1 and text.count("Exchange ") == 2
+
+
+def test_leaderboards_deal_out_records_before_sorting(spark, root, tmp_path, monkeypatch):
+    plans = {}
+
+    def written(df, label, scratch):
+        plans[label] = plan(df)
+        return materialize(df, label, scratch)
+
+    monkeypatch.setattr(landing, "materialize", written)
+    landing.leaderboard_refresh(spark, root, out=str(tmp_path))
+    assert "Sort" not in plans["dedup"].split("Exchange hashpartitioning(record_id")[1]
