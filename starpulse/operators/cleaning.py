@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starpulse.functions.columns import crawl_date, parse_iso_timestamp, utc_date_text
 from starpulse.schemas import ODS_COLUMNS, RAW_COLUMNS
+from starpulse.session import materialize
 
 
 def clean_raw(decoded: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -76,6 +77,28 @@ def dedupe_records(obs: DataFrame) -> DataFrame:
     return by_record(keyed).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def dedupe_written(obs: DataFrame, max_repeated: int = 4_000_000, scratch: str | None = None) -> DataFrame:
+    """The rows of ``dedupe_records``, for a written log that is to be written again whole.
+
+    Few record ids repeat, so whole rows need not be shuffled to find that out.
+    The ids' hashes are counted first, and only rows whose hash occurs more than
+    once go through ``dedupe_records``; all others stay where they are.  The
+    repeated hashes are sent to every task; beyond ``max_repeated`` of them all
+    rows are shuffled instead.
+    """
+    keyed = obs.filter(
+        F.col("record_id").isNotNull() & F.col("repo_id").isNotNull() & F.col("_insert_time").isNotNull()
+    ).withColumn("_code", F.xxhash64("record_id"))
+    repeated = materialize(
+        keyed.groupBy("_code").count().filter(F.col("count") > 1).select("_code"), "repeated_ids", scratch
+    )
+    if repeated.count() > max_repeated:
+        return dedupe_records(obs)
+    once = keyed.join(F.broadcast(repeated), "_code", "left_anti")
+    again = keyed.join(F.broadcast(repeated), "_code", "left_semi")
+    return once.drop("_code").unionByName(dedupe_records(again.drop("_code")))
+
+
 def dedupe_details(details: DataFrame) -> DataFrame:
     """One detail row per ``record_id``, the earliest delivery; payloads are untouched."""
     keyed = details.filter(

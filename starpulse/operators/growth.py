@@ -130,17 +130,83 @@ def stars_changelog(dedup: DataFrame) -> DataFrame:
         F.col("_next_time").isNull() | (F.col("_next_time") != F.col("_insert_time"))
     ).drop("_next_time")
     rows = with_previous(rows, ["repo_id"], "_slot", ["_insert_time", "record_id"], ["stars"])
-    changes = rows.filter(F.col("prev_stars").isNotNull() & (F.col("stars") != F.col("prev_stars")))
-    return changes.select(
+    return _change_rows(rows, "prev_stars")
+
+
+def _change_rows(rows: DataFrame, before: str) -> DataFrame:
+    return rows.filter(F.col(before).isNotNull() & (F.col("stars") != F.col(before))).select(
         "repo_id", "repo_name", "language",
-        F.col("prev_stars").alias("stars_before"),
+        F.col(before).alias("stars_before"),
         F.col("stars").alias("stars_after"),
-        (F.col("stars") - F.col("prev_stars")).alias("stars_delta"),
+        (F.col("stars") - F.col(before)).alias("stars_delta"),
         utc_date_text(F.col("_insert_time")).alias("snapshot_date"),
         F.col("_insert_time").alias("event_time"),
     ).select(*CHANGELOG_COLUMNS)
 
 
+def observation_steps(dedup: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Every observation with stars beside what came before it, for ``slots_of_steps`` and ``changes_of_steps``.
+
+    A job that needs both growth tables so shuffles the observations once, by
+    repository and UTC day.  ``prev_stars`` and ``prev_forks`` come from the
+    observation before, ``stars_before`` from the last one at an earlier
+    instant.  What a day's first instant follows comes from a second window,
+    over the first and last observations of the days.  Both are written once,
+    under ``scratch`` when given.
+    """
+    rows = dedup.filter(F.col("stars").isNotNull()).select(
+        "repo_id", "repo_name", "language", "stars", "forks", "_insert_time", "record_id",
+        F.unix_date(F.to_date("_insert_time")).alias("_day"),
+    )
+    slot = hour_slot(F.col("_insert_time"))
+    wd = Window.partitionBy("repo_id", "_day").orderBy("_insert_time", "record_id")
+    next_time = F.lead("_insert_time").over(wd)
+    rows = rows.select(
+        "*", F.lag("stars").over(wd).alias("prev_stars"), F.lag("forks").over(wd).alias("prev_forks"),
+        F.lag("_insert_time").over(wd).alias("_prev_time"), next_time.alias("_next_time"),
+    )
+    starts_instant = F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("_insert_time"))
+    before = F.last(F.when(starts_instant, F.struct("prev_stars")), ignorenulls=True).over(wd)
+    rows = materialize(rows.select(
+        "repo_id", "repo_name", "language", "stars", "forks", "_insert_time", "_day", "prev_stars", "prev_forks",
+        before["prev_stars"].alias("stars_before"),
+        (F.col("_next_time").isNull() | (F.col("_next_time") != F.col("_insert_time"))).alias("ends_instant"),
+        (F.col("_next_time").isNull() | (hour_slot(F.col("_next_time")) != slot)).alias("ends_slot"),
+        F.col("_next_time").isNull().alias("_ends_day"),
+    ), "day_steps", scratch)
+    opens_day = F.col("stars_before").isNull()
+    earlier = Window.partitionBy("repo_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    opening = rows.filter(opens_day | F.col("_ends_day")).withColumns({
+        c: F.when(opens_day, F.col(c)) for c in ("repo_name", "language")
+    }).withColumn(
+        "_last", F.last(F.when(F.col("_ends_day"), F.struct("stars", "forks")), ignorenulls=True).over(earlier)
+    ).filter(opens_day).withColumns({
+        "stars_before": F.col("_last.stars"),
+        "prev_forks": F.when(F.col("prev_stars").isNull(), F.col("_last.forks")).otherwise(F.col("prev_forks")),
+        "prev_stars": F.coalesce("prev_stars", "_last.stars"),
+    })
+    opening = materialize(opening.select(*rows.columns), "day_openings", scratch)
+    return rows.filter(~opens_day).unionByName(opening).drop("_day", "_ends_day")
+
+
+def slots_of_steps(steps: DataFrame) -> DataFrame:
+    """The rows of ``hourly_slots``, from ``observation_steps``."""
+    last = F.col("ends_slot")
+    return steps.groupBy("repo_id", hour_slot(F.col("_insert_time")).alias("hour_slot")).agg(
+        F.max(F.when(last, F.col("repo_name"))).alias("repo_name"),
+        F.max(F.when(last, F.col("language"))).alias("language"),
+        F.max(F.when(last, F.col("stars"))).alias("current_stars"),
+        F.sum(F.coalesce(F.col("stars") - F.col("prev_stars"), F.lit(0))).cast("bigint").alias("stars_increment"),
+        F.sum(F.coalesce(F.col("forks") - F.col("prev_forks"), F.lit(0))).cast("bigint").alias("forks_increment"),
+        F.max("_insert_time").alias("update_time"),
+    ).select("repo_id", "repo_name", "language", "hour_slot", "current_stars", "stars_increment", "forks_increment", "update_time")
+
+
+def changes_of_steps(steps: DataFrame) -> DataFrame:
+    """The rows of ``stars_changelog``, from ``observation_steps``."""
+    return _change_rows(steps.filter(F.col("ends_instant")), "stars_before")
+
+
 def trailing_growth(dedup: DataFrame, horizons: dict[str, int] | None = None) -> DataFrame:
     """Fill the growth fields the crawler leaves at 0.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpulse.operators import dims, growth, quality, reports, snapshot, staging as models
-from starpulse.operators.cleaning import clean_raw, dedupe_records, first_deliveries, read_clean, stage_source
+from starpulse.operators.cleaning import clean_raw, dedupe_records, dedupe_written, first_deliveries, read_clean, stage_source
 from starpulse.operators.details import detail_metrics, latest_items, payload_items
 from starpulse.plans.common import (
     CRAWLER_STARTED_AT,
@@ -130,7 +130,7 @@ def rebuild_from_raw_log(spark: SparkSession, root: str, as_of: dt.datetime = NI
 
     ods = save("ods_trending_raw", clean_raw(raw), ["ingest_date"])
     obs = ods.select(*RAW_COLUMNS)
-    dedup = save("dwd_observations_dedup", dedupe_records(obs))
+    dedup = save("dwd_observations_dedup", dedupe_written(obs, scratch=f"{out}/_inputs"))
     items = save("dwd_detail_items", latest_items(payload_items(first_deliveries(details_raw))))
     metrics = save("dws_detail_metrics_daily", detail_metrics(payload_items(details_raw)))
     base = snapshot.daily_snapshot(obs)
@@ -138,8 +138,9 @@ def rebuild_from_raw_log(spark: SparkSession, root: str, as_of: dt.datetime = NI
                 ["snapshot_date"])
     save("dws_repo_daily_agg", snapshot.daily_agg(snap), ["stat_date"])
     daily = save("dws_repo_daily_range", snapshot.daily_range(dedup), ["stat_date"])
-    hourly = save("dws_repo_hourly_agg", growth.hourly_growth(dedup))
-    save("dwd_repo_stars_changelog_di", growth.stars_changelog(dedup), ["snapshot_date"])
+    steps = growth.observation_steps(dedup, f"{out}/_inputs")
+    hourly = save("dws_repo_hourly_agg", growth.rank_in_slots(growth.slots_of_steps(steps)))
+    save("dwd_repo_stars_changelog_di", growth.changes_of_steps(steps), ["snapshot_date"])
     save("dim_repo", dims.repo_dim_scd1(dedup, as_of))
     save("dim_language", dims.language_dim(dedup, cats, as_of))
     save("ads_language_trend_1d", reports.language_trend(daily, as_of))

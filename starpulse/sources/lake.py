@@ -182,7 +182,7 @@ def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) ->
     an operator removes them.
     """
     version = f"{base.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    w = df.write.mode("errorifexists")
+    w = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(version)

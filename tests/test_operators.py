@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from starpulse.functions.columns import iso_utc_text, md5_id
 from starpulse.functions.json import is_json_object, json_reject_reason
-from starpulse.operators.cleaning import dedupe_records, read_clean
+from starpulse.operators.cleaning import dedupe_records, dedupe_written, read_clean
 from starpulse.operators.details import payload_items
-from starpulse.operators.growth import hourly_slots, stars_changelog
+from starpulse.operators.growth import (
+    changes_of_steps, hourly_slots, observation_steps, slots_of_steps, stars_changelog,
+)
 from starpulse.operators.keyed import distributed_row_number, upsert_columns, with_previous
 from starpulse.operators.reports import approx_distinct_repos
 from starpulse.operators.serving import conform
@@ -79,6 +81,28 @@ def test_changelog_deltas_add_up(spark, dedup):
     assert ch.groupBy("repo_id", "event_time").count().filter("count > 1").count() == 0
 
 
+def test_shared_steps_give_both_growth_tables(spark, dedup):
+    """Also with several observations at one instant, absent fork counts and days without any."""
+    start = dt.datetime(2026, 2, 1, 22, 0, tzinfo=UTC)
+    built = spark.createDataFrame([
+        (f"r{i * 7 % 600:03}", i % 5, f"o/r{i % 5}{i % 3}", "Go", None if i % 11 == 0 else i * i % 17,
+         None if i % 6 == 0 else i * 3 % 19, start + dt.timedelta(minutes=i // 12 * 25 + (i // 200) * 3000))
+        for i in range(600)
+    ], "record_id string, repo_id long, repo_name string, language string, stars long, forks long, _insert_time timestamp")
+    for rows in (built, dedup):
+        steps = observation_steps(rows)
+        slots = hourly_slots(rows)
+        assert_same_rows(slots_of_steps(steps).select(*slots.columns), slots)
+        assert_same_rows(changes_of_steps(steps), stars_changelog(rows))
+
+
+def test_dedupe_of_a_written_log_moves_only_repeated_records(spark, odd_without_ties):
+    log = read_clean(spark.read.parquet(f"{odd_without_ties}/trending_observations.parquet"))
+    got = dedupe_written(log)
+    assert_same_rows(got, dedupe_records(log))
+    assert_same_rows(dedupe_written(log, max_repeated=0), dedupe_records(log))
+
+
 def test_dedupe_keeps_an_earliest_delivery_with_most_stars(spark, data_dir):
     raw = read_clean(spark.read.parquet(f"{data_dir}/odd/trending_observations.parquet"))
     got = dedupe_records(raw)

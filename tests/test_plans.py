@@ -77,3 +77,17 @@ def test_leaderboards_deal_out_records_before_sorting(spark, root, tmp_path, mon
     monkeypatch.setattr(landing, "materialize", written)
     landing.leaderboard_refresh(spark, root, out=str(tmp_path))
     assert "Sort" not in plans["dedup"].split("Exchange hashpartitioning(record_id")[1]
+
+
+def test_rebuild_shuffles_only_repeated_records_and_growth_once(spark, root, monkeypatch):
+    plans, write = {}, landing.lake.write_version
+
+    def written(df, base, *args):
+        plans[base.split("/")[-1]] = plan(df)
+        return write(df, base, *args)
+
+    monkeypatch.setattr(landing.lake, "write_version", written)
+    landing.rebuild_from_raw_log(spark, root)
+    _, moved = plans["dwd_observations_dedup"].split("Exchange hashpartitioning(record_id")
+    assert "LeftSemi" in moved
+    assert "Exchange" not in plans["dwd_repo_stars_changelog_di"]
