@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 
 LAKE_CONF = "spark.starpulse.lake"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Many steps sort what a task reads before they shuffle it, so this bounds the memory of such tasks.
+READ_BYTES = 16 << 20
 _copies: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("copies", default=None)
 
 
@@ -39,10 +41,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All dates and hour slots are UTC; pin the session clock before planning."""
+    """All dates and hour slots are UTC; pin the session clock before planning.
+
+    A task reads a bounded part of a table, and a shuffle starts with many
+    parts, of which small ones are joined again, so no task's memory grows with
+    the tables.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(READ_BYTES))
+    parts = max(96, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(parts))
 
 
 def _checkpoint_root(spark: SparkSession) -> str | None:
@@ -90,16 +100,16 @@ def materialize(df, label: str = "intermediate", scratch: str | None = None):
 
 
 def write_new(df, path: str) -> None:
-    """Write ``df`` to a new folder, and let its shuffle files go at once.
+    """Write ``df`` to a new folder that can be read in small parts, and let its shuffle files go at once.
 
-    Otherwise they stay on the executors' disks until the driver happens to
+    Otherwise the shuffle files stay on the executors' disks until the driver happens to
     collect its garbage, so those of all steps of a long job add up.
     """
     conf = df.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP, "false")
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", str(READ_BYTES)).parquet(path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starpulse.jobs import JOBS
 from starpulse.plans import landing
-from starpulse.session import materialize
+from starpulse.session import materialize, use_utc
 from starpulse.streaming import stateful
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas")
@@ -91,3 +91,14 @@ def test_rebuild_shuffles_only_repeated_records_and_growth_once(spark, root, mon
     _, moved = plans["dwd_observations_dedup"].split("Exchange hashpartitioning(record_id")
     assert "LeftSemi" in moved
     assert "Exchange" not in plans["dwd_repo_stars_changelog_di"]
+
+
+def test_tasks_read_and_shuffle_bounded_parts(spark, tmp_path):
+    """A copy in one large file is read by several tasks, and few configured shuffle parts do not make large ones."""
+    use_utc(spark)
+    numbers = spark.range(0, 3_000_000, 1, 1).select(F.xxhash64("id").alias("code"))
+    copy = materialize(numbers, "numbers", str(tmp_path))
+    parts = copy.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert parts < 2_500_000
+    dealt = copy.repartition("code")
+    assert "Exchange hashpartitioning(code" in plan(dealt) and ", 96)" in plan(dealt)
