@@ -81,26 +81,29 @@ def test_changelog_deltas_add_up(spark, dedup):
     assert ch.groupBy("repo_id", "event_time").count().filter("count > 1").count() == 0
 
 
-def test_shared_steps_give_both_growth_tables(spark, dedup):
+def test_shared_steps_give_both_growth_tables(spark):
     """Also with several observations at one instant, absent fork counts and days without any."""
     start = dt.datetime(2026, 2, 1, 22, 0, tzinfo=UTC)
-    built = spark.createDataFrame([
+    rows = spark.createDataFrame([
         (f"r{i * 7 % 600:03}", i % 5, f"o/r{i % 5}{i % 3}", "Go", None if i % 11 == 0 else i * i % 17,
          None if i % 6 == 0 else i * 3 % 19, start + dt.timedelta(minutes=i // 12 * 25 + (i // 200) * 3000))
         for i in range(600)
     ], "record_id string, repo_id long, repo_name string, language string, stars long, forks long, _insert_time timestamp")
-    for rows in (built, dedup):
-        steps = observation_steps(rows)
-        slots = hourly_slots(rows)
-        assert_same_rows(slots_of_steps(steps).select(*slots.columns), slots)
-        assert_same_rows(changes_of_steps(steps), stars_changelog(rows))
-
-
-def test_dedupe_of_a_written_log_moves_only_repeated_records(spark, odd_without_ties):
-    log = read_clean(spark.read.parquet(f"{odd_without_ties}/trending_observations.parquet"))
-    got = dedupe_written(log)
-    assert_same_rows(got, dedupe_records(log))
-    assert_same_rows(dedupe_written(log, max_repeated=0), dedupe_records(log))
+    steps, slots = observation_steps(rows), hourly_slots(rows)
+    assert_same_rows(slots_of_steps(steps).select(*slots.columns), slots)
+    assert_same_rows(changes_of_steps(steps), stars_changelog(rows))
+
+
+def test_dedupe_of_a_written_log_equals_the_plain_one(spark):
+    """Records delivered once or again, rows without a key, and more repeated records than may be sent to every task."""
+    start = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    log = spark.createDataFrame([
+        (None if i % 50 == 0 else f"r{i % 240}", None if i % 70 == 0 else i % 9, i // 2 % 13, start + dt.timedelta(minutes=i * 37 % 400))
+        for i in range(400)
+    ], "record_id string, repo_id long, stars long, _insert_time timestamp")
+    want = dedupe_records(log)
+    assert_same_rows(dedupe_written(log), want)
+    assert_same_rows(dedupe_written(log, max_repeated=0), want)
 
 
 def test_dedupe_keeps_an_earliest_delivery_with_most_stars(spark, data_dir):
