@@ -19,8 +19,9 @@ from starpulse.llm import (
     byte_bpe, cotraining, impact_search, line_spread, ngram_join, packing, quartile_digest, revisits, tool_calls, toxicity,
 )
 from starpulse.llm.jobs import tokenizer_file
+from starpulse.operators import components
 from starpulse.operators.components import connected_components
-from starpulse.session import LAKE_CONF
+from starpulse.session import LAKE_CONF, materialize
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, key string, row int"
@@ -144,6 +145,32 @@ def test_dropping_near_copies_leaves_no_large_files(spark, tmp_path):
         spark.conf.set(LAKE_CONF, before) if before else spark.conf.unset(LAKE_CONF)
 
 
+def test_a_round_of_components_has_few_shuffles(spark, monkeypatch):
+    plans = []
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr(components, "materialize", noted)
+    r = random.Random(8)
+    edges = [(r.randrange(300), r.randrange(300)) for _ in range(200)] + [(5, 5), (None, 7), (400, 301), (400, 302), (301, 400)]
+    least = {x: x for e in edges if None not in e and e[0] != e[1] for x in e}
+    for _ in least:
+        for a, b in edges:
+            if a in least and b in least:
+                least[a] = least[b] = min(least[a], least[b])
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert sorted(map(tuple, got)) == sorted(least.items())
+    shuffles = [p.count("Exchange hashpartitioning") for p in plans]
+    assert len(shuffles) > 2 and max(shuffles) <= 8
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
